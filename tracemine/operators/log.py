@@ -18,7 +18,8 @@ ENVELOPE_POSITION = ("source_partition", "source_offset")
 def flatten_events(envelopes: DataFrame,
                    position: Sequence[str] = ENVELOPE_POSITION,
                    document: str = "document",
-                   with_attributes: bool = True) -> DataFrame:
+                   with_attributes: bool = True,
+                   carry: Sequence[str] = ()) -> DataFrame:
     """One log row per relationship entry of each envelope's document.
 
     Repeats are kept: an envelope delivered twice, or an object listed twice,
@@ -27,7 +28,7 @@ def flatten_events(envelopes: DataFrame,
     qualifier.  Strings are kept exactly as sent.  ``position`` names the
     columns that locate the envelope in its source; together with
     ``rel_pos`` (the entry's 0-based index) they break time ties in case
-    order.
+    order.  ``carry`` names further envelope columns to keep.
     """
     doc = F.col(document)
     cols: list[Column] = [
@@ -40,9 +41,10 @@ def flatten_events(envelopes: DataFrame,
     if with_attributes:
         cols.append(doc["attributes"].alias("attributes"))
     cols += [F.col("device")] + [F.col(c) for c in position] + [F.col("rel_pos").cast("int")]
+    cols += [F.col(c) for c in carry]
     return (envelopes
             .where(doc["type"].isNotNull() & doc["time"].isNotNull())
-            .select(doc, "device", *position,
+            .select(doc, "device", *position, *carry,
                     F.posexplode(doc["relationships"]).alias("rel_pos", "_rel"))
             .where(F.col("_rel.objectId").isNotNull() & F.col("_rel.qualifier").isNotNull())
             .select(*cols))
