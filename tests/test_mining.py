@@ -29,6 +29,11 @@ CASES = [
     ("and_splits_compat", Q.AND_SPLITS_COMPAT_SQL),
     ("length_two_loops", Q.LENGTH_TWO_LOOPS_SQL),
     ("length_two_loops_compat", Q.LENGTH_TWO_LOOPS_COMPAT_SQL),
+    ("lossy_activity_counts", Q.LOSSY_ACTIVITY_COUNTS_SQL),
+    ("lossy_case_counts", Q.LOSSY_CASE_COUNTS_SQL),
+    ("lossy_pair_counts", Q.LOSSY_PAIR_COUNTS_SQL),
+    ("lossy_triple_counts", Q.LOSSY_TRIPLE_COUNTS_SQL),
+    ("model_history", Q.MODEL_HISTORY_SQL),
 ]
 
 

@@ -15,8 +15,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from tracemine.operators import counts as C
+from tracemine.operators import custom as CU
 from tracemine.operators import dfg as D
 from tracemine.operators import heuristics as H
+from tracemine.operators import history as HI
+from tracemine.operators import lossy as L
 from tracemine.operators.log import flatten_events as _flatten
 from tracemine.operators.sequence import sequence_steps
 from tracemine.schemas import CASE_ORDER
@@ -171,3 +174,44 @@ def heuristic_net_compat(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The heuristic net with the original job's AND-split and loop measures."""
     return H.heuristic_net(counts_of(spark, tables_dir), compat=True)
 
+
+
+def lossy_activity_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Activities above 0.1% of their view's log rows, with count and undercount."""
+    counts = counts_of(spark, tables_dir)
+    return (L.frequent_items(counts, "object_view", ["activity"], weight="n")
+            .withColumnRenamed("activity", "item"))
+
+
+def lossy_case_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Heavy cases: cases above 0.1% of their view's log rows."""
+    return L.frequent_items(event_log(spark, tables_dir), "object_view", ["case_id"])
+
+
+def lossy_pair_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Directly-follows pairs above 0.1% of their view's steps."""
+    pairs = C.directly_follows(counts_of(spark, tables_dir))
+    return L.frequent_items(pairs, "object_view", ["source", "target"], weight="frequency")
+
+
+def lossy_triple_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Three-activity runs above 0.1% of their view's triple steps."""
+    triples = C.triple_follows(counts_of(spark, tables_dir))
+    return L.frequent_items(triples, "object_view", ["first", "middle", "last"],
+                            weight="frequency")
+
+
+# Daily cutoffs of the model history: every 00:00 UTC in this range, inclusive.
+HISTORY_FIRST = "2026-03-03T00:00:00Z"
+HISTORY_LAST = "2026-03-31T00:00:00Z"
+
+
+def model_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The net's edges at every daily cutoff, with the view's rows before the cutoff."""
+    return HI.model_history(steps_of(spark, tables_dir), HISTORY_FIRST, HISTORY_LAST)
+
+
+def custom_miner(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """A user-supplied miner (here: rework per activity) run per view with the view's header."""
+    steps = steps_of(spark, tables_dir)
+    return CU.run_miner(steps, counts_of(spark, tables_dir), CU.rework_miner)

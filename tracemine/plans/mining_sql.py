@@ -203,3 +203,59 @@ WHERE EXISTS (SELECT 1 FROM nodes n WHERE n.object_view = r.object_view AND n.ac
 LENGTH_TWO_LOOPS_SQL = _loops_sql(True)
 
 LENGTH_TWO_LOOPS_COMPAT_SQL = _loops_sql(False)
+
+
+def _frequent_sql(items: str, cols: str, weight: str) -> str:
+    return _LOG + f"""
+, c AS (SELECT object_view, {cols}, CAST(sum({weight}) AS BIGINT) AS count
+        FROM {items} GROUP BY ALL),
+v AS (SELECT *, sum(count) OVER (PARTITION BY object_view) AS n FROM c)
+SELECT object_view, {cols}, count, CAST(0 AS BIGINT) AS error FROM v WHERE count > n * 0.001
+"""
+
+
+LOSSY_ACTIVITY_COUNTS_SQL = _frequent_sql("log", "activity AS item", "1").replace(
+    "object_view, activity AS item, count, CAST", "object_view, item, count, CAST")
+LOSSY_CASE_COUNTS_SQL = _frequent_sql("log", "case_id", "1")
+LOSSY_PAIR_COUNTS_SQL = _frequent_sql("pairs", "source, target", "frequency")
+LOSSY_TRIPLE_COUNTS_SQL = _frequent_sql("triples", "first, middle, last", "frequency")
+
+MODEL_HISTORY_SQL = """
+WITH rel AS (
+  SELECT document, device, source_partition, source_offset,
+         unnest(document.relationships) AS r,
+         generate_subscripts(document.relationships, 1) - 1 AS rel_pos
+  FROM ocel_envelopes
+  WHERE document.type IS NOT NULL AND document.time IS NOT NULL
+),
+log AS (
+  SELECT r.qualifier AS object_view, r.objectId AS case_id, document.type AS activity,
+         document.time AS event_time, source_partition, source_offset, rel_pos
+  FROM rel WHERE r.objectId IS NOT NULL AND r.qualifier IS NOT NULL
+),
+cut AS (
+  SELECT unnest(generate_series(TIMESTAMPTZ '2026-03-03 00:00:00+00',
+                                TIMESTAMPTZ '2026-03-31 00:00:00+00', INTERVAL 1 DAY)) AS as_of
+),
+lc AS (SELECT cut.as_of, log.* FROM cut JOIN log ON log.event_time < cut.as_of),
+steps AS (
+  SELECT *, lag(activity) OVER (PARTITION BY as_of, object_view, case_id
+            ORDER BY event_time, source_partition, source_offset, rel_pos) AS prev_activity
+  FROM lc
+),
+pairs AS (
+  SELECT as_of, object_view, prev_activity AS source, activity AS target, count(*) AS frequency
+  FROM steps WHERE prev_activity IS NOT NULL GROUP BY ALL
+),
+dep AS (
+  SELECT p.*, CASE WHEN p.source = p.target THEN p.frequency / (p.frequency + 1.0)
+    ELSE (p.frequency - coalesce(q.frequency, 0)) / (p.frequency + coalesce(q.frequency, 0) + 1.0)
+    END AS dependency
+  FROM pairs p LEFT JOIN pairs q ON q.as_of = p.as_of AND q.object_view = p.object_view
+    AND q.source = p.target AND q.target = p.source
+),
+hdr AS (SELECT as_of, object_view, count(*) AS processed_events FROM lc GROUP BY ALL)
+SELECT d.as_of, d.object_view, d.source, d.target, d.frequency, d.dependency, h.processed_events
+FROM dep d JOIN hdr h ON h.as_of = d.as_of AND h.object_view = d.object_view
+WHERE d.dependency >= 0.6
+"""
