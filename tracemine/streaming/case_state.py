@@ -1,0 +1,128 @@
+"""Cases continued across micro-batches, and step counts merged per micro-batch.
+
+``continue_cases`` gives the log rows of one micro-batch their step number,
+two predecessors and gap, continuing each case from the state left by the
+batches before it (its step count, last two activities and last time).
+Cases never expire, so a case resumed days later continues.  The case state
+and the merged ``step_counts`` are versioned tables: version N is the state
+after micro-batch N, written once, so a replayed batch changes nothing and a
+restart continues from the last committed version.
+
+Within a batch the rows of each case are taken in the given order; across
+batches, in batch order.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from tracemine.operators import counts as C
+from tracemine.operators.log import flatten_events
+from tracemine.operators.sequence import sequence_steps
+from tracemine.schemas import CASE_ORDER
+from tracemine.sinks.tables import VersionedTable
+
+CASE = ["object_view", "case_id"]
+STATE_COLUMNS = CASE + ["s_n", "s_last", "s_prev", "s_time"]
+
+
+def continue_cases(spark: SparkSession, root: str, log_batch: DataFrame, version: int,
+                   order: Sequence[str]) -> tuple[DataFrame, bool]:
+    """Steps of one batch, continued from the case state; commits the new state.
+
+    Returns (steps, fresh): ``fresh`` is False when this version was already
+    committed (a replay), in which case the steps must not be counted again.
+    """
+    state_t = VersionedTable(spark, f"{root}/cases")
+    steps_t = VersionedTable(spark, f"{root}/steps")
+    if state_t.version(version).committed():
+        return steps_t.version(version).read(), False
+    prev = state_t.latest_before(version)
+    local = sequence_steps(log_batch, CASE, order,
+                           lags=[("_p1", "activity", 1), ("_p2", "activity", 2),
+                                 ("_pt", "event_time", 1)], step_col="_k")
+    if prev is not None:
+        state = state_t.version(prev).read()
+        local = local.join(state, CASE, "left")
+    else:
+        for c, ty in [("s_n", "long"), ("s_last", "string"), ("s_prev", "string"),
+                      ("s_time", "timestamp")]:
+            local = local.withColumn(c, F.lit(None).cast(ty))
+    steps = local.select(
+        *log_batch.columns,
+        (F.col("_k") + F.coalesce("s_n", F.lit(0))).cast("long").alias("step_no"),
+        F.when(F.col("_k") == 1, F.col("s_last")).otherwise(F.col("_p1")).alias("prev_activity"),
+        F.when(F.col("_k") == 1, F.col("s_prev")).when(F.col("_k") == 2, F.col("s_last"))
+        .otherwise(F.col("_p2")).alias("prev2_activity"),
+        (F.unix_micros("event_time")
+         - F.unix_micros(F.when(F.col("_k") == 1, F.col("s_time")).otherwise(F.col("_pt"))))
+        .alias("gap_us"))
+    steps_t.version(version).write(steps)
+    steps = steps_t.version(version).read()
+    last = (steps.groupBy(*CASE)
+            .agg(F.max(F.struct("step_no", "activity", "prev_activity", "event_time")).alias("_l"))
+            .select(*CASE, F.col("_l.step_no").alias("s_n"), F.col("_l.activity").alias("s_last"),
+                    F.col("_l.prev_activity").alias("s_prev"),
+                    F.col("_l.event_time").alias("s_time")))
+    if prev is not None:
+        untouched = state_t.version(prev).read().join(last.select(*CASE), CASE, "left_anti")
+        last = untouched.unionByName(last)
+    state_t.version(version).write(last.select(*STATE_COLUMNS))
+    return steps, True
+
+
+def merge_step_counts(spark: SparkSession, root: str, steps: DataFrame, version: int,
+                      order: Sequence[str], fresh: bool = True) -> DataFrame:
+    """Version ``version`` of the stored step counts: the previous version plus these steps."""
+    counts_t = VersionedTable(spark, f"{root}/step_counts")
+    target = counts_t.version(version)
+    if not target.committed():
+        batch_counts = C.step_counts(steps, order=order) if fresh else None
+        prev = counts_t.latest_before(version)
+        parts = [p for p in [batch_counts,
+                             counts_t.version(prev).read() if prev is not None else None]
+                 if p is not None]
+        merged = C.merge_counts(*parts) if len(parts) > 1 else parts[0]
+        target.write(merged)
+    return counts_t.version(version).read()
+
+
+def latest_step_counts(spark: SparkSession, root: str) -> DataFrame:
+    counts_t = VersionedTable(spark, f"{root}/step_counts")
+    return counts_t.version(counts_t.latest()).read()
+
+
+def read_steps(spark: SparkSession, root: str) -> DataFrame:
+    """Every committed batch's steps."""
+    steps_t = VersionedTable(spark, f"{root}/steps")
+    parts = [steps_t.version(v).read() for v in steps_t.versions()]
+    out = parts[0]
+    for p in parts[1:]:
+        out = out.unionByName(p)
+    return out
+
+
+def offset_batch_number(batch: DataFrame, rows_per_batch: int = 4096) -> int | None:
+    """The source batch a micro-batch holds: floor(source_offset / rows_per_batch) of its rows."""
+    row = batch.agg(F.min(F.floor(F.col("source_offset") / F.lit(rows_per_batch)))
+                    .alias("b")).first()
+    return None if row["b"] is None else int(row["b"])
+
+
+def merge_envelope_batch(spark: SparkSession, root: str, envelopes: DataFrame,
+                         rows_per_batch: int = 4096) -> None:
+    """Fold one source batch of envelopes into the stored step counts, keyed by its offsets.
+
+    The version is the source batch number, so a batch delivered again
+    (after a restart or by the source) finds its version committed and adds
+    nothing.
+    """
+    version = offset_batch_number(envelopes, rows_per_batch)
+    if version is None:
+        return
+    log = flatten_events(envelopes, with_attributes=False)
+    steps, fresh = continue_cases(spark, root, log, version, CASE_ORDER)
+    merge_step_counts(spark, root, steps, version, CASE_ORDER, fresh)
