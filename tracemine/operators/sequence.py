@@ -5,18 +5,19 @@ task.  In an object-centric log one object (a packing machine, a key
 customer) can relate to a large share of all events, so a plain window
 would put that share on a single task.  ``sequence_steps`` therefore:
 
-1. counts rows per group with a partial aggregation and marks groups with
-   more than ``hot_rows`` rows as hot (at most N / ``hot_rows`` of them, so
-   the table of hot groups has a proven size bound and is broadcast);
-2. cuts each hot group into sub-ranges of its ordering time holding about
+1. counts rows per group with a partial aggregation and keeps the groups
+   with more than ``hot_rows`` rows (at most N / ``hot_rows`` of them, so
+   the table has a proven size bound; it is checkpointed and broadcast);
+2. runs the plain window over the other groups (when there is no hot
+   group, that is the whole plan: one shuffle);
+3. cuts each hot group into sub-ranges of its ordering time holding about
    ``split_rows`` rows each, and runs the window per (group, sub-range);
-3. repairs the first ``depth`` rows of each sub-range from the last rows of
+4. repairs the first ``depth`` rows of each sub-range from the last rows of
    the sub-ranges before it, using a small table that holds only the first
    and last ``depth`` rows of every hot sub-range, and adds the row counts
    of earlier sub-ranges to the step numbers.
 
-Groups below the threshold go through the window unchanged.  Passing
-``hot_rows=None`` skips the split (one shuffle, no count pass).
+Passing ``hot_rows=None`` skips the count pass.
 """
 
 from __future__ import annotations
@@ -60,17 +61,21 @@ def sequence_steps(df: DataFrame,
 
     depth = max([k for _, _, k in lags] + [1])
     t_us = F.unix_micros(F.col(order[0]))
+    # At most N / hot_rows groups: a proven bound, so this table is broadcast.
     hot = (df.groupBy(*keys)
            .agg(F.count(F.lit(1)).alias("_n"), F.min(t_us).alias("_lo"), F.max(t_us).alias("_hi"))
            .where(F.col("_n") > F.lit(hot_rows))
            .select(*keys, "_lo",
                    (F.floor((F.col("_hi") - F.col("_lo"))
-                            / F.ceil(F.col("_n") / F.lit(split_rows))) + 1).alias("_width")))
-    marked = (df.join(F.broadcast(hot), keys, "left")
-              .withColumn("_hot", F.col("_lo").isNotNull())
-              .withColumn("_split", F.when(F.col("_hot"),
-                                           F.floor((t_us - F.col("_lo")) / F.col("_width")))
-                          .otherwise(F.lit(0)).cast("long"))
+                            / F.ceil(F.col("_n") / F.lit(split_rows))) + 1).alias("_width"))
+           .checkpoint(eager=True))
+    if hot.isEmpty():
+        return sequence_steps(df, keys, order, lags, step_col, hot_rows=None)
+
+    cold = sequence_steps(df.join(F.broadcast(hot.select(*keys)), keys, "left_anti"),
+                          keys, order, lags, step_col, hot_rows=None)
+    marked = (df.join(F.broadcast(hot), keys, "inner")
+              .withColumn("_split", F.floor((t_us - F.col("_lo")) / F.col("_width")).cast("long"))
               .drop("_lo", "_width"))
 
     w = Window.partitionBy(*keys, "_split").orderBy(*order)
@@ -78,14 +83,12 @@ def sequence_steps(df: DataFrame,
     back = sum((F.lead(one, k).over(w).isNotNull().cast("int") for k in range(1, depth + 1)),
                F.lit(0))
     main = marked.select("*", *[fn.over(w).alias(name) for name, fn in lag_cols],
-                         F.row_number().over(w).alias("_rn"))
-
-    # Boundary rows of hot sub-ranges only: first and last `depth` rows of each.
-    hot_rows_df = (marked.where(F.col("_hot"))
-                   .select(*keys, "_split",
-                           *dict.fromkeys(order + [src for _, src, _ in lags]),
-                           F.row_number().over(w).alias("_rn"), back.alias("_back")))
-    bnd = hot_rows_df.where((F.col("_rn") <= depth) | (F.col("_back") < depth))
+                         F.row_number().over(w).alias("_rn"), back.alias("_back"))
+
+    # First and last `depth` rows of every sub-range of the hot groups.
+    srcs = list(dict.fromkeys(order + [src for _, src, _ in lags]))
+    bnd = (main.where((F.col("_rn") <= depth) | (F.col("_back") < depth))
+           .select(*keys, "_split", *srcs, "_rn", "_back"))
     w_all = Window.partitionBy(*keys).orderBy("_split", "_rn")
     heads = (bnd.select(*keys, "_split", "_rn",
                         *[fn.over(w_all).alias(name + "__fix") for name, fn in lag_cols])
@@ -98,12 +101,11 @@ def sequence_steps(df: DataFrame,
 
     fixed = (main.join(offsets, keys + ["_split"], "left")
              .join(heads, keys + ["_split", "_rn"], "left"))
-    out_cols = [c for c in df.columns]
-    result = [F.col(c) for c in out_cols]
-    is_head = F.col("_hot") & (F.col("_rn") <= depth)
+    result = [F.col(c) for c in df.columns]
+    is_head = F.col("_rn") <= depth
     for name, _ in lag_cols:
         result.append(F.when(is_head, F.col(name + "__fix")).otherwise(F.col(name)).alias(name))
     if step_col:
         result.append((F.col("_rn") + F.coalesce(F.col("_offset"), F.lit(0)))
                       .cast("long").alias(step_col))
-    return fixed.select(*result)
+    return cold.unionByName(fixed.select(*result))
