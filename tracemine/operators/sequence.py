@@ -7,7 +7,7 @@ would put that share on a single task.  ``sequence_steps`` therefore:
 
 1. counts rows per group with a partial aggregation and keeps the groups
    with more than ``hot_rows`` rows (at most N / ``hot_rows`` of them, so
-   the table has a proven size bound; it is checkpointed and broadcast);
+   the table has a proven size bound; it is collected and broadcast);
 2. runs the plain window over the other groups (when there is no hot
    group, that is the whole plan: one shuffle);
 3. cuts each hot group into sub-ranges of its ordering time holding about
@@ -27,6 +27,18 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+def small_checkpoint(df: DataFrame) -> DataFrame:
+    """Checkpoint a small table, computing it once.
+
+    ``checkpoint`` writes its input in a second job; persisting the (small)
+    input first keeps that job from recomputing it.
+    """
+    cached = df.persist()
+    out = cached.checkpoint(eager=True)
+    cached.unpersist()
+    return out
+
+
 # A group with more rows than this is split; each piece holds about
 # SPLIT_ROWS rows, a comfortable amount for one sort task.
 HOT_ROWS = 4_000_000
@@ -61,16 +73,18 @@ def sequence_steps(df: DataFrame,
 
     depth = max([k for _, _, k in lags] + [1])
     t_us = F.unix_micros(F.col(order[0]))
-    # At most N / hot_rows groups: a proven bound, so this table is broadcast.
+    # At most N / hot_rows groups: a proven bound, so this table may be broadcast.
     hot = (df.groupBy(*keys)
            .agg(F.count(F.lit(1)).alias("_n"), F.min(t_us).alias("_lo"), F.max(t_us).alias("_hi"))
            .where(F.col("_n") > F.lit(hot_rows))
            .select(*keys, "_lo",
                    (F.floor((F.col("_hi") - F.col("_lo"))
-                            / F.ceil(F.col("_n") / F.lit(split_rows))) + 1).alias("_width"))
-           .checkpoint(eager=True))
-    if hot.isEmpty():
+                            / F.ceil(F.col("_n") / F.lit(split_rows))) + 1).alias("_width")))
+    # Collected like any broadcast side; its size is bounded as stated above.
+    hot_rows_found = hot.collect()
+    if not hot_rows_found:
         return sequence_steps(df, keys, order, lags, step_col, hot_rows=None)
+    hot = df.sparkSession.createDataFrame(hot_rows_found, hot.schema)
 
     cold = sequence_steps(df.join(F.broadcast(hot.select(*keys)), keys, "left_anti"),
                           keys, order, lags, step_col, hot_rows=None)

@@ -74,7 +74,7 @@ def dfg_from_batches(batches: DataFrame) -> DataFrame:
     Events are flattened with (batch_id, pos) as their source position, so
     case order is event time, then batch_id, pos and rel_pos.
     """
-    events = J.explode_event_batches(batches)
+    events = J.explode_event_batches(batches, exact_attributes=False)
     order = ["event_time", "batch_id", "pos", "rel_pos"]
     log = _flatten(CH.as_envelopes(events, ["batch_id", "pos"]), position=("batch_id", "pos"),
                    with_attributes=False)

@@ -21,7 +21,7 @@ from tracemine.operators import heuristics as H
 from tracemine.operators import history as HI
 from tracemine.operators import lossy as L
 from tracemine.operators.log import flatten_events as _flatten
-from tracemine.operators.sequence import sequence_steps
+from tracemine.operators.sequence import sequence_steps, small_checkpoint
 from tracemine.schemas import CASE_ORDER
 from tracemine.sources.tables import read_envelopes
 
@@ -47,7 +47,7 @@ def counts_of(spark: SparkSession, tables_dir: str) -> DataFrame:
     joins; cutting the lineage here keeps every model branch from
     re-running the scan and the case shuffle.
     """
-    return C.step_counts(steps_of(spark, tables_dir)).checkpoint(eager=True)
+    return small_checkpoint(C.step_counts(steps_of(spark, tables_dir)))
 
 
 def flatten_events(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -27,7 +27,7 @@ def log_of_changes(messages: DataFrame) -> DataFrame:
     if "coll" not in messages.columns:
         messages = messages.select("*", F.col("ns.db").alias("db"), F.col("ns.coll").alias("coll"))
     kept = messages.where(F.col("operationType").isin(*CH.NEW_EVENT_OPERATIONS))
-    events = CH.events_from_changes(kept)
+    events = CH.events_from_changes(kept, exact_attributes=False)
     return flatten_events(CH.as_envelopes(events, ["clusterTime", "_id"]),
                           position=("clusterTime", "_id"), with_attributes=False)
 
