@@ -34,6 +34,8 @@ CASES = [
     ("lossy_pair_counts", Q.LOSSY_PAIR_COUNTS_SQL),
     ("lossy_triple_counts", Q.LOSSY_TRIPLE_COUNTS_SQL),
     ("model_history", Q.MODEL_HISTORY_SQL),
+    ("directly_follows_graph", Q.DIRECTLY_FOLLOWS_GRAPH_SQL),
+    ("directly_follows_graph_compat", Q.DIRECTLY_FOLLOWS_GRAPH_COMPAT_SQL),
 ]
 
 

@@ -259,3 +259,44 @@ SELECT d.as_of, d.object_view, d.source, d.target, d.frequency, d.dependency, h.
 FROM dep d JOIN hdr h ON h.as_of = d.as_of AND h.object_view = d.object_view
 WHERE d.dependency >= 0.6
 """
+
+
+def _dfg_sql(end_offset: int) -> str:
+    return _LOG + f"""
+, hdr AS (
+  SELECT object_view, min(event_time) AS start_time, max(event_time) AS end_time,
+         count(*) AS processed_events,
+         arg_max_null(device, (event_time, source_partition, source_offset, rel_pos)) AS device
+  FROM log GROUP BY ALL
+),
+df AS (
+  SELECT object_view,
+         list({{'source': source, 'target': target, 'frequency': frequency}}
+              ORDER BY source, target) AS l
+  FROM pairs GROUP BY ALL
+),
+st AS (
+  SELECT object_view, map_from_entries(list({{'k': activity, 'v': n}})) AS m FROM (
+    SELECT object_view, activity, count(*) AS n FROM steps WHERE step_no = 1 GROUP BY ALL)
+  GROUP BY ALL
+),
+en AS (
+  SELECT object_view, map_from_entries(list({{'k': activity, 'v': n - {end_offset}}})) AS m FROM (
+    SELECT object_view, activity, count(*) AS n FROM (
+      SELECT object_view, activity,
+             row_number() OVER (PARTITION BY object_view, case_id ORDER BY step_no DESC) AS k
+      FROM steps) WHERE k = 1 GROUP BY ALL)
+  GROUP BY ALL
+)
+SELECT h.object_view AS objectView, h.start_time AS startTime, h.end_time AS endTime,
+       h.processed_events AS processedEvents, h.device,
+       coalesce(df.l, []) AS directlyFollows,
+       coalesce(st.m, MAP {{}}) AS startActivities, coalesce(en.m, MAP {{}}) AS endActivities
+FROM hdr h LEFT JOIN df USING (object_view) LEFT JOIN st USING (object_view)
+LEFT JOIN en USING (object_view)
+"""
+
+
+DIRECTLY_FOLLOWS_GRAPH_SQL = _dfg_sql(0)
+
+DIRECTLY_FOLLOWS_GRAPH_COMPAT_SQL = _dfg_sql(1)
