@@ -184,3 +184,12 @@ def test_changes_keep_inserts_and_updates(spark):
     events = CH.events_from_changes(CH.filter_changes(msgs)).collect()
     assert sorted(r._id for r in events) == ["0", "1"]
     assert {r.device for r in events} == {"d1"}
+
+
+def test_undecodable_topic_records_set_aside(spark, sf001):
+    decoded = ingest.read_event_topic(spark, sf001).count()
+    rejects = ingest.topic_rejects(spark, sf001)
+    raw = spark.read.parquet(f"{sf001}/topic_records.parquet").where(
+        "topic = 'ocel-events' AND timestamp >= TIMESTAMP '2026-03-02 00:00:00'").count()
+    assert decoded + rejects.count() == raw
+    assert rejects.count() > 0

@@ -8,7 +8,10 @@ deployment reads the same columns with ``spark.readStream.format("kafka")``
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tracemine.operators import counts as C
@@ -28,14 +31,36 @@ FILE_DEVICE = "gw-dock-01"
 FILTER_DEVICE = "gw-hall2-03"
 FILTER_UNTIL = "2026-03-16T00:00:00Z"
 
+LOG = logging.getLogger(__name__)
+
 LOG_TABLE_COLUMNS = ["object_view", "case_id", "event_id", "activity", "event_time", "device",
                      "source_partition", "source_offset", "rel_pos"]
 
 
 def read_event_topic(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Envelopes decoded from the event topic's records from the start timestamp on."""
-    return J.read_event_topic(TB.read_topic_records(spark, tables_dir), "ocel-events",
-                              TOPIC_START)
+    """Envelopes decoded from the event topic's records from the start timestamp on.
+
+    Records that do not decode are written aside (below the checkpoint root,
+    under a digest of the input) and counted in the log; ``topic_rejects``
+    reads them back.
+    """
+    records = TB.read_topic_records(spark, tables_dir)
+    rejects = CommittedTable(spark, job_dir(spark, "topic_rejects",
+                                            input_fingerprint(spark, records)))
+    selected = (records.where(F.col("topic") == F.lit("ocel-events"))
+                .where(F.col("timestamp") >= F.lit(TOPIC_START).cast("timestamp")))
+    if not rejects.committed():
+        rejects.write(J.undecodable_records(selected))
+        LOG.info("event topic: %d undecodable records set aside at %s",
+                 rejects.read().count(), rejects.committed())
+    return J.read_event_topic(records, "ocel-events", TOPIC_START)
+
+
+def topic_rejects(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The undecodable event-topic records set aside by ``read_event_topic``."""
+    records = TB.read_topic_records(spark, tables_dir)
+    return CommittedTable(spark, job_dir(spark, "topic_rejects",
+                                         input_fingerprint(spark, records))).read()
 
 
 def read_alarm_topic(spark: SparkSession, tables_dir: str) -> DataFrame:
