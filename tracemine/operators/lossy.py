@@ -14,7 +14,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 ERROR_BOUND = 0.001
@@ -30,7 +30,9 @@ def frequent_items(items: DataFrame, view: str, item_cols: Sequence[str],
     """
     w = F.col(weight) if weight else F.lit(1)
     counts = items.groupBy(view, *item_cols).agg(F.sum(w).cast("long").alias("count"))
-    per_view = Window.partitionBy(view)
-    return (counts.withColumn("_n", F.sum("count").over(per_view))
+    # N per view is a one-row-per-view aggregate, joined back (broadcast when
+    # small); a window per view would put all of a view's items on one task.
+    totals = counts.groupBy(view).agg(F.sum("count").alias("_n"))
+    return (counts.join(totals, view)
             .where(F.col("count") > F.col("_n") * F.lit(error_bound))
             .select(view, *item_cols, "count", F.lit(0).cast("long").alias("error")))

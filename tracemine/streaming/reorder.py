@@ -18,7 +18,9 @@ Two release policies buffer the kept log rows:
   rows are released in event-time order once the watermark passes them.
 
 Every output of micro-batch N is a version of a table committed once, so a
-replayed batch or a restart from the checkpoint writes nothing twice.
+replayed batch or a restart from the checkpoint writes nothing twice.  The
+buffer is carried as a compacted version (rows not yet released), so each
+micro-batch reads only the rows still waiting, not the whole history.
 ``finish`` releases what is still buffered when the input ends.
 """
 
@@ -40,7 +42,7 @@ KEPT_COLUMNS = ["object_view", "case_id", "event_id", "activity", "event_time",
 
 
 def _tables(spark: SparkSession, root: str) -> dict[str, VersionedTable]:
-    names = ["state", "kept", "late", "on_time", "released", "released_counts"]
+    names = ["state", "kept", "buffer", "late", "on_time", "released", "released_counts"]
     return {n: VersionedTable(spark, f"{root}/{n}") for n in names}
 
 
@@ -109,20 +111,24 @@ def reorder_batch(spark: SparkSession, root: str, batch: DataFrame, batch_id: in
     marked.unpersist()
 
 
-def _buffer(t: dict[str, VersionedTable], upto: int) -> DataFrame | None:
-    parts = [t["kept"].version(v).read() for v in t["kept"].versions() if v <= upto]
+def _buffer(t: dict[str, VersionedTable], version: int) -> DataFrame | None:
+    """Rows not yet released: the last buffer before ``version`` plus the rows kept by it."""
+    parts = []
+    if t["kept"].version(version).committed():
+        parts.append(t["kept"].version(version).read())
+    prev = t["buffer"].latest_before(version)
+    if prev is not None:
+        parts.append(t["buffer"].version(prev).read())
     if not parts:
         return None
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+    return parts[0] if len(parts) == 1 else parts[0].unionByName(parts[1])
 
 
 def _release(spark: SparkSession, t: dict[str, VersionedTable], version: int, prev_max, new_max,
              policy: str, delay_us: int, final: bool = False) -> None:
     buf = _buffer(t, version)
-    if buf is None or t["released"].version(version).committed():
+    if buf is None or (t["released"].version(version).committed()
+                       and t["buffer"].version(version).committed()):
         return
     lo = _wm(prev_max, delay_us)
     hi = _wm(new_max, delay_us)
@@ -134,12 +140,14 @@ def _release(spark: SparkSession, t: dict[str, VersionedTable], version: int, pr
         out = buf.where(cond).withColumn("pos", F.row_number().over(
             Window.partitionBy("object_view", "window_start").orderBy(*ORDER)).cast("long"))
         t["released"].version(version).write(out)
+        t["buffer"].version(version).write(buf.where(~cond))
         return
     cond = F.lit(True) if final else (F.col("event_time") < hi if hi is not None
                                      else F.lit(False))
     if lo is not None:
         cond = cond & (F.col("event_time") >= lo)
     batch = buf.where(cond)
+    t["buffer"].version(version).write(buf.where(~cond))
     prev_counts_v = t["released_counts"].latest_before(version)
     ranked = batch.withColumn("_r", F.row_number().over(
         Window.partitionBy("object_view").orderBy(*ORDER)))
