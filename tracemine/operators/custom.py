@@ -6,7 +6,9 @@ DataFrame with an ``object_view`` column.  Its rows are collected per view
 into ``result`` and joined to the view's header; views for which the miner
 returns nothing are left out.  Miners that need per-case procedural code can
 use ``per_case`` (``groupBy(view, case).applyInPandas``), which keeps one
-case per Python call.
+case per Python call.  On a stream, any function of the step counts can be
+passed as the ``model`` of ``tracemine.streaming.models.update_models``; it
+is then rerun, per micro-batch, for the views the batch touched.
 """
 
 from __future__ import annotations
@@ -49,3 +51,4 @@ def rework_miner(steps: DataFrame) -> DataFrame:
               | (F.col("activity") == F.col("prev2_activity")))
     return (steps.where(repeat).groupBy("object_view", "activity")
             .agg(F.count(F.lit(1)).alias("repeats")))
+

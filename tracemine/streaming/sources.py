@@ -61,3 +61,19 @@ def undecodable_records(records: DataFrame, topic: str = "ocel-events") -> DataF
 def alarms_from_records(records: DataFrame, topic: str = "device-alarms") -> DataFrame:
     """Decoded alarms, event time on alarmTime with a 5 s delay."""
     return J.read_alarm_topic(records, topic).withWatermark("alarmTime", EVENT_TIME_DELAY)
+
+
+def mongodb_change_stream(spark: SparkSession, connection_uri: str, database: str,
+                          collection: str) -> DataFrame:
+    """Change messages of a MongoDB collection, with MongoDB's Spark connector.
+
+    The connector must be on the classpath; its change-stream rows carry the
+    same fields (``_id``, ``operationType``, ``fullDocument``, ``ns``,
+    ``clusterTime``) that ``tracemine.streaming.changes`` reads.
+    """
+    return (spark.readStream.format("mongodb")
+            .option("spark.mongodb.connection.uri", connection_uri)
+            .option("spark.mongodb.database", database)
+            .option("spark.mongodb.collection", collection)
+            .option("spark.mongodb.change.stream.publish.full.document.only", "false")
+            .load())
