@@ -100,3 +100,37 @@ class VersionedTable:
     def latest(self) -> int | None:
         vs = self.versions()
         return max(vs) if vs else None
+
+
+def publish_once(spark: SparkSession, df: DataFrame, feed: str, version: int) -> None:
+    """Add the rows of ``version`` to a feed folder read by a file stream, exactly once.
+
+    The rows are written to a staging attempt below ``feed/_staging``; each
+    finished part file is then moved into ``feed`` under a name fixed by the
+    version and the part file's own name, and a marker records the version
+    as published.  A retry after a crash reuses the first finished attempt
+    and only moves what is still missing, so no row is added twice.
+    Folders starting with ``_`` are ignored by Spark's file sources.
+    """
+    feed = feed.rstrip("/")
+    marker = f"{feed}/_published/v={version:012d}"
+    fs, marker_path = _fs(spark, marker)
+    if fs.exists(marker_path):
+        return
+    stage_root = f"{feed}/_staging/v={version:012d}"
+    done = [a for a in _list(spark, stage_root)
+            if a.startswith("attempt-") and _fs(spark, f"{stage_root}/{a}/_SUCCESS")[0]
+            .exists(_fs(spark, f"{stage_root}/{a}/_SUCCESS")[1])]
+    if done:
+        attempt = f"{stage_root}/{done[0]}"
+    else:
+        attempt = f"{stage_root}/attempt-{uuid.uuid4().hex}"
+        df.write.mode("errorifexists").parquet(attempt)
+    for name in _list(spark, attempt):
+        if not name.endswith(".parquet"):
+            continue
+        src_fs, src = _fs(spark, f"{attempt}/{name}")
+        _, dst = _fs(spark, f"{feed}/v{version:012d}-{name}")
+        if not src_fs.exists(dst):
+            src_fs.rename(src, dst)
+    fs.create(marker_path, False).close()

@@ -1,8 +1,9 @@
 """Models kept up to date from micro-batches of log rows.
 
-Each micro-batch continues its cases (``case_state.continue_cases``), merges
-its steps into the stored step counts, and replaces the whole model of every
-view it touched: edges and end activities can disappear as data arrives, so
+Each micro-batch continues its cases (in the state store with
+``case_fold.fold_cases``, or with the versioned case table of
+``case_state.continue_cases``), merges its steps into the stored step counts,
+and replaces the whole model of every view it touched: edges and end activities can disappear as data arrives, so
 a view's model is never patched edge by edge.  All writes are versions
 committed once per batch id.
 """
@@ -17,6 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tracemine.operators import dfg as D
 from tracemine.operators import heuristics as H
 from tracemine.sinks.tables import VersionedTable
+from tracemine.streaming.case_fold import ORDER, fold_cases
 from tracemine.streaming.case_state import continue_cases, merge_step_counts
 
 ModelFn = Callable[[DataFrame], DataFrame]
@@ -30,20 +32,18 @@ def net_model(counts: DataFrame) -> DataFrame:
     return H.heuristic_net(counts)
 
 
-def update_models(spark: SparkSession, root: str, log_batch: DataFrame, version: int,
-                  order: Sequence[str], model: ModelFn = dfg_model,
-                  on_update: Callable[[DataFrame, int], None] | None = None) -> None:
-    """Fold one batch of log rows into the stored counts and replace touched views' models.
-
-    ``on_update`` receives the new models of the touched views (for example
-    to publish them on a topic); it runs before the version is committed, so
-    after a crash it may run again for the same batch (at least once).
-    """
+def update_models_from_steps(spark: SparkSession, root: str, steps: DataFrame, version: int,
+                             order: Sequence[str], model: ModelFn = dfg_model,
+                             on_update: Callable[[DataFrame, int], None] | None = None) -> None:
+    """Merge one batch of already continued steps and replace touched views' models."""
     models_t = VersionedTable(spark, f"{root}/models")
     if models_t.version(version).committed():
         return
-    steps, fresh = continue_cases(spark, root, log_batch, version, order)
-    counts = merge_step_counts(spark, root, steps, version, order, fresh)
+    counts = merge_step_counts(spark, root, steps, version, order)
+    _replace_models(spark, models_t, steps, counts, version, model, on_update)
+
+
+def _replace_models(spark, models_t, steps, counts, version, model, on_update) -> None:
     touched = steps.select("object_view").distinct()
     new = model(counts.join(touched, "object_view", "left_semi"))
     prev = models_t.latest_before(version)
@@ -58,6 +58,48 @@ def update_models(spark: SparkSession, root: str, log_batch: DataFrame, version:
     models_t.version(version).write(new_all)
 
 
+def start_from_released(spark: SparkSession, feed: str, schema, root: str, checkpoint: str,
+                        model: ModelFn = dfg_model, on_update=None,
+                        available_now: bool = True):
+    """Fold a feed of released log rows into cases (state store) and keep models up to date."""
+    steps = fold_cases(spark.readStream.schema(schema).parquet(feed))
+
+    def body(batch: DataFrame, batch_id: int) -> None:
+        update_models_from_steps(spark, root, batch, batch_id, ORDER, model, on_update)
+
+    writer = (steps.writeStream.outputMode("append").foreachBatch(body)
+              .option("checkpointLocation", checkpoint))
+    writer = writer.trigger(availableNow=True) if available_now else writer
+    return writer.start()
+
+
+def start_case_steps(spark: SparkSession, feed: str, schema, out: str, checkpoint: str,
+                     available_now: bool = True):
+    """Fold a feed of released log rows into streamed case steps, written to ``out``."""
+    steps = fold_cases(spark.readStream.schema(schema).parquet(feed))
+    writer = (steps.writeStream.outputMode("append").format("parquet").option("path", out)
+              .option("checkpointLocation", checkpoint))
+    writer = writer.trigger(availableNow=True) if available_now else writer
+    return writer.start()
+
+
+def update_models(spark: SparkSession, root: str, log_batch: DataFrame, version: int,
+                  order: Sequence[str], model: ModelFn = dfg_model,
+                  on_update: Callable[[DataFrame, int], None] | None = None) -> None:
+    """Fold one batch of log rows into the stored counts and replace touched views' models.
+
+    ``on_update`` receives the new models of the touched views (for example
+    to publish them on a topic); it runs before the version is committed, so
+    after a crash it may run again for the same batch (at least once).
+    """
+    models_t = VersionedTable(spark, f"{root}/models")
+    if models_t.version(version).committed():
+        return
+    steps, fresh = continue_cases(spark, root, log_batch, version, order)
+    counts = merge_step_counts(spark, root, steps, version, order, fresh)
+    _replace_models(spark, models_t, steps, counts, version, model, on_update)
+
+
 def latest_models(spark: SparkSession, root: str) -> DataFrame:
     models_t = VersionedTable(spark, f"{root}/models")
     return models_t.version(models_t.latest()).read()
