@@ -25,42 +25,52 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 ORDER = ["event_time", "source_partition", "source_offset", "rel_pos"]
 STATE_DDL = "s_n long, s_last string, s_prev string, s_time_us long"
-STEPS_DDL = ("object_view string, case_id string, step_no long, event_id string, "
-             "activity string, event_time timestamp, device string, source_partition int, "
-             "source_offset long, rel_pos int, prev_activity string, prev2_activity string, "
-             "gap_us long")
-STEP_COLUMNS = [c.split()[0] for c in STEPS_DDL.split(", ")]
+ADDED_DDL = ("step_no long, prev_activity string, prev2_activity string, gap_us long")
+LOG_COLUMNS = ["object_view", "case_id", "event_id", "activity", "event_time", "device"]
 
 
-def _fold(key, pdfs: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    pdf = pd.concat(list(pdfs), ignore_index=True)
-    if pdf.empty:
-        return
-    pdf = pdf.sort_values(ORDER, kind="mergesort").reset_index(drop=True)
-    n0, last, prev, t0 = state.get if state.exists else (0, None, None, None)
-    k = len(pdf)
-    acts = pdf["activity"].astype(object)
-    p1 = acts.shift(1)
-    p1.iloc[0] = last
-    p2 = acts.shift(2)
-    p2.iloc[0] = prev
-    if k > 1:
-        p2.iloc[1] = last
-    t_us = pdf["event_time"].astype("datetime64[us]").astype("int64")
-    pt = pd.Series(t_us).shift(1).astype("Int64")
-    pt.iloc[0] = pd.NA if t0 is None else t0
-    out = pdf.assign(step_no=np.arange(n0 + 1, n0 + k + 1, dtype="int64"),
-                     prev_activity=p1.where(p1.notna(), None),
-                     prev2_activity=p2.where(p2.notna(), None),
-                     gap_us=pd.Series(t_us, dtype="Int64") - pt)
-    state.update((int(n0 + k), acts.iloc[-1],
-                  acts.iloc[-2] if k > 1 else last, int(t_us.iloc[-1])))
-    yield out[STEP_COLUMNS]
+def _make_fold(order: list[str], columns: list[str]):
+    """The per-case fold for rows sorted by ``order``, emitting ``columns`` plus the steps."""
+    out_cols = columns + ["step_no", "prev_activity", "prev2_activity", "gap_us"]
 
+    def fold(key, pdfs: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+        pdf = pd.concat(list(pdfs), ignore_index=True)
+        if pdf.empty:
+            return
+        pdf = pdf.sort_values(order, kind="mergesort").reset_index(drop=True)
+        n0, last, prev, t0 = state.get if state.exists else (0, None, None, None)
+        k = len(pdf)
+        acts = pdf["activity"].astype(object)
+        p1 = acts.shift(1)
+        p1.iloc[0] = last
+        p2 = acts.shift(2)
+        p2.iloc[0] = prev
+        if k > 1:
+            p2.iloc[1] = last
+        t_us = pdf["event_time"].astype("datetime64[us]").astype("int64")
+        pt = pd.Series(t_us).shift(1).astype("Int64")
+        pt.iloc[0] = pd.NA if t0 is None else t0
+        out = pdf.assign(step_no=np.arange(n0 + 1, n0 + k + 1, dtype="int64"),
+                         prev_activity=p1.where(p1.notna(), None),
+                         prev2_activity=p2.where(p2.notna(), None),
+                         gap_us=pd.Series(t_us, dtype="Int64") - pt)
+        state.update((int(n0 + k), acts.iloc[-1],
+                      acts.iloc[-2] if k > 1 else last, int(t_us.iloc[-1])))
+        yield out[out_cols]
 
-def fold_cases(released: DataFrame) -> DataFrame:
-    """Streamed steps of a stream of released log rows (case order per case)."""
-    rows = released.select(*[c for c in STEP_COLUMNS if c not in (
-        "step_no", "prev_activity", "prev2_activity", "gap_us")])
+    return fold
+
+
+def fold_cases(log: DataFrame, order: list[str] | None = None) -> DataFrame:
+    """Streamed steps of a stream of log rows, each case continued from its state.
+
+    ``order`` (default: time, then source position) sorts a case's rows within
+    a micro-batch; its columns are carried to the output with the log columns.
+    """
+    order = list(order or ORDER)
+    columns = list(dict.fromkeys(LOG_COLUMNS + order))
+    rows = log.select(*columns)
+    ddl = ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in rows.schema.fields)
     return rows.groupBy("object_view", "case_id").applyInPandasWithState(
-        _fold, STEPS_DDL, STATE_DDL, "append", GroupStateTimeout.NoTimeout)
+        _make_fold(order, columns), f"{ddl}, {ADDED_DDL}", STATE_DDL, "append",
+        GroupStateTimeout.NoTimeout)

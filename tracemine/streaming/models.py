@@ -73,6 +73,26 @@ def start_from_released(spark: SparkSession, feed: str, schema, root: str, check
     return writer.start()
 
 
+def start_on_log(stream: DataFrame, to_log: Callable[[DataFrame], DataFrame], root: str,
+                 checkpoint: str, order: Sequence[str], model: ModelFn = dfg_model,
+                 on_update=None, available_now: bool = True):
+    """Keep per-view models of a stream up to date, cases folded in the state store.
+
+    ``to_log`` turns the stream's rows into log rows (stateless); cases are
+    taken in ``order`` with no reordering.
+    """
+    spark = stream.sparkSession
+    steps = fold_cases(to_log(stream), list(order))
+
+    def body(batch: DataFrame, batch_id: int) -> None:
+        update_models_from_steps(spark, root, batch, batch_id, order, model, on_update)
+
+    writer = (steps.writeStream.outputMode("append").foreachBatch(body)
+              .option("checkpointLocation", checkpoint))
+    writer = writer.trigger(availableNow=True) if available_now else writer
+    return writer.start()
+
+
 def start_case_steps(spark: SparkSession, feed: str, schema, out: str, checkpoint: str,
                      available_now: bool = True):
     """Fold a feed of released log rows into streamed case steps, written to ``out``."""
