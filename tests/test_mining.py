@@ -36,6 +36,7 @@ CASES = [
     ("model_history", Q.MODEL_HISTORY_SQL),
     ("directly_follows_graph", Q.DIRECTLY_FOLLOWS_GRAPH_SQL),
     ("directly_follows_graph_compat", Q.DIRECTLY_FOLLOWS_GRAPH_COMPAT_SQL),
+    ("device_net_edges", Q.DEVICE_NET_EDGES_SQL),
 ]
 
 

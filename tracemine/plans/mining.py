@@ -13,6 +13,7 @@ on tables bounded by the activity vocabulary.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tracemine.operators import counts as C
 from tracemine.operators import custom as CU
@@ -215,3 +216,19 @@ def custom_miner(spark: SparkSession, tables_dir: str) -> DataFrame:
     """A user-supplied miner (here: rework per activity) run per view with the view's header."""
     steps = steps_of(spark, tables_dir)
     return CU.run_miner(steps, counts_of(spark, tables_dir), CU.rework_miner)
+
+
+DEVICE_VIEW = ["device", "object_view"]
+
+
+def device_net_edges(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Heuristic-net edges per (device, object view): each device's events form its own cases.
+
+    The default models are keyed by view alone, so all devices share one
+    model; here a case is (device, view, object) and every model key carries
+    the device.  Rows without a device belong to no device's model.
+    """
+    log = event_log(spark, tables_dir).where(F.col("device").isNotNull())
+    steps = C.case_steps(log, case=["device", "object_view", "case_id"])
+    counts = small_checkpoint(C.step_counts(steps, key=DEVICE_VIEW))
+    return H.net_edges(counts, key=DEVICE_VIEW)

@@ -300,3 +300,25 @@ LEFT JOIN en USING (object_view)
 DIRECTLY_FOLLOWS_GRAPH_SQL = _dfg_sql(0)
 
 DIRECTLY_FOLLOWS_GRAPH_COMPAT_SQL = _dfg_sql(1)
+
+
+DEVICE_NET_EDGES_SQL = _LOG.replace(
+    "  FROM rel WHERE r.objectId IS NOT NULL AND r.qualifier IS NOT NULL\n),\nsteps",
+    "  FROM rel WHERE r.objectId IS NOT NULL AND r.qualifier IS NOT NULL\n"
+    "    AND device IS NOT NULL\n),\nsteps").replace(
+    "WINDOW w AS (PARTITION BY object_view, case_id",
+    "WINDOW w AS (PARTITION BY device, object_view, case_id").replace(
+    "SELECT object_view, prev_activity AS source, activity AS target,\n"
+    "         count(*) AS frequency, sum(gap_us) AS gap_sum",
+    "SELECT device, object_view, prev_activity AS source, activity AS target,\n"
+    "         count(*) AS frequency, sum(gap_us) AS gap_sum").replace(
+    "  SELECT p.object_view, p.source, p.target, p.frequency, p.gap_sum,",
+    "  SELECT p.device, p.object_view, p.source, p.target, p.frequency, p.gap_sum,").replace(
+    "    ON q.object_view = p.object_view AND q.source = p.target AND q.target = p.source",
+    "    ON q.device IS NOT DISTINCT FROM p.device AND q.object_view = p.object_view\n"
+    "       AND q.source = p.target AND q.target = p.source").replace(
+    "  SELECT object_view, source, target, frequency,\n"
+    "         CAST(gap_sum AS DOUBLE) / (frequency * 1e6) AS mean_duration_s, dependency",
+    "  SELECT device, object_view, source, target, frequency,\n"
+    "         CAST(gap_sum AS DOUBLE) / (frequency * 1e6) AS mean_duration_s, dependency"
+) + "SELECT * FROM edges"
