@@ -31,9 +31,12 @@ def small_checkpoint(df: DataFrame) -> DataFrame:
     """Checkpoint a small table, computing it once.
 
     ``checkpoint`` writes its input in a second job; persisting the (small)
-    input first keeps that job from recomputing it.
+    input first keeps that job from recomputing it.  A narrow coalesce to the
+    default parallelism keeps the number of checkpoint files in line with
+    the cluster rather than with the shuffle partition count.
     """
-    cached = df.persist()
+    parallelism = df.sparkSession.sparkContext.defaultParallelism
+    cached = df.coalesce(max(1, parallelism)).persist()
     out = cached.checkpoint(eager=True)
     cached.unpersist()
     return out

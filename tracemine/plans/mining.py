@@ -24,6 +24,7 @@ from tracemine.operators import lossy as L
 from tracemine.operators.log import flatten_events as _flatten
 from tracemine.operators.sequence import sequence_steps, small_checkpoint
 from tracemine.schemas import CASE_ORDER
+from tracemine.session import checkpoint_root
 from tracemine.sources.tables import read_envelopes
 
 STEP_COLUMNS = ["object_view", "case_id", "step_no", "event_id", "activity", "event_time",
@@ -48,6 +49,7 @@ def counts_of(spark: SparkSession, tables_dir: str) -> DataFrame:
     joins; cutting the lineage here keeps every model branch from
     re-running the scan and the case shuffle.
     """
+    checkpoint_root(spark)
     return small_checkpoint(C.step_counts(steps_of(spark, tables_dir)))
 
 
@@ -230,5 +232,6 @@ def device_net_edges(spark: SparkSession, tables_dir: str) -> DataFrame:
     """
     log = event_log(spark, tables_dir).where(F.col("device").isNotNull())
     steps = C.case_steps(log, case=["device", "object_view", "case_id"])
+    checkpoint_root(spark)
     counts = small_checkpoint(C.step_counts(steps, key=DEVICE_VIEW))
     return H.net_edges(counts, key=DEVICE_VIEW)

@@ -2,10 +2,13 @@
 
 from __future__ import annotations
 
+import logging
 import uuid
 
 from pyspark.sql import SparkSession
 
+LOG = logging.getLogger(__name__)
+
 # Settings every job of the library relies on: UTC session time (times are
 # compared and printed as UTC instants) and adaptive execution, which turns
 # joins against small derived tables into broadcast joins only after their
@@ -45,16 +48,22 @@ def checkpoint_root(spark: SparkSession) -> str:
     Read from the session (``SparkContext.setCheckpointDir`` or the
     ``spark.checkpoint.dir`` setting).  Jobs that write tables or streaming
     checkpoints place them below this folder, which on a cluster is on
-    shared storage that survives the loss of an executor.
+    shared storage that survives the loss of an executor.  When neither is
+    set, a folder below the warehouse directory is registered.
     """
     sc = spark.sparkContext
     root = sc.getCheckpointDir()
     if not root:
-        root = sc.getConf().get("spark.checkpoint.dir", None)
-    if not root:
-        raise RuntimeError(
-            "no checkpoint folder: set spark.checkpoint.dir (or call "
-            "SparkContext.setCheckpointDir) to a shared folder")
+        configured = sc.getConf().get("spark.checkpoint.dir", None)
+        if configured:
+            sc.setCheckpointDir(configured)
+        else:
+            # Unset: use the session's warehouse folder (shared storage on a
+            # cluster) and register it, so that DataFrame.checkpoint works too.
+            warehouse = spark.conf.get("spark.sql.warehouse.dir").rstrip("/")
+            sc.setCheckpointDir(f"{warehouse}/_checkpoints")
+            LOG.warning("no checkpoint folder configured; using %s/_checkpoints", warehouse)
+        root = sc.getCheckpointDir()
     return root.rstrip("/")
 
 
