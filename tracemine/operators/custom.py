@@ -4,9 +4,9 @@ A miner is a function from a DataFrame of case steps (one row per log row
 with ``prev_activity``, ``prev2_activity``, ``gap_us`` and ``step_no``) to a
 DataFrame with an ``object_view`` column.  Its rows are collected per view
 into ``result`` and joined to the view's header; views for which the miner
-returns nothing are left out.  Miners that need per-case procedural code can
-use ``per_case`` (``groupBy(view, case).applyInPandas``), which keeps one
-case per Python call.  On a stream, any function of the step counts can be
+returns nothing are left out.  Miners are DataFrame functions, so they scale
+with the steps; per-case Python code would put a whole (possibly huge) case
+into one call and is not offered.  On a stream, any function of the step counts can be
 passed as the ``model`` of ``tracemine.streaming.models.update_models``; it
 is then rerun, per micro-batch, for the views the batch touched.
 """
@@ -37,14 +37,6 @@ def run_miner(steps: DataFrame, counts: DataFrame, miner: Miner,
                     F.sort_array("result").alias("result")))
 
 
-def per_case(fn, schema: str, case: tuple[str, ...] = ("object_view", "case_id")) -> Miner:
-    """Wrap a pandas function of one case's steps (in case order) as a miner."""
-    def miner(steps: DataFrame) -> DataFrame:
-        return steps.groupBy(*case).applyInPandas(
-            lambda pdf: fn(pdf.sort_values("step_no")), schema)
-    return miner
-
-
 def rework_miner(steps: DataFrame) -> DataFrame:
     """Sample miner: per view and activity, steps that repeat the previous or second-previous activity."""
     repeat = ((F.col("activity") == F.col("prev_activity"))

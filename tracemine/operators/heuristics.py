@@ -19,6 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tracemine.operators import counts as C
+from tracemine.operators.sequence import small_checkpoint
 
 VIEW = ["object_view"]
 
@@ -94,14 +95,15 @@ def _branch_pairs(edges: DataFrame, key: list[str], node_side: str, branch_side:
 
 
 def and_joins(counts: DataFrame, edges: DataFrame, threshold: float = AND_THRESHOLD,
-              key: Sequence[str] = VIEW) -> DataFrame:
+              key: Sequence[str] = VIEW, pairs: DataFrame | None = None) -> DataFrame:
     """AND-join evidence between input pairs {b, c} of node a.
 
     (n(b,c) + n(c,b)) / (n(b,a) + n(c,a) + 1) over the unfiltered
-    directly-follows counts, kept where it reaches ``threshold``.
+    directly-follows counts, kept where it reaches ``threshold``.  ``pairs``
+    may pass those counts in when they are already computed.
     """
     key = list(key)
-    pairs = C.directly_follows(counts, key)
+    pairs = C.directly_follows(counts, key) if pairs is None else pairs
     df = _branch_pairs(edges, key, "target", "source")
     for src, dst, name in [("b", "c", "_bc"), ("c", "b", "_cb"),
                            ("b", "activity", "_ba"), ("c", "activity", "_ca")]:
@@ -113,14 +115,15 @@ def and_joins(counts: DataFrame, edges: DataFrame, threshold: float = AND_THRESH
 
 
 def and_splits(counts: DataFrame, edges: DataFrame, threshold: float = AND_THRESHOLD,
-               key: Sequence[str] = VIEW, compat: bool = False) -> DataFrame:
+               key: Sequence[str] = VIEW, compat: bool = False,
+               pairs: DataFrame | None = None) -> DataFrame:
     """AND-split evidence between output pairs {b, c} of node a.
 
     (n(b,c) + n(c,b)) / (n(a,b) + n(a,c) + 1); with ``compat`` the
     denominator is n(b,a) + n(c,a) + 1, as the original job computes it.
     """
     key = list(key)
-    pairs = C.directly_follows(counts, key)
+    pairs = C.directly_follows(counts, key) if pairs is None else pairs
     df = _branch_pairs(edges, key, "source", "target")
     den = ([("b", "activity", "_d1"), ("c", "activity", "_d2")] if compat
            else [("activity", "b", "_d1"), ("activity", "c", "_d2")])
@@ -133,7 +136,8 @@ def and_splits(counts: DataFrame, edges: DataFrame, threshold: float = AND_THRES
 
 
 def length_two_loops(counts: DataFrame, nodes: DataFrame, threshold: float = LOOP_THRESHOLD,
-                     key: Sequence[str] = VIEW, compat: bool = False) -> DataFrame:
+                     key: Sequence[str] = VIEW, compat: bool = False,
+                     pairs: DataFrame | None = None) -> DataFrame:
     """Short loops a, b, a at net nodes a.
 
     v = m(a,b) + m(b,a) (``compat``: m(a,b) alone); measure = v / (v + 1),
@@ -146,7 +150,7 @@ def length_two_loops(counts: DataFrame, nodes: DataFrame, threshold: float = LOO
     v = F.col("m").cast("double")
     if not compat:
         v = v + F.coalesce(F.col("_mr"), F.lit(0)).cast("double")
-    pairs = C.directly_follows(counts, key).select(
+    pairs = (C.directly_follows(counts, key) if pairs is None else pairs).select(
         *key, F.col("source").alias("a"), F.col("target").alias("b"), "frequency")
     node_keys = nodes.select(*key, F.col("activity").alias("a"))
     return (rp.join(rev, key + ["a", "b"], "left")
@@ -179,12 +183,15 @@ def heuristic_net(counts: DataFrame,
     without edges keeps its row with empty lists.
     """
     key = [view]
-    edges = net_edges(counts, dependency_threshold, key)
+    # Edges and pair counts feed most branches; both are small (bounded by
+    # the activity vocabulary), so each is computed once and checkpointed.
+    edges = small_checkpoint(net_edges(counts, dependency_threshold, key))
+    pairs = small_checkpoint(C.directly_follows(counts, key))
     nodes = net_nodes(counts, edges, key)
     bindings = node_bindings(nodes, edges, key)
-    joins = and_joins(counts, edges, and_threshold, key)
-    splits = and_splits(counts, edges, and_threshold, key, compat=compat)
-    loops = length_two_loops(counts, nodes, loop_threshold, key, compat=compat)
+    joins = and_joins(counts, edges, and_threshold, key, pairs=pairs)
+    splits = and_splits(counts, edges, and_threshold, key, compat=compat, pairs=pairs)
+    loops = length_two_loops(counts, nodes, loop_threshold, key, compat=compat, pairs=pairs)
 
     def measures(df):
         return (df.groupBy(*key, "activity")
