@@ -24,21 +24,28 @@ from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 ORDER = ["event_time", "source_partition", "source_offset", "rel_pos"]
-STATE_DDL = "s_n long, s_last string, s_prev string, s_time_us long"
+STATE_DDL = "s_n long, s_last string, s_prev string, s_time_us long, s_batch long"
 ADDED_DDL = ("step_no long, prev_activity string, prev2_activity string, gap_us long")
 LOG_COLUMNS = ["object_view", "case_id", "event_id", "activity", "event_time", "device"]
 
 
-def _make_fold(order: list[str], columns: list[str]):
-    """The per-case fold for rows sorted by ``order``, emitting ``columns`` plus the steps."""
+def _make_fold(order: list[str], columns: list[str], batch_col: str | None = None):
+    """The per-case fold for rows sorted by ``order``, emitting ``columns`` plus the steps.
+
+    With ``batch_col`` (a source batch number), rows of a source batch the
+    case has already applied are skipped, so a batch delivered again adds
+    nothing.
+    """
     out_cols = columns + ["step_no", "prev_activity", "prev2_activity", "gap_us"]
 
     def fold(key, pdfs: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
         pdf = pd.concat(list(pdfs), ignore_index=True)
+        n0, last, prev, t0, seen = state.get if state.exists else (0, None, None, None, None)
+        if batch_col is not None and seen is not None:
+            pdf = pdf[pdf[batch_col] > seen]
         if pdf.empty:
             return
         pdf = pdf.sort_values(order, kind="mergesort").reset_index(drop=True)
-        n0, last, prev, t0 = state.get if state.exists else (0, None, None, None)
         k = len(pdf)
         acts = pdf["activity"].astype(object)
         p1 = acts.shift(1)
@@ -54,23 +61,27 @@ def _make_fold(order: list[str], columns: list[str]):
                          prev_activity=p1.where(p1.notna(), None),
                          prev2_activity=p2.where(p2.notna(), None),
                          gap_us=pd.Series(t_us, dtype="Int64") - pt)
+        batch = int(pdf[batch_col].max()) if batch_col is not None else None
         state.update((int(n0 + k), acts.iloc[-1],
-                      acts.iloc[-2] if k > 1 else last, int(t_us.iloc[-1])))
+                      acts.iloc[-2] if k > 1 else last, int(t_us.iloc[-1]), batch))
         yield out[out_cols]
 
     return fold
 
 
-def fold_cases(log: DataFrame, order: list[str] | None = None) -> DataFrame:
+def fold_cases(log: DataFrame, order: list[str] | None = None,
+               batch_col: str | None = None) -> DataFrame:
     """Streamed steps of a stream of log rows, each case continued from its state.
 
     ``order`` (default: time, then source position) sorts a case's rows within
     a micro-batch; its columns are carried to the output with the log columns.
+    ``batch_col`` names a source batch number; each source batch must arrive
+    within one micro-batch, and one delivered again is skipped.
     """
     order = list(order or ORDER)
-    columns = list(dict.fromkeys(LOG_COLUMNS + order))
+    columns = list(dict.fromkeys(LOG_COLUMNS + order + ([batch_col] if batch_col else [])))
     rows = log.select(*columns)
     ddl = ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in rows.schema.fields)
     return rows.groupBy("object_view", "case_id").applyInPandasWithState(
-        _make_fold(order, columns), f"{ddl}, {ADDED_DDL}", STATE_DDL, "append",
+        _make_fold(order, columns, batch_col), f"{ddl}, {ADDED_DDL}", STATE_DDL, "append",
         GroupStateTimeout.NoTimeout)

@@ -1,9 +1,8 @@
 """Models kept up to date from micro-batches of log rows.
 
-Each micro-batch continues its cases (in the state store with
-``case_fold.fold_cases``, or with the versioned case table of
-``case_state.continue_cases``), merges its steps into the stored step counts,
-and replaces the whole model of every view it touched: edges and end activities can disappear as data arrives, so
+Cases are continued in Spark's state store (``case_fold.fold_cases``); each
+micro-batch of steps is merged into the stored step counts and replaces the
+whole model of every view it touched: edges and end activities can disappear as data arrives, so
 a view's model is never patched edge by edge.  All writes are versions
 committed once per batch id.
 """
@@ -19,7 +18,7 @@ from tracemine.operators import dfg as D
 from tracemine.operators import heuristics as H
 from tracemine.sinks.tables import VersionedTable
 from tracemine.streaming.case_fold import ORDER, fold_cases
-from tracemine.streaming.case_state import continue_cases, merge_step_counts
+from tracemine.streaming.stored_counts import merge_step_counts
 
 ModelFn = Callable[[DataFrame], DataFrame]
 
@@ -103,39 +102,6 @@ def start_case_steps(spark: SparkSession, feed: str, schema, out: str, checkpoin
     return writer.start()
 
 
-def update_models(spark: SparkSession, root: str, log_batch: DataFrame, version: int,
-                  order: Sequence[str], model: ModelFn = dfg_model,
-                  on_update: Callable[[DataFrame, int], None] | None = None) -> None:
-    """Fold one batch of log rows into the stored counts and replace touched views' models.
-
-    ``on_update`` receives the new models of the touched views (for example
-    to publish them on a topic); it runs before the version is committed, so
-    after a crash it may run again for the same batch (at least once).
-    """
-    models_t = VersionedTable(spark, f"{root}/models")
-    if models_t.version(version).committed():
-        return
-    steps, fresh = continue_cases(spark, root, log_batch, version, order)
-    counts = merge_step_counts(spark, root, steps, version, order, fresh)
-    _replace_models(spark, models_t, steps, counts, version, model, on_update)
-
-
 def latest_models(spark: SparkSession, root: str) -> DataFrame:
     models_t = VersionedTable(spark, f"{root}/models")
     return models_t.version(models_t.latest()).read()
-
-
-def start(stream: DataFrame, to_log: Callable[[DataFrame], DataFrame], root: str,
-          checkpoint: str, order: Sequence[str], model: ModelFn = dfg_model,
-          on_update=None, available_now: bool = True):
-    """Start a query that keeps per-view models of a stream up to date."""
-    spark = stream.sparkSession
-
-    def body(batch: DataFrame, batch_id: int) -> None:
-        update_models(spark, root, to_log(batch), batch_id, order, model, on_update)
-
-    writer = stream.writeStream.foreachBatch(body).option("checkpointLocation", checkpoint)
-    writer = writer.trigger(availableNow=True) if available_now else writer
-    return writer.start()
-
-
