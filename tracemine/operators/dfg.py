@@ -19,8 +19,8 @@ def directly_follows_graph(counts: DataFrame, compat: bool = False,
     """Header, every directly-follows pair, start and end counts per view.
 
     ``directlyFollows`` is sorted by (source, target); maps and lists are
-    never null.  With ``compat`` each end count is one lower, as the
-    original job reports it (activities with a true count of 1 stay, at 0).
+    never null.  With ``compat`` each end count is one lower (activities with a
+    true count of 1 stay, at 0), for comparison with models that count that way.
     """
     key = [view]
     pairs = (C.directly_follows(counts, key).groupBy(*key)

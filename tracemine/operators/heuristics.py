@@ -2,9 +2,10 @@
 
 Definitions follow Weijters, van der Aalst and Alves de Medeiros, *Process
 Mining with the HeuristicsMiner Algorithm* (2006).  All thresholds are
-inclusive.  ``compat=True`` reproduces two deviations of the original
-streaming job: the AND-split denominator counts edges *into* the node, and
-the length-two loop measure ignores the reverse pattern.
+inclusive.  ``compat=True`` selects two variant measures, for comparison
+with models computed that way: the AND-split denominator counts edges
+*into* the node, and the length-two loop measure ignores the reverse
+pattern.
 
 All inputs here are per-view tables bounded by the activity vocabulary
 (pairs of activities), never by the number of events; joins between them
@@ -120,7 +121,7 @@ def and_splits(counts: DataFrame, edges: DataFrame, threshold: float = AND_THRES
     """AND-split evidence between output pairs {b, c} of node a.
 
     (n(b,c) + n(c,b)) / (n(a,b) + n(a,c) + 1); with ``compat`` the
-    denominator is n(b,a) + n(c,a) + 1, as the original job computes it.
+    denominator is n(b,a) + n(c,a) + 1 (edges into the node).
     """
     key = list(key)
     pairs = C.directly_follows(counts, key) if pairs is None else pairs

@@ -174,7 +174,7 @@ def heuristic_net(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def heuristic_net_compat(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The heuristic net with the original job's AND-split and loop measures."""
+    """The heuristic net with the compat AND-split denominator and forward-only loop measure."""
     return H.heuristic_net(counts_of(spark, tables_dir), compat=True)
 
 
