@@ -48,3 +48,19 @@ def test_split_equals_plain_on_sample_log(spark, sf001):
     hot = (split.groupBy("object_view", "case_id").count()
            .where(F.col("count") > 100).count())
     assert hot >= 1
+
+
+def test_sliced_buckets_equal_plain(spark, sf001):
+    from tracemine.operators import latency as L
+    from tracemine.operators.ordered import previous_max, running_sums
+    from tracemine.sources.tables import read_envelopes
+    lat = L.stage_latencies(read_envelopes(spark, sf001), keep=("ingestionTime",))
+    order = ["ingestionTime", "source_partition", "source_offset"]
+    base = running_sums(lat, order, L.LATENCY_COLUMNS)
+    sliced = running_sums(lat, order, L.LATENCY_COLUMNS, width_us=86_400_000_000, max_rows=7)
+    assert _rows(base) == _rows(sliced)
+    env = read_envelopes(spark, sf001).where("ingestionTime IS NOT NULL").select(
+        "source_partition", "source_offset", "ingestionTime",
+        F.col("document.time").alias("t"))
+    assert _rows(previous_max(env, order, "t")) == _rows(
+        previous_max(env, order, "t", width_us=86_400_000_000, max_rows=5))
