@@ -23,6 +23,7 @@ from tracemine.sinks.tables import CommittedTable, input_fingerprint
 from tracemine.sources import changes as CH
 from tracemine.sources import events_json as J
 from tracemine.sources import tables as TB
+from tracemine.streaming import sources as SS
 
 # Parameters of the sample jobs: the event topic's start, the device of the
 # exported files, and the device and cutoff of the filtered latency view.
@@ -64,8 +65,8 @@ def topic_rejects(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def read_alarm_topic(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Device alarms decoded from the alarm topic."""
-    return J.read_alarm_topic(TB.read_topic_records(spark, tables_dir), "device-alarms")
+    """Device alarms decoded from the alarm topic, event time on alarmTime (5 s delay)."""
+    return SS.alarms_from_records(TB.read_topic_records(spark, tables_dir), "device-alarms")
 
 
 def read_event_files(spark: SparkSession, tables_dir: str) -> DataFrame:
