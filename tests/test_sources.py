@@ -193,3 +193,21 @@ def test_undecodable_topic_records_set_aside(spark, sf001):
         "topic = 'ocel-events' AND timestamp >= TIMESTAMP '2026-03-02 00:00:00'").count()
     assert decoded + rejects.count() == raw
     assert rejects.count() > 0
+
+
+def test_read_alarm_topic_matches_python(spark, sf001):
+    got = _spark(ingest.read_alarm_topic(spark, sf001))
+    want = []
+    for r in pq.read_table(f"{sf001}/topic_records.parquet").to_pylist():
+        if r["topic"] != "device-alarms" or r["value"] is None:
+            continue
+        try:
+            doc = _load(r["value"].decode("utf-8"))
+        except (UnicodeDecodeError, ValueError):
+            continue
+        if not isinstance(doc, dict):
+            continue
+        row = [r["partition"], r["offset"], _str(doc.get("alarm")), _str(doc.get("message")),
+               _time(doc.get("eventTime")), _time(doc.get("alarmTime"))]
+        want.append(tuple(_norm(x) for x in row))
+    assert Counter(got) == Counter(want)
