@@ -36,10 +36,11 @@ def _text(v):
     if isinstance(v, bool):
         return "true" if v else "false"
     if isinstance(v, str):
-        return json.dumps(v)
+        return json.dumps(v, ensure_ascii=False)
     if isinstance(v, list):
         return "[" + ",".join(_text(x) for x in v) + "]"
-    return "{" + ",".join(json.dumps(k) + ":" + _text(x) for k, x in v.items()) + "}"
+    return "{" + ",".join(json.dumps(k, ensure_ascii=False) + ":" + _text(x)
+                          for k, x in v.items()) + "}"
 
 
 def _time(v):
@@ -211,3 +212,21 @@ def test_read_alarm_topic_matches_python(spark, sf001):
                _time(doc.get("eventTime")), _time(doc.get("alarmTime"))]
         want.append(tuple(_norm(x) for x in row))
     assert Counter(got) == Counter(want)
+
+
+def test_attribute_text_keeps_literals(spark):
+    # Made-up event: a number with a trailing zero, an exponent, text with an
+    # accent and a quote, a nested object, a boolean and a null.
+    doc = ('{"id":"e1","type":"a","time":"2024-01-01T00:00:00Z","attributes":['
+           '{"name":"p","value":120.40},{"name":"q","value":1E3},'
+           '{"name":"r","value":"caf\u00e9 \\"x\\""},{"name":"s","value":{"k":[1,2.50]}},'
+           '{"name":"t","value":true},{"name":"u","value":null},{"name":"w"}],'
+           '"relationships":[]}')
+    msgs = spark.createDataFrame([("1", "insert", doc, Row(db="x", coll="d1"),
+                                   dt.datetime(2024, 1, 1))],
+                                 "_id string, operationType string, fullDocument string, "
+                                 "ns struct<db:string,coll:string>, clusterTime timestamp")
+    attrs = CH.events_from_changes(CH.filter_changes(msgs)).first().attributes
+    assert [(a.name, a.value) for a in attrs] == [
+        ("p", "120.40"), ("q", "1E3"), ("r", '"caf\u00e9 \\"x\\""'),
+        ("s", '{"k":[1,2.50]}'), ("t", "true"), ("u", "null"), ("w", None)]
