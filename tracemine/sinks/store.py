@@ -13,6 +13,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tracemine.sinks.export import ISO_OPTIONS
 from tracemine.sinks.tables import VersionedTable
 
 STORE_KEY = ["device", "objectView"]
@@ -54,3 +55,16 @@ def read_store(spark: SparkSession, store_root: str, version: int | None = None)
     store = VersionedTable(spark, store_root)
     v = store.latest() if version is None else version
     return store.version(v).read().select(*STORE_COLUMNS)
+
+
+def model_writes_from_nets(nets: DataFrame, version: int) -> DataFrame:
+    """Store rows for heuristic-net documents produced by micro-batch ``version``.
+
+    The key is the view and the device of its latest event; the model is the
+    full document (ISO times, nulls kept).  ``write_id`` is the micro-batch, so
+    later batches win.
+    """
+    body = F.to_json(F.struct("sourceNodes", "sinkNodes", "edges", "nodes"), ISO_OPTIONS)
+    return nets.select("device", "objectView", F.lit(version).cast("long").alias("write_id"),
+                       "processedEvents", "startTime", "endTime", body.alias("model"),
+                       F.lit(None).cast("timestamp").alias("written_at"))
