@@ -23,7 +23,8 @@ BUCKET_US = 3600 * 1_000_000
 BUCKET_ROWS = 2_000_000
 
 
-def _with_buckets(df: DataFrame, ts: str, width_us: int, max_rows: int) -> DataFrame:
+def _with_buckets(df: DataFrame, ts: str, width_us: int, max_rows: int,
+                  partition: Sequence[str] = ()) -> DataFrame:
     """Add ``_bucket`` and ``_sub``: the coarse time bucket and its adaptive sub-bucket.
 
     Rows per coarse bucket are counted first (a table with one row per
@@ -35,29 +36,36 @@ def _with_buckets(df: DataFrame, ts: str, width_us: int, max_rows: int) -> DataF
     t_us = F.unix_micros(F.col(ts))
     coarse = F.floor(t_us / F.lit(width_us)).cast("long")
     d = df.withColumn("_bucket", coarse)
-    slices = (d.groupBy("_bucket").agg(F.count(F.lit(1)).alias("_rows"))
-              .select("_bucket", F.greatest(F.lit(1), F.ceil(F.col("_rows") / F.lit(max_rows)))
+    keys = list(partition) + ["_bucket"]
+    slices = (d.groupBy(*keys).agg(F.count(F.lit(1)).alias("_rows"))
+              .select(*keys, F.greatest(F.lit(1), F.ceil(F.col("_rows") / F.lit(max_rows)))
                       .cast("long").alias("_k")))
     sub = F.floor((t_us - F.col("_bucket") * F.lit(width_us)) * F.col("_k")
                   / F.lit(width_us)).cast("long")
-    return d.join(F.broadcast(slices), "_bucket").withColumn("_sub", sub).drop("_k")
+    return d.join(F.broadcast(slices), keys).withColumn("_sub", sub).drop("_k")
 
 
 def running_sums(df: DataFrame, order: Sequence[str], values: Sequence[str],
-                 width_us: int = BUCKET_US, max_rows: int = BUCKET_ROWS) -> DataFrame:
-    """Add ``_n`` and ``_sum_<v>``: count and sums over all rows up to and including this one."""
+                 width_us: int = BUCKET_US, max_rows: int = BUCKET_ROWS,
+                 partition: Sequence[str] = ()) -> DataFrame:
+    """Add ``_n`` and ``_sum_<v>``: count and sums over all rows up to and including this one.
+
+    With ``partition``, each partition has its own running totals.
+    """
     order = list(order)
+    part = list(partition)
     b = ["_bucket", "_sub"]
-    d = _with_buckets(df, order[0], width_us, max_rows)
-    w = Window.partitionBy(*b).orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
+    d = _with_buckets(df, order[0], width_us, max_rows, part)
+    w = Window.partitionBy(*part, *b).orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
     inner = d.select("*", F.count(F.lit(1)).over(w).alias("_in_n"),
                      *[F.sum(v).over(w).alias(f"_in_{v}") for v in values])
-    totals = d.groupBy(*b).agg(F.count(F.lit(1)).alias("_t_n"),
-                               *[F.sum(v).alias(f"_t_{v}") for v in values])
-    wp = Window.orderBy(*b).rowsBetween(Window.unboundedPreceding, -1)
-    prefix = totals.select(*b, *[F.coalesce(F.sum(f"_t_{c}").over(wp), F.lit(0)).alias(f"_p_{c}")
-                                 for c in ["n"] + list(values)])
-    out = inner.join(F.broadcast(prefix), b)
+    totals = d.groupBy(*part, *b).agg(F.count(F.lit(1)).alias("_t_n"),
+                                      *[F.sum(v).alias(f"_t_{v}") for v in values])
+    wp = Window.partitionBy(*part).orderBy(*b).rowsBetween(Window.unboundedPreceding, -1)
+    prefix = totals.select(*part, *b,
+                           *[F.coalesce(F.sum(f"_t_{c}").over(wp), F.lit(0)).alias(f"_p_{c}")
+                             for c in ["n"] + list(values)])
+    out = inner.join(F.broadcast(prefix), part + b)
     return out.select(*df.columns,
                       (F.col("_in_n") + F.col("_p_n")).alias("_n"),
                       *[(F.col(f"_in_{v}") + F.col(f"_p_{v}")).alias(f"_sum_{v}") for v in values])

@@ -235,3 +235,14 @@ def device_net_edges(spark: SparkSession, tables_dir: str) -> DataFrame:
     checkpoint_root(spark)
     counts = small_checkpoint(C.step_counts(steps, key=DEVICE_VIEW))
     return H.net_edges(counts, key=DEVICE_VIEW)
+
+
+def evicting_activity_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Activity frequencies per view by lossy counting with eviction (error bound 0.001).
+
+    The stream of a view is its log rows in case order; the report keeps the
+    algorithm's own (count, error) entries, computed in parallel.
+    """
+    log = event_log(spark, tables_dir)
+    return (L.evicting_counts(log, "object_view", ["activity"], CASE_ORDER)
+            .withColumnRenamed("activity", "item"))
