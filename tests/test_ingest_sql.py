@@ -29,3 +29,26 @@ def test_build_event_log_rerun_is_idempotent(spark, sf001):
     assert reasons <= {"missing_document", "missing_type", "missing_time", "no_relationships",
                        "bad_relationship"}
     assert q.count() > 0
+
+
+def test_event_log_table_is_partitioned_by_view(spark, sf001):
+    from tracemine.session import job_dir
+    from tracemine.sinks.tables import CommittedTable, input_fingerprint
+    from tracemine.sources.tables import read_envelopes
+    ingest.build_event_log(spark, sf001)
+    env = read_envelopes(spark, sf001)
+    root = job_dir(spark, "event_log", input_fingerprint(spark, env))
+    path = CommittedTable(spark, f"{root}/log").committed()
+    local = path[len("file:"):] if path.startswith("file:") else path
+    import os
+    parts = {d for d in os.listdir(local) if d.startswith("object_view=")}
+    views = {r.object_view for r in ingest.build_event_log(spark, sf001)
+             .select("object_view").distinct().collect()}
+    assert len(parts) == len(views) > 1
+
+
+def test_step_counts_are_stored(spark, sf001):
+    from tracemine.plans import mining
+    first = mining.step_counts(spark, sf001).count()
+    assert mining.stored_step_counts(spark, sf001).count() == first
+    assert mining.step_counts(spark, sf001).count() == first

@@ -24,7 +24,8 @@ from tracemine.operators import lossy as L
 from tracemine.operators.log import flatten_events as _flatten
 from tracemine.operators.sequence import sequence_steps, small_checkpoint
 from tracemine.schemas import CASE_ORDER
-from tracemine.session import checkpoint_root
+from tracemine.session import checkpoint_root, job_dir
+from tracemine.sinks.tables import CommittedTable, input_fingerprint
 from tracemine.sources.tables import read_envelopes
 
 STEP_COLUMNS = ["object_view", "case_id", "step_no", "event_id", "activity", "event_time",
@@ -76,8 +77,24 @@ def case_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def step_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The step-count aggregate every model is derived from."""
-    return counts_of(spark, tables_dir).select(*COUNT_COLUMNS)
+    """The step-count aggregate every model is derived from, stored as a table.
+
+    The table lives below the checkpoint root under a digest of the input,
+    written once; later runs over the same input read it back.
+    """
+    envelopes = read_envelopes(spark, tables_dir)
+    table = CommittedTable(spark, job_dir(spark, "step_counts",
+                                          input_fingerprint(spark, envelopes)))
+    if not table.committed():
+        table.write(counts_of(spark, tables_dir).select(*COUNT_COLUMNS))
+    return table.read().select(*COUNT_COLUMNS)
+
+
+def stored_step_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The stored step-count table written by ``step_counts`` for the same input."""
+    envelopes = read_envelopes(spark, tables_dir)
+    return CommittedTable(spark, job_dir(spark, "step_counts",
+                                         input_fingerprint(spark, envelopes))).read()
 
 
 def model_header(spark: SparkSession, tables_dir: str) -> DataFrame:
