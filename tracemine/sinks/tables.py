@@ -33,12 +33,23 @@ def _list(spark: SparkSession, path: str) -> list[str]:
 
 
 def input_fingerprint(spark: SparkSession, df: DataFrame) -> str:
-    """A digest of the files a DataFrame reads: their paths, sizes and modification times."""
+    """A digest of the files a DataFrame reads: their paths, sizes and modification times.
+
+    One listing per folder, not one status call per file, so a table of many
+    files is fingerprinted with few calls to the file system.
+    """
+    files = sorted(df.inputFiles())
+    folders: dict[str, list[str]] = {}
+    for f in files:
+        folders.setdefault(f.rsplit("/", 1)[0], []).append(f)
     parts = []
-    for f in sorted(df.inputFiles()):
-        fs, p = _fs(spark, f)
-        st = fs.getFileStatus(p)
-        parts.append(f"{f}|{st.getLen()}|{st.getModificationTime()}")
+    for folder, members in sorted(folders.items()):
+        fs, p = _fs(spark, folder)
+        status = {st.getPath().toString(): (st.getLen(), st.getModificationTime())
+                  for st in fs.listStatus(p)}
+        for f in members:
+            size, mtime = status[fs.makeQualified(_fs(spark, f)[1]).toString()]
+            parts.append(f"{f}|{size}|{mtime}")
     return hashlib.sha1("\n".join(parts).encode()).hexdigest()[:16]
 
 
