@@ -253,12 +253,15 @@ def remove_repeats(docs: DataFrame, length: int = 50, with_text: bool = True) ->
             data = b"".join([texts[t][s:s + n] for t, s, n in
                              zip(text[f].tolist(), start[f].tolist(), (count[f] + length - 1).tolist())])
             out.append((b, key[0].as_py(), anchor[f].tobytes(), keys[f].tobytes(), least[i].tobytes(),
-                        count[f].astype(np.uint32).tobytes(), data))
+                        count[f].astype(np.uint32).tobytes(), pa.compress(data, "zstd", asbytes=True)))
         return _rows(_RUNS, out)
 
     def earlier(table):
         anchor, key, doc = (_array(table, n, t) for n, t in (("anchor", np.uint64), ("key", np.uint64), ("doc", np.int64)))
-        count, data = _array(table, "windows", np.uint32).astype(np.int64), _array(table, "data", np.uint8)
+        count = _array(table, "windows", np.uint32).astype(np.int64)
+        sizes = [int((np.frombuffer(w, np.uint32).astype(np.int64) + length - 1).sum()) for w in table["windows"].to_pylist()]
+        data = np.frombuffer(b"".join([pa.decompress(d, n, "zstd", asbytes=True)
+                                       for d, n in zip(table["data"].to_pylist(), sizes)]), np.uint8)
         block = np.repeat(table["block"].to_numpy(), [len(x) // 8 for x in table["key"].to_pylist()])
         at = np.cumsum(count + length - 1) - (count + length - 1)
         _, first, back = np.unique(key, return_index=True, return_inverse=True)
