@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tracemine.llm import mixing, packing, quality, simhash, suffix_dedup
+from tracemine.llm import language, mixing, packing, quality, simhash, suffix_dedup, top_k
 from tracemine.llm.tables import documents, remainder
 
 
@@ -44,3 +44,19 @@ def source_mixture(spark: SparkSession, sf_dir: str) -> DataFrame:
     raised towards equal shares."""
     mixed = mixing.mix(documents(spark, sf_dir), mixing.kind_of_text(), MIXTURE)
     return mixed.select("row.doc_id", "row.source", "row.lang", "topic", "tokens", "weight", "probability", "kept")
+
+
+def document_languages(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Language of every document, learnt from labelled documents that are not held out."""
+    docs = documents(spark, sf_dir)
+    network = language.train(docs.where(remainder("doc_id", 5) != 0))
+    held_out = F.coalesce(remainder("doc_id", 5) == 0, F.lit(False))
+    return (docs.select("doc_id", held_out.alias("held_out"), network.column("text").alias("found"))
+            .select("doc_id", "held_out", "found.*"))
+
+
+def nearest_vectors(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The ten highest inner products of every hundredth embedding with all others."""
+    vectors = spark.read.parquet(f"{sf_dir}/embeddings.parquet").select(
+        F.col("vec_id").cast("long").alias("id"), top_k.scaled("embedding").alias("vector"))
+    return top_k.top_k(vectors, "id % 100 = 0").select("query_id", "rank", F.col("id").alias("vec_id"), "score")
