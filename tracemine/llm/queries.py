@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tracemine.llm import language, mixing, packing, quality, simhash, suffix_dedup, top_k
+from tracemine.llm import (fingerprints, language, licenses, mixing, packing, quality, simhash, suffix_dedup,
+                           top_k)
 from tracemine.llm.tables import documents, remainder
 
 
@@ -60,3 +61,24 @@ def nearest_vectors(spark: SparkSession, sf_dir: str) -> DataFrame:
     vectors = spark.read.parquet(f"{sf_dir}/embeddings.parquet").select(
         F.col("vec_id").cast("long").alias("id"), top_k.scaled("embedding").alias("vector"))
     return top_k.top_k(vectors, "id % 100 = 0").select("query_id", "rank", F.col("id").alias("vec_id"), "score")
+
+
+def document_fingerprints(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Fingerprints of every document and of an edited text, whose last quarter is replaced by
+    the start of the next document; and how alike document, edited text and next one are."""
+    following = fingerprints.with_next(documents(spark, sf_dir).select("doc_id", "text"), {
+        "body": F.coalesce("text", F.lit("")), "print": fingerprints.fingerprint(F.col("text"))})
+    size = F.length("own.body")
+    replaced = F.floor(size / 4).cast("int")
+    edited = F.concat(F.col("own.body").substr(F.lit(1), size - replaced), F.col("next.body").substr(F.lit(1), replaced))
+    return (following.select("row.doc_id", size.cast("long").alias("n_chars"), edited.alias("edited"),
+                             F.col("own.print").alias("fingerprint"), F.col("next.print").alias("following"))
+            .select("doc_id", "n_chars", F.sha2(F.col("edited").cast("binary"), 256).alias("edited_sha256"), "fingerprint",
+                    fingerprints.fingerprint(F.col("edited")).alias("edited_fingerprint"), "following")
+            .withColumn("near_edited", fingerprints.likeness(F.col("fingerprint"), F.col("edited_fingerprint")))
+            .withColumn("near_next", fingerprints.likeness(F.col("fingerprint"), F.col("following"))).drop("following"))
+
+
+def license_notices(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Licence notices in all documents, with their licence family."""
+    return licenses.find_notices(documents(spark, sf_dir))
