@@ -5,8 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tracemine.llm import (fingerprints, language, licenses, mixing, packing, quality, simhash, suffix_dedup,
-                           top_k)
+from tracemine.llm import (fingerprints, language, language_model, licenses, mixing, packing, quality, simhash,
+                           suffix_dedup, top_k)
 from tracemine.llm.tables import documents, remainder
 
 
@@ -82,3 +82,11 @@ def document_fingerprints(spark: SparkSession, sf_dir: str) -> DataFrame:
 def license_notices(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Licence notices in all documents, with their licence family."""
     return licenses.find_notices(documents(spark, sf_dir))
+
+
+def text_likelihoods(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Log-probability of every document under a language model learnt from those not held out."""
+    docs = documents(spark, sf_dir)
+    scored = language_model.score(docs, remainder("doc_id", 7) != 2)
+    held_out = F.coalesce(remainder("doc_id", 7) == 2, F.lit(False))
+    return scored.select("doc_id", held_out.alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score")

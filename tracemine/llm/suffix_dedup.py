@@ -40,7 +40,7 @@ _BASE = 0x9E3779B97F4A7C15 | 1
 _MASK = 2**64 - 1
 
 
-def _mixed(h: np.ndarray) -> np.ndarray:
+def mixed_bits(h: np.ndarray) -> np.ndarray:
     """Spread hash values over all 64 bits, in place."""
     h ^= h >> np.uint64(31)
     h *= np.uint64(0xBF58476D1CE4E5B9)
@@ -48,7 +48,7 @@ def _mixed(h: np.ndarray) -> np.ndarray:
     return h
 
 
-def _powers(base: int, n: int) -> np.ndarray:
+def powers(base: int, n: int) -> np.ndarray:
     out = np.full(n, base, np.uint64)
     out[:1] = 1
     return np.multiply.accumulate(out)
@@ -60,7 +60,7 @@ def _window_minima(data: np.ndarray, length: int) -> np.ndarray:
     while span < ANCHOR:
         h = h[:-span] * np.uint64(pow(_BASE, span, 2**64)) + h[span:]
         span *= 2
-    h, span, want = _mixed(h), 1, length - ANCHOR + 1
+    h, span, want = mixed_bits(h), 1, length - ANCHOR + 1
     while span * 2 <= want:
         h, span = np.minimum(h[:-span], h[span:]), span * 2
     return np.minimum(h[:len(h) - (want - span)], h[want - span:]) if want > span else h
@@ -97,10 +97,10 @@ def _runs(texts: list[bytes], part: list[int], length: int):
     ok = first + length <= ends[doc]
     first, count, doc = first[ok], count[ok], doc[ok]
     # hash of each run's bytes from prefix sums: sum of byte * base^-position, scaled back
-    back = _powers(pow(_BASE, -1, 2**64), len(data))
+    back = powers(pow(_BASE, -1, 2**64), len(data))
     total = np.concatenate([np.zeros(1, np.uint64), np.cumsum((data + np.uint64(1)) * back)])
-    key = (total[first + count + length - 1] - total[first]) * _powers(_BASE, len(data))[first]
-    key = _mixed(key ^ _mixed(least[first] + count.astype(np.uint64)))
+    key = (total[first + count + length - 1] - total[first]) * powers(_BASE, len(data))[first]
+    key = mixed_bits(key ^ mixed_bits(least[first] + count.astype(np.uint64)))
     return np.asarray(part)[doc], first - starts[doc], count, least[first], key
 
 
