@@ -26,7 +26,7 @@ from tracemine.llm.suffix_dedup import mixed_bits, powers
 from tracemine.llm.tables import pieces, stored, text_bytes
 
 #: Text for each group of words, and of one pass and one message of the array code.
-GROUP_BYTES, PASS_BYTES, PART_BYTES = 24 << 20, 1 << 20, 8 << 20
+GROUP_BYTES, PASS_BYTES, PART_BYTES = 10 << 20, 1 << 20, 6 << 20
 #: Sampled seatings, and how many of the last are averaged.
 SWEEPS, AVERAGED = 4, 3
 STRENGTH = 1.0
@@ -34,6 +34,7 @@ STRENGTH = 1.0
 _BASE = 0xD6E8FEB86659FD93
 _END = np.uint64(1)
 _CONTEXTS = 1 << 16
+_SUMS = ("n_tokens", "n_known", "rows", "base_score", "score")
 _SPACE = np.isin(np.arange(256), [9, 10, 11, 12, 13, 32])
 
 
@@ -300,15 +301,26 @@ def score(docs: DataFrame, training: Column) -> DataFrame:
         plain = np.log10((seen + 1) / (corpus.tokens + corpus.words + 1))
         ids, of = np.unique(uid, return_inverse=True)
         sums = [np.bincount(of, w, len(ids)) for w in (None, known, word == _END, plain[number], np.log10(mean)[back])]
-        return pa.table({"uid": ids} | {n: s.astype(np.int64) for n, s in zip(("n_tokens", "n_known", "rows"), sums)}
-                        | {"base_score": sums[3], "score": sums[4]})
+        # one message for each set of documents, not one row for each document and group
+        home = ids % groups
+        order = np.argsort(home, kind="stable")
+        ids, sums = ids[order], [x[order] for x in sums]
+        out = [(h, _pack(ids[s]), _pack(np.stack([x[s] for x in sums]).astype(float))) for h, s in _slices(home[order])]
+        return pa.table({n: pa.array([r[i] for r in out], t) for i, (n, t) in
+                         enumerate((("home", pa.int32()), ("uid", pa.binary()), ("sums", pa.binary())))})
+
+    def total(table):
+        ids, of = np.unique(_unpack(table, "uid", np.int64), return_inverse=True)
+        sums = np.concatenate([np.frombuffer(zstandard.ZstdDecompressor().decompress(b)).reshape(len(_SUMS), -1)
+                               for b in table["sums"].to_pylist()], 1)
+        return pa.table({"uid": ids} | {n: np.bincount(of, x, len(ids)) for n, x in zip(_SUMS, sums)})
 
     dealt = rows.select("text", "uid").mapInArrow(deal, "part int, word binary, context binary, text binary, uid binary")
     ranges = F.array(*[F.sequence(F.lit(int(a)), F.lit(int(b) - 1)) for a, b in zip(offset, offset[1:])])
     models = counts.withColumn("part", F.explode(F.get(ranges, F.col("number"))))
     sums = (models.groupBy("part").cogroup(dealt.groupBy("part"))
-            .applyInArrow(predict, "uid long, n_tokens long, n_known long, rows long, base_score double, score double")
-            .groupBy("uid").agg(*[F.sum(c).alias(c) for c in ("n_tokens", "n_known", "rows", "base_score", "score")]))
+            .applyInArrow(predict, "home int, uid binary, sums binary")
+            .groupBy("home").applyInArrow(total, "uid long, " + ", ".join(f"{c} double" for c in _SUMS)))
     return (rows.select("doc_id", "uid").join(sums, "uid")
             .select("doc_id", *[(F.col(c) / F.col("rows")).cast("long").alias(c) for c in ("n_tokens", "n_known")],
                     F.lit(corpus.tokens).cast("long").alias("train_tokens"),
