@@ -26,7 +26,7 @@ from tracemine.llm.suffix_dedup import mixed_bits, powers
 from tracemine.llm.tables import pieces, stored, text_bytes
 
 #: Text for each group of words, and of one pass and one message of the array code.
-GROUP_BYTES, PASS_BYTES, PART_BYTES = 10 << 20, 1 << 20, 6 << 20
+GROUP_BYTES, PASS_BYTES, PART_BYTES = 40 << 20, 1 << 20, 6 << 20
 #: Sampled seatings, and how many of the last are averaged.
 SWEEPS, AVERAGED = 4, 3
 STRENGTH = 1.0
@@ -283,29 +283,37 @@ def score(docs: DataFrame, training: Column) -> DataFrame:
     def predict(model, found):
         own = group(model)
         seed = model["number"][0].as_py() if model.num_rows else 0
-        word, context = _unpack(found, "word", np.uint64), _unpack(found, "context", np.uint16).astype(np.int64)
-        uids = [np.frombuffer(zstandard.ZstdDecompressor().decompress(u), np.int64) for u in found["uid"].to_pylist()]
-        texts = [np.frombuffer(zstandard.ZstdDecompressor().decompress(t), np.uint32) for t in found["text"].to_pylist()]
-        uid = np.concatenate([u[t] for u, t in zip(uids, texts)]) if uids else np.zeros(0, np.int64)
-        at = np.searchsorted(own.words, word)
-        known = np.append(own.words, np.uint64(0))[at] == word if len(own.words) else np.zeros(len(word), bool)
-        number = np.where(known, at, -1)
-        pair, back = np.unique(number * _CONTEXTS + context, return_inverse=True)
-        each_word, each_context = pair // _CONTEXTS, pair % _CONTEXTS
-        mean = np.zeros(len(pair))
-        for i, tables in enumerate(own.sweeps(corpus, seed)):
-            if i >= SWEEPS - AVERAGED:
-                totals = corpus.tables[min(i + 1, SWEEPS - 1)]
-                mean += own.probabilities(corpus, totals, tables, each_word, each_context)[0] / AVERAGED
+        seatings = [(corpus.tables[min(i + 1, SWEEPS - 1)], t) for i, t in enumerate(own.sweeps(corpus, seed)) if i >= SWEEPS - AVERAGED]
+
+        def mean(number, context):
+            return sum(own.probabilities(corpus, totals, tables, number, context)[0] for totals, tables in seatings) / AVERAGED
+
+        learnt = np.append(mean(own.of, own.context), 0.0)
         seen = np.append(np.bincount(own.of, own.count, len(own.words)), 0)
         plain = np.log10((seen + 1) / (corpus.tokens + corpus.words + 1))
-        ids, of = np.unique(uid, return_inverse=True)
-        sums = [np.bincount(of, w, len(ids)) for w in (None, known, word == _END, plain[number], np.log10(mean)[back])]
+        ids, sums = [np.zeros(0, np.int64)], [np.zeros((len(_SUMS), 0))]
+        for i in range(found.num_rows):  # one message at a time
+            one = found.slice(i, 1)
+            word, context = _unpack(one, "word", np.uint64), _unpack(one, "context", np.uint16).astype(np.int64)
+            text, uid = _unpack(one, "text", np.uint32), _unpack(one, "uid", np.int64)
+            number = np.searchsorted(own.words, word)
+            known = np.append(own.words, np.uint64(0))[number] == word if len(own.words) else np.zeros(len(word), bool)
+            number = np.where(known, number, -1)
+            pair = number * _CONTEXTS + context
+            at = np.searchsorted(own.pair, pair)
+            new = np.append(own.pair, -1)[at] != pair
+            likely = learnt[at]
+            other, back = np.unique(pair[new], return_inverse=True)
+            likely[new] = mean(other // _CONTEXTS, other % _CONTEXTS)[back]
+            own_sums = np.stack([np.bincount(text, w, len(uid)) for w in (None, known, word == _END, plain[number], np.log10(likely))])
+            ids.append(uid[own_sums[0] > 0])
+            sums.append(own_sums[:, own_sums[0] > 0])
+        ids, sums = np.concatenate(ids), np.concatenate(sums, 1)
         # one message for each set of documents, not one row for each document and group
         home = ids % groups
         order = np.argsort(home, kind="stable")
-        ids, sums = ids[order], [x[order] for x in sums]
-        out = [(h, _pack(ids[s]), _pack(np.stack([x[s] for x in sums]).astype(float))) for h, s in _slices(home[order])]
+        ids, sums = ids[order], sums[:, order]
+        out = [(h, _pack(ids[s]), _pack(np.ascontiguousarray(sums[:, s]))) for h, s in _slices(home[order])]
         return pa.table({n: pa.array([r[i] for r in out], t) for i, (n, t) in
                          enumerate((("home", pa.int32()), ("uid", pa.binary()), ("sums", pa.binary())))})
 
