@@ -16,6 +16,7 @@ from pyspark.ml.feature import CountVectorizer
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tracemine.llm.fingerprints import bound
 from tracemine.llm.tables import stored
 
 ORDINARY = "none"
@@ -63,26 +64,26 @@ OTHER_OBJECTS = ["a new name", "the old management", "pressure from the public",
 
 
 def word_groups(text: Column) -> Column:
-    """Pairs and triples of neighbouring words, each once; dots inside numbers stay."""
-    words = F.regexp_extract_all(F.lower(text), F.lit(r"[\p{L}\p{N}]+(?:[.'-][\p{L}\p{N}]+)*"), F.lit(0))
+    """Hashes of pairs and triples of neighbouring words, each once; dots inside numbers stay."""
+    words = F.filter(F.split(F.lower(text), r"[^\p{L}\p{N}.'-]+"), lambda w: w != "")
 
     def groups(w: Column) -> Column:
-        pairs = F.transform(F.slice(w, 1, F.greatest(F.size(w) - 1, F.lit(0))), lambda x, i: F.concat_ws(" ", x, F.get(w, i + 1)))
-        triples = F.transform(F.slice(w, 1, F.greatest(F.size(w) - 2, F.lit(0))),
-                              lambda x, i: F.concat_ws(" ", x, F.get(w, i + 1), F.get(w, i + 2)))
-        return F.array_distinct(F.concat(pairs, triples))
+        pairs = F.transform(F.slice(w, 1, F.greatest(F.size(w) - 1, F.lit(0))), lambda x, i: F.xxhash64(x, F.get(w, i + 1)))
+        triples = F.transform(F.slice(w, 1, F.greatest(F.size(w) - 2, F.lit(0))), lambda x, i: F.xxhash64(x, F.get(w, i + 1), F.get(w, i + 2)))
+        return F.concat(pairs, triples)
 
-    return F.transform(F.array(words), groups)[0]
+    # marks at the end of a word aren't part of it
+    return bound(F.transform(words, lambda w: F.rtrim(w, F.lit(".'-"))), groups)
 
 
-def templates(spark: SparkSession) -> list[tuple[str, str, list[str]]]:
+def templates(spark: SparkSession) -> list[tuple[str, str, list[int]]]:
     """Names and openings of each family, with their word groups."""
     rows = [(f, t.removeprefix("the ")) for table in (NAMES, OPENINGS) for f, texts in table.items() for t in texts if " " in t]
     rows = spark.createDataFrame(rows, "family string, template string")
     return [tuple(r) for r in rows.select("*", word_groups(F.col("template"))).collect()]
 
 
-def train(docs: DataFrame, most: int = TRAINING_PARAGRAPHS) -> tuple[list[str], list[float], dict[str, list[float]]]:
+def train(docs: DataFrame, most: int = TRAINING_PARAGRAPHS) -> tuple[list[str], list[float], dict[int, list[float]]]:
     """Fit the classifier: its classes, their intercepts, and the weights by word group.
 
     Ordinary text is learnt from paragraphs of the corpus that hold no template, and from
@@ -105,10 +106,12 @@ def train(docs: DataFrame, most: int = TRAINING_PARAGRAPHS) -> tuple[list[str],
     for family in NAMES:
         weight = weight.when(F.col("family") == family, 50.0 / sizes[family])
     label = F.array_position(F.lit(classes), F.col("family")).cast("double") - 1
-    vectorizer = CountVectorizer(inputCol="groups", outputCol="features", binary=True, minDF=2.0, vocabSize=1 << 14).fit(made)
-    examples = vectorizer.transform(rows).select("features", label.alias("label"), weight.alias("weight"))
+    vectorizer = CountVectorizer(inputCol="names", outputCol="features", binary=True, minDF=2.0, vocabSize=1 << 14)
+    names = F.col("groups").cast("array<string>")
+    vectorizer = vectorizer.fit(made.withColumn("names", names))
+    examples = vectorizer.transform(rows.withColumn("names", names)).select("features", label.alias("label"), weight.alias("weight"))
     model = LogisticRegression(family="multinomial", weightCol="weight", regParam=0.002, maxIter=60).fit(examples)
-    weights = dict(zip(vectorizer.vocabulary, model.coefficientMatrix.toArray().T.tolist()))
+    weights = dict(zip(map(int, vectorizer.vocabulary), model.coefficientMatrix.toArray().T.tolist()))
     return classes, model.interceptVector.toArray().tolist(), weights
 
 
@@ -121,23 +124,34 @@ def find_notices(docs: DataFrame) -> DataFrame:
     as often as they occur, and rows without a doc_id under null.  An empty table gives no rows.
     """
     classes, base, weights = train(docs)
-    vocabulary, table = F.lit(list(weights)), F.array(*[F.lit(w) for w in weights.values()])
+    vocabulary = F.lit(list(weights))
     lines = (docs.select("doc_id", F.posexplode(F.split("text", "\n")).alias("paragraph", "notice"))
-             .withColumn("groups", word_groups(F.col("notice")))
-             .withColumn("found", F.array_intersect("groups", vocabulary)).where(F.size("found") > 0))
+             .withColumn("found", F.array_intersect(word_groups(F.col("notice")), vocabulary)).where(F.size("found") > 0))
+    columns = [F.lit([w[i] for w in weights.values()]) for i in range(len(classes))]
+
+    def classified(at: Column) -> Column:
+        def power(start: float, column: Column) -> Column:
+            return F.exp(F.aggregate(at, F.lit(start), lambda s, i: s + F.get(column, i)))
+
+        powers = F.array(*map(power, base, columns))
+        return bound(powers, lambda p: F.struct(
+            F.element_at(F.lit(classes), F.array_position(p, F.array_max(p)).cast("int")).alias("family"),
+            (F.array_max(p) / F.aggregate(p, F.lit(0.0), lambda s, x: s + x)).alias("probability")))
+
     at = F.transform("found", lambda g: F.array_position(vocabulary, g).cast("int") - 1)
-    power = F.transform(F.lit(list(range(len(classes)))), lambda c: F.exp(F.aggregate(
-        "at", F.get(F.lit(base), c), lambda s, i: s + F.get(F.get(table, i), c))))
-    ranked = (lines.withColumn("at", at).withColumn("power", power).withColumn("top", F.array_max("power"))
-              .withColumn("family", F.element_at(F.lit(classes), F.array_position("power", F.col("top")).cast("int")))
-              .withColumn("probability", F.col("top") / F.aggregate("power", F.lit(0.0), lambda s, x: s + x))
-              .where(F.col("family") != ORDINARY))
     known = F.array(*[F.struct(F.lit(f).alias("family"), F.lit(t).alias("template"), F.lit(g).alias("groups"))
                       for f, t, g in templates(docs.sparkSession)])
-    # the template that is held best, and of those the longest
-    best = F.array_max(F.transform(F.filter(known, lambda t: t["family"] == F.col("family")), lambda t: F.struct(
-        (F.size(F.array_intersect(t["groups"], F.col("groups"))) / F.size(t["groups"])).alias("share"),
-        F.size(t["groups"]).alias("size"), t["template"].alias("template"))))
-    return (ranked.withColumn("best", best).where(F.col("best.share") >= TEMPLATE_SHARE)
-            .select("doc_id", "paragraph", "family", "probability", "best.template",
+
+    def best(family: Column, groups: Column) -> Column:
+        """The template that is held best, and of those the longest."""
+        return F.array_max(F.transform(F.filter(known, lambda t: t["family"] == family), lambda t: F.struct(
+            (F.size(F.array_intersect(t["groups"], groups)) / F.size(t["groups"])).alias("share"),
+            F.size(t["groups"]).alias("size"), t["template"].alias("template"))))
+
+    # an explode keeps the optimizer from working out the same values again for each use
+    ranked = (lines.select("doc_id", "paragraph", "notice", F.explode(F.array(bound(at, classified))).alias("class"))
+              .where(F.col("class.family") != ORDINARY))
+    return (ranked.withColumn("best", F.explode(F.array(bound(word_groups(F.col("notice")), lambda g: best(F.col("class.family"), g)))))
+            .where(F.col("best.share") >= TEMPLATE_SHARE)
+            .select("doc_id", "paragraph", "class.family", "class.probability", "best.template",
                     F.col("best.share").alias("template_share"), "notice"))
