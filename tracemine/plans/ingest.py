@@ -127,15 +127,16 @@ def build_event_log(spark: SparkSession, tables_dir: str) -> DataFrame:
     quarantine = CommittedTable(spark, f"{root}/quarantine")
     quarantine.write(envelope_rejections(envelopes))
     log = CommittedTable(spark, f"{root}/log")
-    log.write(_flatten(envelopes, with_attributes=False).select(*LOG_TABLE_COLUMNS),
+    # the view is also kept as a column: a folder name can't hold an empty one
+    log.write(_flatten(envelopes, with_attributes=False).select(*LOG_TABLE_COLUMNS, F.col("object_view").alias("view")),
               partition_by=["object_view"])
     schema = T.StructType([
         T.StructField("case_id", T.StringType()), T.StructField("event_id", T.StringType()),
         T.StructField("activity", T.StringType()), T.StructField("event_time", T.TimestampType()),
         T.StructField("device", T.StringType()), T.StructField("source_partition", T.IntegerType()),
         T.StructField("source_offset", T.LongType()), T.StructField("rel_pos", T.IntegerType()),
-        T.StructField("object_view", T.StringType())])
-    return log.read(schema).select(*LOG_TABLE_COLUMNS)
+        T.StructField("view", T.StringType()), T.StructField("object_view", T.StringType())])
+    return log.read(schema).drop("object_view").withColumnRenamed("view", "object_view").select(*LOG_TABLE_COLUMNS)
 
 
 def quarantined_envelopes(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -38,8 +38,10 @@ def build_session(master: str | None = None, app_name: str = "tracemine",
 
 
 def apply_runtime_conf(spark: SparkSession) -> None:
-    """Set the runtime SQL settings the jobs depend on (UTC time zone)."""
+    """Set the runtime SQL settings the jobs depend on: UTC times, and JSON objects in which a
+    field may occur twice."""
     spark.conf.set("spark.sql.session.timeZone", "UTC")
+    spark.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
 
 
 def checkpoint_root(spark: SparkSession) -> str:

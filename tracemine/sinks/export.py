@@ -51,7 +51,7 @@ def model_record_value() -> Column:
                                 epoch_seconds(F.col("endTime")).alias("endTime"),
                                 F.col("processedEvents"), F.col("objectView"), F.col("device")),
                        PLAIN_OPTIONS)
-    body = F.regexp_replace(F.regexp_replace(F.trim(F.col("model")), r"^\{", ""), r"\}$", "")
+    body = F.regexp_replace(F.regexp_replace(F.col("model"), r"^\s*\{\s*", ""), r"\s*\}\s*$", "")
     open_header = F.regexp_replace(header, r"\}$", "")
     return (F.when(F.trim(F.coalesce(body, F.lit(""))) == "", header)
             .otherwise(F.concat(open_header, F.lit(","), body, F.lit("}"))))

@@ -45,8 +45,9 @@ def upsert_latest_models(spark: SparkSession, store_root: str, batch: DataFrame,
         rows = batch.select(*STORE_COLUMNS)
         prev = store.latest_before(batch_id)
         if prev is not None:
-            rows = rows.unionByName(store.version(prev).read().select(*STORE_COLUMNS))
-        target.write(latest_per_key(rows), partition_by=["device"])
+            rows = rows.unionByName(_rows(store.version(prev).read()))
+        # the folder names only sort the files: a device such as 007 would come back as a number
+        target.write(latest_per_key(rows).withColumn("device_text", F.col("device")), partition_by=["device"])
     return read_store(spark, store_root, batch_id)
 
 
@@ -54,7 +55,12 @@ def read_store(spark: SparkSession, store_root: str, version: int | None = None)
     """The stored models as of ``version`` (default: the latest)."""
     store = VersionedTable(spark, store_root)
     v = store.latest() if version is None else version
-    return store.version(v).read().select(*STORE_COLUMNS)
+    return _rows(store.version(v).read())
+
+
+def _rows(stored: DataFrame) -> DataFrame:
+    """Stored rows with the device as it was written."""
+    return stored.drop("device").withColumnRenamed("device_text", "device").select(*STORE_COLUMNS)
 
 
 def model_writes_from_nets(nets: DataFrame, version: int) -> DataFrame:
