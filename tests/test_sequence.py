@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from tests.compare import _norm
 from tracemine.operators import counts as C
-from tracemine.operators.sequence import sequence_steps
+from tracemine.operators.sequence import cut_by_order, sequence_steps
 from tracemine.plans import mining
 
 
@@ -33,23 +33,35 @@ def test_split_equals_plain_on_built_rows(spark):
                                      "source_partition int, source_offset long, rel_pos int")
     order = ["event_time", "source_partition", "source_offset", "rel_pos"]
     lags = [("p1", "activity", 1), ("p2", "activity", 2), ("pt", "event_time", 1)]
-    plain = sequence_steps(df, ["object_view", "case_id"], order, lags, hot_rows=None)
+    plain = sequence_steps(df, ["object_view", "case_id"], order, lags, split_rows=None)
     for split in [7, 50, 150]:
         split_df = sequence_steps(df, ["object_view", "case_id"], order, lags,
-                                  hot_rows=20, split_rows=split)
+                                  split_rows=split)
         assert _rows(split_df) == _rows(plain)
 
 
 def test_split_equals_plain_on_sample_log(spark, sf001):
     log = mining.event_log(spark, sf001)
-    plain = C.case_steps(log, hot_rows=None)
-    split = C.case_steps(log, hot_rows=100, split_rows=40)
+    plain = C.case_steps(log, split_rows=None)
+    split = C.case_steps(log, split_rows=100)
     assert _rows(split) == _rows(plain)
     hot = (split.groupBy("object_view", "case_id").count()
            .where(F.col("count") > 100).count())
     assert hot >= 1
 
 
+def test_pieces_hold_alike_many_rows(spark):
+    """One stray time, and all rows at one instant, leave no piece far above the others."""
+    order = ["event_time", "source_offset"]
+    for time in ["timestamp_seconds(if(id = 7, 0, 1700000000 + id))", "timestamp'2026-03-02'"]:
+        df = spark.range(20000).selectExpr("'m1' AS case_id", "id AS source_offset", f"{time} AS event_time")
+        cut = cut_by_order(df, ["case_id"], order, 10)
+        assert cut.groupBy("_piece").count().agg(F.max("count")).first()[0] <= 4000
+        lags = [("before", "source_offset", 1)]
+        split = sequence_steps(df, ["case_id"], order, lags, split_rows=4000)
+        assert _rows(split) == _rows(sequence_steps(df, ["case_id"], order, lags, split_rows=None))
+
+
 def test_sliced_buckets_equal_plain(spark, sf001):
     from tracemine.operators import latency as L
     from tracemine.operators.ordered import previous_max, running_sums

@@ -7,14 +7,13 @@ from pyspark.sql import functions as F
 
 from tracemine.operators.log import flatten_events
 from tracemine.operators.ordered import BUCKET_US, previous_max
-from tracemine.operators.sequence import HOT_ROWS, SPLIT_ROWS, sequence_steps
+from tracemine.operators.sequence import SPLIT_ROWS, sequence_steps
 
 ARRIVAL = ["ingestionTime", "source_partition", "source_offset"]
 WATERMARK_DELAY_US = 5 * 1_000_000
 
 
-def order_violations(envelopes: DataFrame, hot_rows: int | None = HOT_ROWS,
-                     split_rows: int = SPLIT_ROWS) -> DataFrame:
+def order_violations(envelopes: DataFrame, split_rows: int | None = SPLIT_ROWS) -> DataFrame:
     """Log rows whose event time is earlier than that of the row arriving just before, per case.
 
     Arrival order within a case: ingestionTime, source_partition,
@@ -27,7 +26,7 @@ def order_violations(envelopes: DataFrame, hot_rows: int | None = HOT_ROWS,
         log, ["object_view", "case_id"], ARRIVAL + ["rel_pos"],
         lags=[("prev_event_id", "event_id", 1), ("prev_activity", "activity", 1),
               ("prev_event_time", "event_time", 1)],
-        step_col=None, hot_rows=hot_rows, split_rows=split_rows)
+        step_col=None, split_rows=split_rows)
     return (steps.where(F.col("event_time") < F.col("prev_event_time"))
             .select("object_view", "case_id", "event_id", "activity", "event_time",
                     "prev_event_id", "prev_activity", "prev_event_time",

@@ -14,7 +14,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tracemine.operators.sequence import HOT_ROWS, SPLIT_ROWS, sequence_steps
+from tracemine.operators.sequence import SPLIT_ROWS, sequence_steps
 from tracemine.schemas import CASE_ORDER
 
 VIEW = ["object_view"]
@@ -23,7 +23,7 @@ CASE = ["object_view", "case_id"]
 
 def case_steps(log: DataFrame, order: Sequence[str] = CASE_ORDER,
                case: Sequence[str] = CASE,
-               hot_rows: int | None = HOT_ROWS, split_rows: int = SPLIT_ROWS) -> DataFrame:
+               split_rows: int | None = SPLIT_ROWS) -> DataFrame:
     """Each log row with ``step_no``, ``prev_activity``, ``prev2_activity`` and ``gap_us``.
 
     ``gap_us`` is the event time minus the previous row's event time in
@@ -34,7 +34,7 @@ def case_steps(log: DataFrame, order: Sequence[str] = CASE_ORDER,
         log, case, order,
         lags=[("prev_activity", "activity", 1), ("prev2_activity", "activity", 2),
               ("_prev_time", "event_time", 1)],
-        step_col="step_no", hot_rows=hot_rows, split_rows=split_rows)
+        step_col="step_no", split_rows=split_rows)
     gap = F.unix_micros("event_time") - F.unix_micros("_prev_time")
     return steps.withColumn("gap_us", gap).drop("_prev_time")
 

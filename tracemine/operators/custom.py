@@ -2,13 +2,13 @@
 
 A miner is a function from a DataFrame of case steps (one row per log row
 with ``prev_activity``, ``prev2_activity``, ``gap_us`` and ``step_no``) to a
-DataFrame with an ``object_view`` column.  Its rows are collected per view
-into ``result`` and joined to the view's header; views for which the miner
-returns nothing are left out.  Miners are DataFrame functions, so they scale
-with the steps; per-case Python code would put a whole (possibly huge) case
-into one call and is not offered.  On a stream, any function of the step counts can be
-passed as the ``model`` of ``tracemine.streaming.models.update_models``; it
-is then rerun, per micro-batch, for the views the batch touched.
+DataFrame with an ``object_view`` column.  Each of its rows gets the header
+of its view; views for which the miner returns nothing are left out.  Miners
+are DataFrame functions, so they scale with the steps; per-case Python code
+would put a whole (possibly huge) case into one call and is not offered.  On
+a stream, any function of the step counts can be passed as the ``model`` of
+``tracemine.streaming.models.update_models``; it is then rerun, per
+micro-batch, for the views the batch touched.
 """
 
 from __future__ import annotations
@@ -25,16 +25,17 @@ Miner = Callable[[DataFrame], DataFrame]
 
 def run_miner(steps: DataFrame, counts: DataFrame, miner: Miner,
               view: str = "object_view") -> DataFrame:
-    """The miner's rows per view as ``result``, with the view's model header."""
-    out = miner(steps)
-    rest = [c for c in out.columns if c != view]
-    nested = out.groupBy(view).agg(F.collect_list(F.struct(*rest)).alias("result"))
-    header = C.model_header(counts, [view])
-    return (header.join(nested, view)
-            .select(F.col(view).alias("objectView"), F.col("start_time").alias("startTime"),
-                    F.col("end_time").alias("endTime"),
-                    F.col("processed_events").alias("processedEvents"), "device",
-                    F.sort_array("result").alias("result")))
+    """The miner's rows, each after the model header of its view.
+
+    The rows stay rows: a miner may return one per case, too many for a list per view.
+    """
+    header = C.model_header(counts, [view]).select(
+        view, F.struct(F.col(view).alias("objectView"), F.col("start_time").alias("startTime"),
+                       F.col("end_time").alias("endTime"),
+                       F.col("processed_events").alias("processedEvents"), "device").alias("_header"))
+    found = miner(steps)
+    rest = [c for c in found.columns if c != view]
+    return found.join(header, view).select("_header.*", *rest)
 
 
 def rework_miner(steps: DataFrame) -> DataFrame:
@@ -43,4 +44,3 @@ def rework_miner(steps: DataFrame) -> DataFrame:
               | (F.col("activity") == F.col("prev2_activity")))
     return (steps.where(repeat).groupBy("object_view", "activity")
             .agg(F.count(F.lit(1)).alias("repeats")))
-

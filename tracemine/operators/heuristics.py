@@ -20,6 +20,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tracemine.operators import counts as C
+from tracemine.operators.sequence import small_checkpoint
 
 VIEW = ["object_view"]
 
@@ -78,20 +79,29 @@ def node_bindings(nodes: DataFrame, edges: DataFrame, key: Sequence[str] = VIEW)
                     F.coalesce("output_bindings", empty).alias("output_bindings")))
 
 
-def _lookup(df: DataFrame, pairs: DataFrame, key: list[str], src: str, dst: str,
-            name: str) -> DataFrame:
-    """Attach n(src, dst) from the unfiltered pairs as ``name`` (0 when absent)."""
-    look = pairs.select(*key, F.col("source").alias(src), F.col("target").alias(dst),
-                        F.col("frequency").alias(name))
-    return (df.join(look, key + [src, dst], "left")
-            .withColumn(name, F.coalesce(F.col(name), F.lit(0)).cast("double")))
+def _and_measures(edges: DataFrame, pairs: DataFrame, key: list[str], node: str, branch: str,
+                  threshold: float) -> DataFrame:
+    """AND evidence between neighbours b < c of each node, over the ``frequency`` of their edges.
 
-
-def _branch_pairs(edges: DataFrame, key: list[str], node_side: str, branch_side: str) -> DataFrame:
-    """Unordered pairs b < c of a node's neighbours over kept edges (inputs or outputs)."""
-    e1 = edges.select(*key, F.col(node_side).alias("activity"), F.col(branch_side).alias("b"))
-    e2 = edges.select(*key, F.col(node_side).alias("activity"), F.col(branch_side).alias("c"))
-    return e1.join(e2, key + ["activity"]).where(F.col("b") < F.col("c"))
+    Starts from the pairs {b, c} that follow each other somewhere in the log: all others have
+    measure 0 and are never reported.
+    """
+    if threshold <= 0:
+        raise ValueError("the AND threshold must be above 0")
+    together = (pairs.where(F.col("source") != F.col("target"))
+                .groupBy(*key, F.least("source", "target").alias("branch_1"),
+                         F.greatest("source", "target").alias("branch_2"))
+                .agg(F.sum("frequency").cast("double").alias("_together")))
+
+    def side(name: str) -> DataFrame:
+        return edges.select(*key, F.col(node).alias("activity"), F.col(branch).alias(name),
+                            F.col("frequency").cast("double").alias(f"_{name}"))
+
+    measure = F.col("_together") / (F.col("_branch_1") + F.col("_branch_2") + 1)
+    return (together.join(side("branch_1"), key + ["branch_1"])
+            .join(side("branch_2"), key + ["activity", "branch_2"])
+            .select(*key, "activity", "branch_1", "branch_2", measure.alias("measure"))
+            .where(F.col("measure") >= F.lit(threshold)))
 
 
 def and_joins(counts: DataFrame, edges: DataFrame, threshold: float = AND_THRESHOLD,
@@ -104,14 +114,7 @@ def and_joins(counts: DataFrame, edges: DataFrame, threshold: float = AND_THRESH
     """
     key = list(key)
     pairs = C.directly_follows(counts, key) if pairs is None else pairs
-    df = _branch_pairs(edges, key, "target", "source")
-    for src, dst, name in [("b", "c", "_bc"), ("c", "b", "_cb"),
-                           ("b", "activity", "_ba"), ("c", "activity", "_ca")]:
-        df = _lookup(df, pairs, key, src, dst, name)
-    measure = (F.col("_bc") + F.col("_cb")) / (F.col("_ba") + F.col("_ca") + 1)
-    return (df.select(*key, "activity", F.col("b").alias("branch_1"), F.col("c").alias("branch_2"),
-                      measure.alias("measure"))
-            .where(F.col("measure") >= F.lit(threshold)))
+    return _and_measures(edges, pairs, key, "target", "source", threshold)
 
 
 def and_splits(counts: DataFrame, edges: DataFrame, threshold: float = AND_THRESHOLD,
@@ -124,15 +127,12 @@ def and_splits(counts: DataFrame, edges: DataFrame, threshold: float = AND_THRES
     """
     key = list(key)
     pairs = C.directly_follows(counts, key) if pairs is None else pairs
-    df = _branch_pairs(edges, key, "source", "target")
-    den = ([("b", "activity", "_d1"), ("c", "activity", "_d2")] if compat
-           else [("activity", "b", "_d1"), ("activity", "c", "_d2")])
-    for src, dst, name in [("b", "c", "_bc"), ("c", "b", "_cb")] + den:
-        df = _lookup(df, pairs, key, src, dst, name)
-    measure = (F.col("_bc") + F.col("_cb")) / (F.col("_d1") + F.col("_d2") + 1)
-    return (df.select(*key, "activity", F.col("b").alias("branch_1"), F.col("c").alias("branch_2"),
-                      measure.alias("measure"))
-            .where(F.col("measure") >= F.lit(threshold)))
+    if compat:
+        back = pairs.select(*key, F.col("target").alias("source"), F.col("source").alias("target"),
+                            "frequency")
+        edges = (edges.select(*key, "source", "target").join(back, key + ["source", "target"], "left")
+                 .fillna(0, ["frequency"]))
+    return _and_measures(edges, pairs, key, "source", "target", threshold)
 
 
 def length_two_loops(counts: DataFrame, nodes: DataFrame, threshold: float = LOOP_THRESHOLD,
@@ -183,8 +183,9 @@ def heuristic_net(counts: DataFrame,
     without edges keeps its row with empty lists.
     """
     key = [view]
-    edges = net_edges(counts, dependency_threshold, key)
-    pairs = C.directly_follows(counts, key)
+    # small tables that every part below reads
+    edges = small_checkpoint(net_edges(counts, dependency_threshold, key))
+    pairs = small_checkpoint(C.directly_follows(counts, key))
     nodes = net_nodes(counts, edges, key)
     bindings = node_bindings(nodes, edges, key)
     joins = and_joins(counts, edges, and_threshold, key, pairs=pairs)

@@ -5,19 +5,21 @@ task.  In an object-centric log one object (a packing machine, a key
 customer) can relate to a large share of all events, so a plain window
 would put that share on a single task.  ``sequence_steps`` therefore:
 
-1. counts rows per group with a partial aggregation and keeps the groups
-   with more than ``hot_rows`` rows (at most N / ``hot_rows`` of them, so
-   the table has a proven size bound; it is collected and broadcast);
-2. runs the plain window over the other groups (when there is no hot
-   group, that is the whole plan: one shuffle);
-3. cuts each hot group into sub-ranges of its ordering time holding about
-   ``split_rows`` rows each, and runs the window per (group, sub-range);
-4. repairs the first ``depth`` rows of each sub-range from the last rows of
-   the sub-ranges before it, using a small table that holds only the first
-   and last ``depth`` rows of every hot sub-range, and adds the row counts
-   of earlier sub-ranges to the step numbers.
-
-Passing ``hot_rows=None`` skips the count pass.
+1. counts rows per group with a partial aggregation and finds the groups
+   with more than ``split_rows`` rows (at most N / ``split_rows`` of them);
+2. runs the plain window over the other groups (when no group is larger,
+   that is the whole plan: one shuffle);
+3. range-partitions the rows of the large groups by group and order, which
+   cuts them into pieces of about half of ``split_rows`` rows each, however
+   their times are spread: rows of one instant are cut by the later order
+   columns.  The pieces are written to the shared work folder, so that they
+   stay the same when an executor is lost;
+4. runs the window per (group, piece) and repairs the first ``depth`` rows
+   of each piece from the last rows of the pieces before it, using a small
+   table that holds only the first and last ``depth`` rows of every piece,
+   and adds the row counts of earlier pieces to the step numbers.
+
+Passing ``split_rows=None`` skips the count pass.
 """
 
 from __future__ import annotations
@@ -27,6 +29,9 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from tracemine.session import checkpoint_root, new_work_dir
+
+
 def small_checkpoint(df: DataFrame) -> DataFrame:
     """Checkpoint a small table, computing it once.
 
@@ -35,6 +40,7 @@ def small_checkpoint(df: DataFrame) -> DataFrame:
     default parallelism keeps the number of checkpoint files in line with
     the cluster rather than with the shuffle partition count.
     """
+    checkpoint_root(df.sparkSession)
     parallelism = df.sparkSession.sparkContext.defaultParallelism
     cached = df.coalesce(max(1, parallelism)).persist()
     out = cached.checkpoint(eager=True)
@@ -42,82 +48,80 @@ def small_checkpoint(df: DataFrame) -> DataFrame:
     return out
 
 
-# A group with more rows than this is split; each piece holds about
-# SPLIT_ROWS rows, a comfortable amount for one sort task.
-HOT_ROWS = 4_000_000
+# The most rows of one group that a single task sorts; larger groups are cut.
 SPLIT_ROWS = 4_000_000
 
 
+def cut_by_order(df: DataFrame, keys: Sequence[str], order: Sequence[str], pieces: int) -> DataFrame:
+    """Store the rows with ``_piece``: ranges of (keys, order) with about equally many rows.
+
+    Within a group, a later piece holds only later rows.
+    """
+    folder = new_work_dir(df.sparkSession, "ordered_pieces")
+    (df.repartitionByRange(pieces, *keys, *order)
+     .withColumn("_piece", F.spark_partition_id()).write.parquet(folder))
+    return df.sparkSession.read.parquet(folder)
+
+
 def sequence_steps(df: DataFrame,
                    keys: Sequence[str],
                    order: Sequence[str],
                    lags: Sequence[tuple[str, str, int]],
                    step_col: str | None = "step_no",
-                   hot_rows: int | None = HOT_ROWS,
-                   split_rows: int = SPLIT_ROWS) -> DataFrame:
+                   split_rows: int | None = SPLIT_ROWS) -> DataFrame:
     """Add lagged columns and a 1-based step number within each group.
 
     ``lags`` lists ``(output, column, k)``: ``output`` is ``column`` of the
     row ``k`` places earlier in the group's order, null where there is none.
-    ``order`` must start with a non-null timestamp column; the remaining
-    columns break ties.  The result has the input columns plus the lag
-    columns and ``step_col``.
+    The result has the input columns plus the lag columns and ``step_col``.
     """
     keys = list(keys)
     order = list(order)
     lag_cols = [(name, F.lag(src, k)) for name, src, k in lags]
 
-    if hot_rows is None:
+    if split_rows is None:
         w = Window.partitionBy(*keys).orderBy(*order)
         extra = [fn.over(w).alias(name) for name, fn in lag_cols]
         if step_col:
             extra.append(F.row_number().over(w).cast("long").alias(step_col))
         return df.select("*", *extra)
 
+    # At most N / split_rows groups, collected like any broadcast side.
+    large = (df.groupBy(*keys).agg(F.count(F.lit(1)).alias("_n"))
+             .where(F.col("_n") > F.lit(split_rows)).dropna(subset=keys))
+    found = large.collect()
+    if not found:
+        return sequence_steps(df, keys, order, lags, step_col, split_rows=None)
+    large = df.sparkSession.createDataFrame(found, large.schema).select(*keys)
+    others = sequence_steps(df.join(large, keys, "left_anti"), keys, order, lags, step_col,
+                            split_rows=None)
+    pieces = 2 * -(-sum(row["_n"] for row in found) // split_rows)
+    cut = cut_by_order(df.join(large, keys, "left_semi"), keys, order, pieces)
+
     depth = max([k for _, _, k in lags] + [1])
-    t_us = F.unix_micros(F.col(order[0]))
-    # At most N / hot_rows groups: a proven bound, so this table may be broadcast.
-    hot = (df.groupBy(*keys)
-           .agg(F.count(F.lit(1)).alias("_n"), F.min(t_us).alias("_lo"), F.max(t_us).alias("_hi"))
-           .where(F.col("_n") > F.lit(hot_rows))
-           .select(*keys, "_lo",
-                   (F.floor((F.col("_hi") - F.col("_lo"))
-                            / F.ceil(F.col("_n") / F.lit(split_rows))) + 1).alias("_width")))
-    # Collected like any broadcast side; its size is bounded as stated above.
-    hot_rows_found = hot.collect()
-    if not hot_rows_found:
-        return sequence_steps(df, keys, order, lags, step_col, hot_rows=None)
-    hot = df.sparkSession.createDataFrame(hot_rows_found, hot.schema)
-
-    cold = sequence_steps(df.join(F.broadcast(hot.select(*keys)), keys, "left_anti"),
-                          keys, order, lags, step_col, hot_rows=None)
-    marked = (df.join(F.broadcast(hot), keys, "inner")
-              .withColumn("_split", F.floor((t_us - F.col("_lo")) / F.col("_width")).cast("long"))
-              .drop("_lo", "_width"))
-
-    w = Window.partitionBy(*keys, "_split").orderBy(*order)
+    w = Window.partitionBy(*keys, "_piece").orderBy(*order)
     one = F.lit(1)
     back = sum((F.lead(one, k).over(w).isNotNull().cast("int") for k in range(1, depth + 1)),
                F.lit(0))
-    main = marked.select("*", *[fn.over(w).alias(name) for name, fn in lag_cols],
-                         F.row_number().over(w).alias("_rn"), back.alias("_back"))
-
-    # First and last `depth` rows of every sub-range of the hot groups.
-    srcs = list(dict.fromkeys(order + [src for _, src, _ in lags]))
-    bnd = (main.where((F.col("_rn") <= depth) | (F.col("_back") < depth))
-           .select(*keys, "_split", *srcs, "_rn", "_back"))
-    w_all = Window.partitionBy(*keys).orderBy("_split", "_rn")
-    heads = (bnd.select(*keys, "_split", "_rn",
-                        *[fn.over(w_all).alias(name + "__fix") for name, fn in lag_cols])
+    main = cut.select("*", *[fn.over(w).alias(name) for name, fn in lag_cols],
+                      F.row_number().over(w).alias("_rn"), back.alias("_back"))
+
+    # First and last `depth` rows of every piece.
+    srcs = list(dict.fromkeys(src for _, src, _ in lags if src not in keys))
+    ends = (main.where((F.col("_rn") <= depth) | (F.col("_back") < depth))
+            .select(*keys, "_piece", *srcs, "_rn", "_back"))
+    w_all = Window.partitionBy(*keys).orderBy("_piece", "_rn")
+    heads = (ends.select(*keys, "_piece", "_rn",
+                         *[fn.over(w_all).alias(name + "__fix") for name, fn in lag_cols])
              .where(F.col("_rn") <= depth))
-    sizes = bnd.where(F.col("_back") == 0).select(*keys, "_split", F.col("_rn").alias("_size"))
-    w_prev = (Window.partitionBy(*keys).orderBy("_split")
+    sizes = ends.where(F.col("_back") == 0).select(*keys, "_piece", F.col("_rn").alias("_size"))
+    w_prev = (Window.partitionBy(*keys).orderBy("_piece")
               .rowsBetween(Window.unboundedPreceding, -1))
-    offsets = sizes.select(*keys, "_split",
+    offsets = sizes.select(*keys, "_piece",
                            F.coalesce(F.sum("_size").over(w_prev), F.lit(0)).alias("_offset"))
 
-    fixed = (main.join(offsets, keys + ["_split"], "left")
-             .join(heads, keys + ["_split", "_rn"], "left"))
+    fixed = (main.join(offsets, keys + ["_piece"], "left")
+             .join(heads, keys + ["_piece", "_rn"], "left"))
     result = [F.col(c) for c in df.columns]
     is_head = F.col("_rn") <= depth
     for name, _ in lag_cols:
@@ -125,4 +129,4 @@ def sequence_steps(df: DataFrame,
     if step_col:
         result.append((F.col("_rn") + F.coalesce(F.col("_offset"), F.lit(0)))
                       .cast("long").alias(step_col))
-    return cold.unionByName(fixed.select(*result))
+    return others.unionByName(fixed.select(*result))

@@ -18,6 +18,7 @@ from tracemine.operators import counts as C
 from tracemine.operators import dfg as D
 from tracemine.operators.log import envelope_rejections, filter_events as _filter_events
 from tracemine.operators.log import flatten_events as _flatten
+from tracemine.operators.sequence import small_checkpoint
 from tracemine.session import job_dir
 from tracemine.sinks.tables import CommittedTable, input_fingerprint
 from tracemine.sources import changes as CH
@@ -47,7 +48,7 @@ def read_event_topic(spark: SparkSession, tables_dir: str) -> DataFrame:
     """
     records = TB.read_topic_records(spark, tables_dir)
     rejects = CommittedTable(spark, job_dir(spark, "topic_rejects",
-                                            input_fingerprint(spark, records)))
+                                            input_fingerprint(spark, records, TOPIC_START)))
     selected = (records.where(F.col("topic") == F.lit("ocel-events"))
                 .where(F.col("timestamp") >= F.lit(TOPIC_START).cast("timestamp")))
     if not rejects.committed():
@@ -61,7 +62,7 @@ def topic_rejects(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The undecodable event-topic records set aside by ``read_event_topic``."""
     records = TB.read_topic_records(spark, tables_dir)
     return CommittedTable(spark, job_dir(spark, "topic_rejects",
-                                         input_fingerprint(spark, records))).read()
+                                         input_fingerprint(spark, records, TOPIC_START))).read()
 
 
 def read_alarm_topic(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -105,7 +106,7 @@ def dfg_from_batches(batches: DataFrame) -> DataFrame:
     log = _flatten(CH.as_envelopes(events, ["batch_id", "pos"]), position=("batch_id", "pos"),
                    with_attributes=False)
     counts = C.step_counts(C.case_steps(log, order=order), order=order)
-    return D.directly_follows_graph(counts)
+    return D.directly_follows_graph(small_checkpoint(counts))
 
 
 def batch_lines_dfg(spark: SparkSession, tables_dir: str) -> DataFrame:

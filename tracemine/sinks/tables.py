@@ -32,9 +32,15 @@ def _list(spark: SparkSession, path: str) -> list[str]:
     return sorted(s.getPath().getName() for s in fs.listStatus(p))
 
 
-def input_fingerprint(spark: SparkSession, df: DataFrame) -> str:
-    """A digest of the files a DataFrame reads: their paths, sizes and modification times.
+#: Part of every stored table's name; raise it when a change alters what jobs store.
+FORMAT_VERSION = 2
 
+
+def input_fingerprint(spark: SparkSession, df: DataFrame, *parameters: str) -> str:
+    """A digest of what a stored table is made from.
+
+    It covers the paths, sizes and modification times of the files that ``df`` reads, the
+    job's ``parameters`` and ``FORMAT_VERSION``, so that a changed job finds no old rows.
     One listing per folder, not one status call per file, so a table of many
     files is fingerprinted with few calls to the file system.
     """
@@ -42,7 +48,7 @@ def input_fingerprint(spark: SparkSession, df: DataFrame) -> str:
     folders: dict[str, list[str]] = {}
     for f in files:
         folders.setdefault(f.rsplit("/", 1)[0], []).append(f)
-    parts = []
+    parts = [str(FORMAT_VERSION), *parameters]
     for folder, members in sorted(folders.items()):
         fs, p = _fs(spark, folder)
         status = {st.getPath().toString(): (st.getLen(), st.getModificationTime())
