@@ -7,7 +7,8 @@ from pyspark.sql import functions as F
 from tracemine.sinks.export import model_record_value
 from tracemine.sinks.store import STORE_COLUMNS, upsert_latest_models
 from tracemine.session import new_work_dir
-from tracemine.sources.events_json import explode_event_batches, parse_strict
+from tracemine.sources.events_json import explode_event_batches, parse_strict, read_event_topic
+from tracemine.streaming.sources import folder_stream, start_setting_aside
 
 EVENT = '{"id":"e1","type":"pack","time":"2026-03-02T00:00:00.000000Z","attributes":[],"relationships":[]}'
 
@@ -44,3 +45,16 @@ def test_model_text_with_line_breaks(spark):
                       'gw' device, explode(array('\\n{"edges":[]}\\n', '{ }', '{"a":{}}')) model""")
     values = df.select(model_record_value().alias("v")).select(parse_strict("v").isNotNull()).collect()
     assert [r[0] for r in values] == [True] * 3
+
+
+def test_undecodable_records_are_kept_across_a_restart(spark):
+    root, schema = new_work_dir(spark, "aside_test"), "topic string, partition int, offset long, timestamp timestamp, value binary"
+    values = [[b'{"device":"gw"}', b"{", None, b"\xff"], [b"[1]", b'{"document":null}', b"{} x"]]
+    for part, own in enumerate(values):
+        rows = [("ocel-events", part, i, dt.datetime(2026, 3, 2), v) for i, v in enumerate(own)]
+        spark.createDataFrame(rows, schema).coalesce(1).write.mode("append").parquet(f"{root}/feed")
+        stream = folder_stream(spark, f"{root}/feed", spark.createDataFrame([], schema).schema)
+        start_setting_aside(stream, f"{root}/aside", f"{root}/checkpoint").awaitTermination()
+    aside = {(r.partition, r.offset) for r in spark.read.parquet(f"{root}/aside").collect()}
+    decoded = {(r.partition, r.offset) for r in read_event_topic(spark.read.parquet(f"{root}/feed")).collect()}
+    assert aside == {(0, 1), (0, 2), (0, 3), (1, 0), (1, 2)} and decoded == {(0, 0), (1, 1)}

@@ -44,18 +44,27 @@ def envelopes_from_records(records: DataFrame, topic: str = "ocel-events",
                            starting=None) -> DataFrame:
     """Decoded envelopes of a record stream, event time on document.time with a 5 s delay.
 
-    Undecodable records are dropped here; use ``undecodable_records`` to set
-    them aside.
+    Records that do not decode are left out; ``start_setting_aside`` keeps them.
     """
     decoded = J.read_event_topic(records, topic, starting)
     return (decoded.withColumn("_event_time", F.col("document.time"))
             .withWatermark("_event_time", EVENT_TIME_DELAY))
 
 
-def undecodable_records(records: DataFrame, topic: str = "ocel-events") -> DataFrame:
-    """Records of ``topic`` whose value is not a UTF-8 JSON object."""
-    sel = records.where(F.col("topic") == F.lit(topic))
-    return J.split_decoded(J.decode_envelope_records(sel))[1]
+def start_setting_aside(records: DataFrame, folder: str, checkpoint: str,
+                        topic: str = "ocel-events", starting=None, available_now: bool = True):
+    """Start a query that keeps the records of ``topic`` that do not decode, as sent, in ``folder``.
+
+    With the rows of ``envelopes_from_records`` these are all records of the topic, each once,
+    also when the query is restarted from its checkpoint.
+    """
+    selected = records.where(F.col("topic") == F.lit(topic))
+    if starting is not None:
+        selected = selected.where(F.col("timestamp") >= F.lit(starting).cast("timestamp"))
+    writer = (J.undecodable_records(selected).writeStream.format("parquet")
+              .option("checkpointLocation", checkpoint))
+    writer = writer.trigger(availableNow=True) if available_now else writer
+    return writer.start(folder)
 
 
 def alarms_from_records(records: DataFrame, topic: str = "device-alarms") -> DataFrame:
