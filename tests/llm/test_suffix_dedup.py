@@ -4,7 +4,9 @@ import hashlib
 import random
 
 import numpy as np
+import pytest
 
+from tracemine.llm import suffix_dedup
 from tracemine.llm.suffix_dedup import remove_repeats, sort_windows
 
 
@@ -51,6 +53,19 @@ def test_small_cases(table):
     assert removed(table(rows)) == brute(rows)
 
 
+@pytest.mark.parametrize("crowded", [0, 40, 400])
+def test_windows_dealt_out_singly(table, monkeypatch, crowded):
+    """Common passages with different surroundings and periodic texts, over several blocks."""
+    monkeypatch.setattr(suffix_dedup, "BLOCK_BYTES", 4000)
+    rng = random.Random(crowded)
+    passage = "Every document of this set quotes the same long passage somewhere in its middle. "
+    rows = ["".join(rng.choices("abcdef ", k=rng.randint(0, 90))) + passage[rng.randint(0, 9):]
+            + "".join(rng.choices("xyz", k=rng.randint(0, 60))) for _ in range(150)]
+    rows += ["-=" * rng.randint(20, 400) + rng.choice("!?") for _ in range(20)]
+    rows = list(zip(rng.sample(range(1000), len(rows)), rows))
+    assert removed(table(rows), crowded=crowded) == brute(rows)
+
+
 def test_sample_table(sample):
     rows = [(r.doc_id, r.text) for r in sample.select("doc_id", "text").collect()]
     assert removed(sample) == brute(rows)

@@ -15,6 +15,10 @@ dealt out by content.  All windows of 50 bytes that share their smallest 16-byte
    sorting, ``sort_windows``), which brings equal windows together with their smallest
    doc_id; the blocks get back what an earlier document holds;
 5. the blocks mark and cut the covered bytes.
+
+A common passage meets different text at each of its ends, and periodic text makes long runs, so
+one anchor can stand for any number of different windows.  Such *crowded* anchors are known after
+step 2; their windows are then sent one by one, dealt out by their own content.
 """
 
 from __future__ import annotations
@@ -33,6 +37,8 @@ from tracemine.llm.tables import LAST_ID, pieces, text_bytes
 ANCHOR = 16
 #: Text of one block of documents, and of one pass of the array code.
 BLOCK_BYTES, PASS_BYTES = 8 << 20, 1 << 19
+#: Windows in the different runs of one anchor, over all blocks, from which they are dealt out singly.
+CROWDED = 1 << 14
 #: Leading 8-byte keys that multikey quicksort compares before blind tries take over.
 SHALLOW_KEYS = 2
 
@@ -153,7 +159,7 @@ def _earliest(data: np.ndarray, at: np.ndarray, count: np.ndarray, doc: np.ndarr
     keys = np.zeros((len(run), width * 8), np.uint8)
     for i in range(length):
         keys[:, i] = data[start + i]
-    order, group = sort_windows(keys.view(">u8").astype(np.uint64))
+    order, group = sort_windows(keys.view(np.uint64).byteswap(inplace=True))
     head = np.flatnonzero(np.append(True, group[1:] != group[:-1]))
     least = np.minimum.reduceat(doc[run][order], head)
     out = np.empty(len(run), np.int64)
@@ -179,12 +185,13 @@ def _rows(schema: pa.Schema, rows: list[tuple]) -> pa.Table:
     return pa.table([pa.array(c, f.type) for c, f in zip(columns, schema)], schema=schema)
 
 
-_ANCHORS = pa.schema([("bucket", pa.int32()), ("block", pa.int32()), ("anchors", pa.binary()), ("shared", pa.binary())])
-_FOUND = pa.schema([("block", pa.int32()), ("anchors", pa.binary())])
+_ANCHORS = pa.schema([("bucket", pa.int32()), ("block", pa.int32()), ("anchors", pa.binary()), ("shared", pa.binary()),
+                      ("long", pa.binary()), ("excess", pa.binary())])
+_FOUND = pa.schema([("block", pa.int32()), ("anchors", pa.binary()), ("crowded", pa.binary())])
 _RUNS = pa.schema([("bucket", pa.int32()), ("block", pa.int32()), ("anchor", pa.binary()), ("key", pa.binary()),
-                   ("doc", pa.binary()), ("windows", pa.binary()), ("data", pa.binary())])
+                   ("doc", pa.binary()), ("windows", pa.binary()), ("data", pa.binary()), ("crowded", pa.binary())])
 _EARLIER = pa.schema([("block", pa.int32()), ("key", pa.binary()), ("first", pa.binary()), ("last", pa.binary()),
-                      ("doc", pa.binary())])
+                      ("doc", pa.binary()), ("crowded", pa.binary())])
 
 
 def _texts(table: pa.Table) -> tuple[list[bytes], np.ndarray]:
@@ -192,16 +199,37 @@ def _texts(table: pa.Table) -> tuple[list[bytes], np.ndarray]:
     return [t or b"" for t in table["content"].to_pylist()], ids
 
 
-def _unique_runs(texts, ids, length):
+def _windows_apart(texts, found, crowded, length):
+    """Split the runs under ``crowded`` anchors into single windows, each with its own key."""
+    many = np.isin(found[3], crowded)
+    if not many.any():
+        return found
+    text, start, count, anchor, _ = (x[many] for x in found)
+    size = count + length - 1
+    data = np.frombuffer(b"".join([texts[t][s:s + n] for t, s, n in
+                                   zip(text.tolist(), start.tolist(), size.tolist())]), np.uint8)
+    offset = np.arange(count.sum()) - np.repeat(np.cumsum(count) - count, count)
+    at = np.repeat(np.cumsum(size) - size, count) + offset
+    key = np.zeros(len(at), np.uint64)
+    for i in range(length):
+        key *= np.uint64(_BASE)
+        key += data[at + i]
+    anchor = np.repeat(anchor, count)
+    apart = (np.repeat(text, count), np.repeat(start, count) + offset, np.ones(len(at), np.int64), anchor,
+             mixed_bits(key ^ mixed_bits(anchor.copy())))
+    return [np.concatenate([x[~many], y]) for x, y in zip(found, apart)]
+
+
+def _unique_runs(texts, ids, length, crowded):
     """Different runs of a block: first occurrence, and the smallest id that holds it."""
-    text, start, count, anchor, key = runs(texts, length)
+    text, start, count, anchor, key = _windows_apart(texts, runs(texts, length), crowded, length)
     _, first, back = np.unique(key, return_index=True, return_inverse=True)
     least = np.full(len(first), LAST_ID)
     np.minimum.at(least, back, ids[text])
     return text, start, count, anchor, key, first, back, least
 
 
-def remove_repeats(docs: DataFrame, length: int = 50, with_text: bool = True) -> DataFrame:
+def remove_repeats(docs: DataFrame, length: int = 50, with_text: bool = True, crowded: int = CROWDED) -> DataFrame:
     """Cut every string of ``length`` bytes that a document with a smaller doc_id also holds.
 
     Returns one row per input row: ``row`` (a struct of the input's other columns, under their
@@ -209,11 +237,11 @@ def remove_repeats(docs: DataFrame, length: int = 50, with_text: bool = True) ->
     and, if asked for, ``kept``: the remaining
     text, without characters of which a part was cut.  A null text counts as empty.  Rows that
     share a doc_id don't remove from each other.  Rows without a doc_id come after all others.
-    An empty table gives no rows.
+    An empty table gives no rows.  ``crowded`` changes how the work is dealt out, not the result.
     """
     if length < ANCHOR:
         raise ValueError(f"length must be at least {ANCHOR}")
-    buckets = pieces(text_bytes(docs), BLOCK_BYTES)
+    buckets, usual = pieces(text_bytes(docs), BLOCK_BYTES), length - ANCHOR + 1
     other = [c for c in docs.columns if c != "text"]
     source = docs.select(
         F.pmod(F.xxhash64("doc_id", F.octet_length("text")), F.lit(buckets)).cast("int").alias("block"),
@@ -223,37 +251,50 @@ def remove_repeats(docs: DataFrame, length: int = 50, with_text: bool = True) ->
 
     def anchors(key, table):
         texts, _ = _texts(table)
-        text, _, _, anchor, _ = runs(texts, length)
+        text, _, count, anchor, run = runs(texts, length)
+        _, first = np.unique(run, return_index=True)
+        long, of = np.unique(anchor[first], return_inverse=True)
+        excess = np.bincount(of, count[first], len(long)).astype(np.int64) - usual
+        long, excess = long[excess > 0], excess[excess > 0]
+        long = {b: (long[i].tobytes(), excess[i].tobytes()) for b, i in _by_bucket(long, buckets)}
         order = np.lexsort((text, anchor))
         anchor, text = anchor[order], text[order]
         new = np.append(True, anchor[1:] != anchor[:-1])[:len(anchor)]
         again = np.unique(anchor[1:][(anchor[1:] == anchor[:-1]) & (text[1:] != text[:-1])])
         again = {b: again[i].tobytes() for b, i in _by_bucket(again, buckets)}
         anchor = anchor[new]
-        return _rows(_ANCHORS, [(b, key[0].as_py(), anchor[i].tobytes(), again.get(b, b""))
+        return _rows(_ANCHORS, [(b, key[0].as_py(), anchor[i].tobytes(), again.get(b, b""), *long.get(b, (b"", b"")))
                                 for b, i in _by_bucket(anchor, buckets)])
 
     def repeated(table):
         every = np.sort(_array(table, "anchors", np.uint64))
+        long, of = np.unique(_array(table, "long", np.uint64), return_inverse=True)
+        windows = np.bincount(of, _array(table, "excess", np.int64), len(long))
+        windows += usual * (np.searchsorted(every, long, "right") - np.searchsorted(every, long))
+        many = long[windows > crowded]
         twice = np.unique(np.concatenate([every[1:][every[1:] == every[:-1]], _array(table, "shared", np.uint64)]))
         out = []
         for block, own in zip(table["block"].to_pylist(), table["anchors"].to_pylist()):
             own = np.frombuffer(own, np.uint64)
-            out.append((block, own[np.isin(own, twice, assume_unique=True)].tobytes()))
+            own = own[np.isin(own, twice, assume_unique=True)]
+            out.append((block, own.tobytes(), own[np.isin(own, many, assume_unique=True)].tobytes()))
         return _rows(_FOUND, [x for x in out if x[1]])
 
     def shared_runs(key, table, found):
         texts, ids = _texts(table)
-        text, start, count, anchor, keys, first, _, least = _unique_runs(texts, ids, length)
+        many = _array(found, "crowded", np.uint64)
+        text, start, count, anchor, keys, first, _, least = _unique_runs(texts, ids, length, many)
         wanted = np.isin(anchor[first], _array(found, "anchors", np.uint64))
         first, least = first[wanted], least[wanted]
         out = []
-        for b, i in _by_bucket(anchor[first], buckets):
+        by = np.where(np.isin(anchor[first], many), keys[first], anchor[first])
+        for b, i in _by_bucket(by, buckets):
             f = first[i]
             data = b"".join([texts[t][s:s + n] for t, s, n in
                              zip(text[f].tolist(), start[f].tolist(), (count[f] + length - 1).tolist())])
             out.append((b, key[0].as_py(), anchor[f].tobytes(), keys[f].tobytes(), least[i].tobytes(),
-                        count[f].astype(np.uint32).tobytes(), pa.compress(data, "zstd", asbytes=True)))
+                        count[f].astype(np.uint32).tobytes(), pa.compress(data, "zstd", asbytes=True),
+                        b"" if out else many.tobytes()))
         return _rows(_RUNS, out)
 
     def earlier(table):
@@ -288,19 +329,21 @@ def remove_repeats(docs: DataFrame, length: int = 50, with_text: bool = True) ->
         span = np.arange(len(sent)) - np.repeat(np.cumsum(n) - n, n) + begin[sent]
         useful = ids[span] < doc[sent]
         sent, span = sent[useful], span[useful]
-        out = []
+        out = [(b, b"", b"", b"", b"", many) for b, many in
+               zip(table["block"].to_pylist(), table["crowded"].to_pylist()) if many]
         order = np.argsort(block[sent], kind="stable")
         sent, span = sent[order], span[order]
         edges = np.flatnonzero(np.append(True, np.diff(block[sent]) != 0)) if len(sent) else []
         for a, b in zip(edges, np.append(edges[1:], len(sent)).astype(int)):
             s, p = sent[a:b], span[a:b]
             out.append((int(block[s[0]]), key[s].tobytes(), low[p].astype(np.uint32).tobytes(),
-                        high[p].astype(np.uint32).tobytes(), ids[p].tobytes()))
+                        high[p].astype(np.uint32).tobytes(), ids[p].tobytes(), b""))
         return _rows(_EARLIER, out)
 
     def cut(table, known):
         texts, ids = _texts(table)
-        text, start, count, _, keys, first, back, least = _unique_runs(texts, ids, length)
+        text, start, count, _, keys, first, back, least = _unique_runs(
+            texts, ids, length, _array(known, "crowded", np.uint64))
         low, high = (_array(known, n, np.uint32).astype(np.int64) for n in ("first", "last"))
         known_key, doc = _array(known, "key", np.uint64), _array(known, "doc", np.int64)
         own = ids[text]
