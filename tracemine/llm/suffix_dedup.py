@@ -36,9 +36,9 @@ from tracemine.llm.tables import LAST_ID, pieces, text_bytes
 #: Bytes under one anchor hash.
 ANCHOR = 16
 #: Text of one block of documents, and of one pass of the array code.
-BLOCK_BYTES, PASS_BYTES = 8 << 20, 1 << 19
+BLOCK_BYTES, PASS_BYTES = 8 << 20, 1 << 18
 #: Windows in the different runs of one anchor, over all blocks, from which they are dealt out singly.
-CROWDED = 1 << 14
+CROWDED = 1 << 17
 #: Leading 8-byte keys that multikey quicksort compares before blind tries take over.
 SHALLOW_KEYS = 2
 
@@ -213,7 +213,7 @@ def _windows_apart(texts, found, crowded, length):
     key = np.zeros(len(at), np.uint64)
     for i in range(length):
         key *= np.uint64(_BASE)
-        key += data[at + i]
+        key += data[i:][at]
     anchor = np.repeat(anchor, count)
     apart = (np.repeat(text, count), np.repeat(start, count) + offset, np.ones(len(at), np.int64), anchor,
              mixed_bits(key ^ mixed_bits(anchor.copy())))
@@ -356,9 +356,11 @@ def remove_repeats(docs: DataFrame, length: int = 50, with_text: bool = True, cr
         entry = order[np.arange(len(run)) - np.repeat(np.cumsum(n) - n, n) + a[run]]
         useful = doc[entry] < own[run]
         run, entry = run[useful], entry[useful]
+        del order, a, b, n, useful, keys, back
         of = np.concatenate([text[whole], text[run]])
         begin = np.concatenate([begin, start[run] + low[entry]])
         end = np.concatenate([end, start[run] + high[entry] + length])
+        del text, start, count, own, whole, run, entry
         order = np.argsort(of, kind="stable")
         of, begin, end = of[order], begin[order], end[order]
         edges = np.searchsorted(of, np.arange(len(texts) + 1))
