@@ -5,9 +5,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tracemine.llm import (fingerprints, language, language_model, licenses, mixing, packing, quality, simhash,
-                           suffix_dedup, top_k)
+from tracemine.llm import (exact_dedup, fill_in_middle, fingerprints, language, language_model, licenses, mixing, packing,
+                           phrases, quality, simhash, suffix_dedup, top_k)
 from tracemine.llm.tables import documents, remainder
+from tracemine.session import new_work_dir
 
 
 #: Exponents of the observed shares that the mixture aims at.
@@ -90,3 +91,27 @@ def text_likelihoods(spark: SparkSession, sf_dir: str) -> DataFrame:
     scored = language_model.score(docs, remainder("doc_id", 7) != 2)
     held_out = F.coalesce(remainder("doc_id", 7) == 2, F.lit(False))
     return scored.select("doc_id", held_out.alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score")
+
+
+def exact_duplicates(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Which document stays of each group of texts that are equal but for the case of A-Z."""
+    files = f"{sf_dir}/documents.parque[t]"  # a stream takes a pattern, but no single file's name
+    state = new_work_dir(spark, "exact_duplicates")
+    exact_dedup.follow(spark, files, state)
+    found = exact_dedup.decisions(spark, files, state)
+    return found.select("doc_id", "keep_id", "group_size", "kept", F.lower(F.hex("digest")).alias("text_sha256"))
+
+
+def collocations(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The 2000 phrases of each language whose words stand together most exclusively."""
+    return phrases.collocations(documents(spark, sf_dir), least=30, longest=4, top=2000)
+
+
+def fill_in_middle_examples(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """How every document is rearranged for fill-in-the-middle training, with digests of the output
+    and of the text rebuilt from it."""
+    made = fill_in_middle.transform(documents(spark, sf_dir), seed=42)
+    restored = fill_in_middle.restore(F.col("output"), F.col("form"))
+    return made.select("row.doc_id", "n", "form", "prefix_chars", "middle_chars",
+                       F.sha2(F.col("output").cast("binary"), 256).alias("output_sha256"),
+                       F.sha2(restored.cast("binary"), 256).alias("restored_sha256"))
