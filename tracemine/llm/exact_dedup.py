@@ -19,7 +19,10 @@ from pyspark.sql import functions as F
 
 from tracemine.llm.tables import stored
 
-ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+STATE_STORE = {
+    "spark.sql.streaming.stateStore.providerClass": "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+    "spark.sql.streaming.stateStore.rocksdb.allowFAllocate": "false",  # else each store takes several MB, however small
+}
 #: Bytes of files that one micro-batch reads.
 BATCH_BYTES = 64 << 30
 #: Digests sent to all executors at most; more are not worth it.
@@ -49,8 +52,8 @@ def follow(spark: SparkSession, files: str, checkpoint: str, digest: Callable[[C
            batch_bytes: int = BATCH_BYTES) -> None:
     """Take in all documents of the Parquet files ``files`` (a pattern) that are new since the last call."""
     session = spark.newSession()  # has settings of its own
-    session.conf.set("spark.sql.streaming.stateStore.providerClass", ROCKSDB)
-    session.conf.set("spark.sql.shuffle.partitions", spark.conf.get("spark.sql.shuffle.partitions"))
+    for key, value in (STATE_STORE | {"spark.sql.shuffle.partitions": spark.conf.get("spark.sql.shuffle.partitions")}).items():
+        session.conf.set(key, value)
     docs = (session.readStream.schema(spark.read.parquet(files).schema)
             .option("maxBytesPerTrigger", str(batch_bytes)).parquet(files))
     entries = _rows(docs, digest).groupBy("digest").agg(F.max(F.struct("doc_id", "place")), F.count(F.lit(1)))
