@@ -14,6 +14,8 @@ final counts are those of exact words.
 
 from __future__ import annotations
 
+import zlib
+
 import numpy as np
 import pyarrow as pa
 import xxhash
@@ -165,13 +167,13 @@ def frequent_phrases(docs: DataFrame, least: int, longest: int) -> DataFrame:
     reached = np.full(1 << PLACE_BITS, NEVER, np.uint8)
     scan, end, watched = 0, SHARDS, None
     while scan < end:
-        shared = spark.sparkContext.broadcast(reached)
+        shared = spark.sparkContext.broadcast(zlib.compress(reached, 1))  # mostly empty
         found = _one_scan(texts.where(F.col("shard") == scan % SHARDS), shared, scan, longest)
         if watched is not None:
             found = found.unionByName(watched)
         (found.groupBy("lang", "phrase", "hash").agg(F.sum("n").alias("n"), F.min("first").alias("first"))
          .write.parquet(f"{folder}/found/scan={scan}"))
-        shared.unpersist()
+        shared.destroy()
         done = spark.read.parquet(f"{folder}/found/scan={scan}")
         hashes = done.where("hash is not null")
         scan += 1
@@ -184,7 +186,7 @@ def frequent_phrases(docs: DataFrame, least: int, longest: int) -> DataFrame:
 
 def _one_scan(shard: DataFrame, reached, scan: int, longest: int) -> DataFrame:
     def rows(batches):
-        return _scan(reached.value, scan, longest)(batches)
+        return _scan(np.frombuffer(zlib.decompress(reached.value), np.uint8), scan, longest)(batches)
     return (shard.select("lang", "body").mapInArrow(rows, "lang string, phrase string, hash long, n long")
             .withColumn("first", F.lit(scan)))
 
