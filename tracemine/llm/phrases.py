@@ -1,9 +1,10 @@
 """Phrases whose words occur together more than apart, found by dynamic itemset counting.
 
-The texts are dealt into shards that are scanned in turn, over and over.  A phrase is watched
-from the scan after both its parts (all words but the last, all but the first) have reached the
-least count, so longer phrases join in long before the shorter ones are done.  Once a watched
-phrase has itself reached the least count, it is counted by its exact words for one full cycle.
+The texts, written once as word numbers, are dealt into shards that are scanned in turn, over and
+over.  A phrase is watched from the scan after both its parts (all words but the last, all but the
+first) have reached the least count, so longer phrases join in long before the shorter ones are
+done.  Once a watched phrase has itself reached the least count, it is counted by its exact words
+for one full cycle.
 Scanning ends when every phrase has had its cycle.
 
 Watched phrases, most of which turn out rare, are 64-bit hashes.  Which phrases have reached the
@@ -15,6 +16,7 @@ final counts are those of exact words.
 from __future__ import annotations
 
 import zlib
+from collections import defaultdict
 
 import numpy as np
 import pyarrow as pa
@@ -30,38 +32,25 @@ SHARDS = 3
 #: The table of phrases that reached the least count has 2**PLACE_BITS bytes.
 PLACE_BITS = 25
 NEVER = 255
-#: Words that a task works on together, and bytes of one text that it cuts into words together.
+#: Words that are counted together, and bytes of one text that are cut into words together.
 BLOCK_WORDS, BLOCK_BYTES = 2_000_000, 8 << 20
 STOPS = b".,;:!?\n\x0b\x0c\r"
 #: Lower-cases A-Z, marks the end of a piece by a byte that UTF-8 never uses.
 _PLAIN = bytes(0xFF if b in STOPS else b + 32 if 65 <= b <= 90 else b for b in range(256))
 _MIX = np.uint64(0x9E3779B97F4A7C15)
+BLOCK = pa.schema([("lang", pa.string()), ("numbers", pa.binary()), ("words", pa.binary()), ("hashes", pa.binary())])
 FOUND = pa.schema([("lang", pa.string()), ("phrase", pa.string()), ("hash", pa.int64()), ("n", pa.int64())])
 
 
-class _Vocabulary:
-    """Numbers for the words of a block, by language, as they come up; 0 is the end of a piece."""
+class _Numbers(dict):
+    """Numbers for the words of one language, as they come up; 0 is the end of a piece."""
 
     def __init__(self):
-        self.words, self.langs, self.hashes = [b""], [None], [0]
-        self.numbers = {}
-
-    def of(self, lang: str) -> dict:
-        if lang not in self.numbers:
-            self.numbers[lang] = _Numbers(self, lang)
-        return self.numbers[lang]
-
-
-class _Numbers(dict):
-    def __init__(self, owner: _Vocabulary, lang: str):
         super().__init__({b"\xff": 0})
-        self.owner, self.lang, self.seed = owner, lang, xxhash.xxh64_intdigest(lang)
+        self.texts = []
 
     def __missing__(self, word: bytes) -> int:
-        self[word] = number = len(self.owner.words)
-        self.owner.words.append(word)
-        self.owner.langs.append(self.lang)
-        self.owner.hashes.append(xxhash.xxh64_intdigest(word, self.seed))
+        self[word] = number = len(self)
         return number
 
 
@@ -76,19 +65,26 @@ def _pieces(text: bytes):
 
 
 def _blocks(batches):
-    """Word numbers of many texts in a row, and the vocabulary that they refer to."""
-    found, held, total = _Vocabulary(), [], 0
+    """Texts as word numbers, many to a row: one row for each language, with its words and their hashes."""
+    def rows():
+        for lang, found in langs.items():
+            seed = xxhash.xxh64_intdigest(lang)
+            hashes = np.fromiter((xxhash.xxh64_intdigest(word, seed) for word in found), np.uint64, len(found))
+            yield pa.RecordBatch.from_pylist([{"lang": lang, "numbers": np.concatenate(found.texts).tobytes(),
+                                               "words": b" ".join(found), "hashes": hashes.tobytes()}], BLOCK)
+
+    langs, total = defaultdict(_Numbers), 0
     for batch in batches:
         for lang, text in zip(batch["lang"].to_pylist(), batch["body"]):
+            found = langs[lang]
             for part in _pieces(text.as_py()):
                 words = part.replace(b"\xff", b" \xff ").split()
-                held += [np.fromiter(map(found.of(lang).__getitem__, words), np.int32, len(words)), np.zeros(1, np.int32)]
+                found.texts += [np.fromiter(map(found.__getitem__, words), np.int32, len(words)), np.zeros(1, np.int32)]
                 total += len(words)
-                if total >= BLOCK_WORDS:
-                    yield np.concatenate(held), found
-                    found, held, total = _Vocabulary(), [], 0
-    if total:
-        yield np.concatenate(held), found
+            if total >= BLOCK_WORDS:
+                yield from rows()
+                langs, total = defaultdict(_Numbers), 0
+    yield from rows()
 
 
 def _tally(words: np.ndarray, at: np.ndarray, length: int):
@@ -111,28 +107,30 @@ def _scan(reached: np.ndarray, scan: int, longest: int):
     def in_cycle(start: np.ndarray) -> np.ndarray:
         return (start <= scan) & (scan < start.astype(np.int16) + SHARDS)
 
+    def found_in(lang: str, words: np.ndarray, names: list, hashes: np.ndarray):
+        single = hashes[words]
+        hashes, whole, parts = single, words > 0, np.zeros(len(words), np.uint8)
+        phrases = [{"lang": lang, "phrase": "", "n": int(np.count_nonzero(words))}] if scan < SHARDS else []
+        for length in range(1, longest + 1):
+            if length > 1:
+                hashes = (hashes[:-1] ^ (hashes[:-1] >> np.uint64(29))) * _MIX + single[length - 1:]
+                hashes ^= hashes >> np.uint64(32)
+                whole, parts = whole[:-1] & (words[length - 1:] > 0), np.maximum(own[:-1], own[1:])
+            own = since(hashes)
+            first, times = _tally(words, np.flatnonzero(whole & in_cycle(own)), length)
+            for at, n in zip(first.tolist(), times.tolist()):
+                phrase = b" ".join([names[w] for w in words[at:at + length].tolist()])
+                phrases.append({"lang": lang, "phrase": phrase.decode(errors="replace"), "n": n})
+            watched, times = np.unique(hashes[whole & in_cycle(parts) & (own == NEVER)], return_counts=True)
+            nothing = pa.nulls(len(watched), pa.string())
+            yield pa.RecordBatch.from_arrays([nothing, nothing, pa.array(watched.view(np.int64)), pa.array(times)], schema=FOUND)
+        yield pa.RecordBatch.from_pylist(phrases, FOUND)
+
     def rows(batches):
-        for words, found in _blocks(batches):
-            single = np.array(found.hashes, np.uint64)[words]
-            hashes, whole, parts = single, words > 0, np.zeros(len(words), np.uint8)
-            phrases = []
-            if scan < SHARDS:
-                sizes = np.bincount(words, minlength=len(found.words)).tolist()
-                phrases += [(lang, "", sum(sizes[i] for i in numbers.values() if i)) for lang, numbers in found.numbers.items()]
-            for length in range(1, longest + 1):
-                if length > 1:
-                    hashes = (hashes[:-1] ^ (hashes[:-1] >> np.uint64(29))) * _MIX + single[length - 1:]
-                    hashes ^= hashes >> np.uint64(32)
-                    whole, parts = whole[:-1] & (words[length - 1:] > 0), np.maximum(own[:-1], own[1:])
-                own = since(hashes)
-                first, times = _tally(words, np.flatnonzero(whole & in_cycle(own)), length)
-                for at, n in zip(first.tolist(), times.tolist()):
-                    phrase = b" ".join([found.words[w] for w in words[at:at + length].tolist()])
-                    phrases.append((found.langs[words[at]], phrase.decode(errors="replace"), n))
-                watched, times = np.unique(hashes[whole & in_cycle(parts) & (own == NEVER)], return_counts=True)
-                nothing = pa.nulls(len(watched), pa.string())
-                yield pa.RecordBatch.from_arrays([nothing, nothing, pa.array(watched.view(np.int64)), pa.array(times)], schema=FOUND)
-            yield pa.RecordBatch.from_pylist([{"lang": lang, "phrase": phrase, "n": n} for lang, phrase, n in phrases], FOUND)
+        for batch in batches:
+            for lang, numbers, words, hashes in zip(*batch.columns):
+                yield from found_in(lang.as_py(), np.frombuffer(numbers.as_buffer(), np.int32),
+                                    words.as_py().split(b" "), np.frombuffer(hashes.as_buffer(), np.uint64))
 
     return rows
 
@@ -160,10 +158,11 @@ def frequent_phrases(docs: DataFrame, least: int, longest: int) -> DataFrame:
     with the phrase of no words, whose ``n`` is the number of all its words.
     """
     spark, folder = docs.sparkSession, new_work_dir(docs.sparkSession, "phrases")
-    (docs.select(F.coalesce("lang", F.lit("und")).alias("lang"), F.coalesce("text", F.lit("")).cast("binary").alias("body"),
-                 (F.monotonically_increasing_id() % SHARDS).cast("int").alias("shard"))
+    block = "lang string, numbers binary, words binary, hashes binary"
+    (docs.select(F.coalesce("lang", F.lit("und")).alias("lang"), F.coalesce("text", F.lit("")).cast("binary").alias("body"))
+     .mapInArrow(_blocks, block).withColumn("shard", (F.monotonically_increasing_id() % SHARDS).cast("int"))
      .write.partitionBy("shard").parquet(f"{folder}/texts"))
-    texts = spark.read.schema("lang string, body binary, shard int").parquet(f"{folder}/texts")
+    texts = spark.read.schema(f"{block}, shard int").parquet(f"{folder}/texts")
     reached = np.full(1 << PLACE_BITS, NEVER, np.uint8)
     scan, end, watched = 0, SHARDS, None
     while scan < end:
@@ -187,7 +186,7 @@ def frequent_phrases(docs: DataFrame, least: int, longest: int) -> DataFrame:
 def _one_scan(shard: DataFrame, reached, scan: int, longest: int) -> DataFrame:
     def rows(batches):
         return _scan(np.frombuffer(zlib.decompress(reached.value), np.uint8), scan, longest)(batches)
-    return (shard.select("lang", "body").mapInArrow(rows, "lang string, phrase string, hash long, n long")
+    return (shard.drop("shard").mapInArrow(rows, "lang string, phrase string, hash long, n long")
             .withColumn("first", F.lit(scan)))
 
 
