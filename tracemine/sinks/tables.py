@@ -19,14 +19,14 @@ from pyspark.sql.types import StructType
 _MARK = "_commit-"
 
 
-def _fs(spark: SparkSession, path: str):
+def file_system(spark: SparkSession, path: str):
     jvm = spark.sparkContext._jvm
     p = jvm.org.apache.hadoop.fs.Path(path)
     return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), p
 
 
-def _list(spark: SparkSession, path: str) -> list[str]:
-    fs, p = _fs(spark, path)
+def file_names(spark: SparkSession, path: str) -> list[str]:
+    fs, p = file_system(spark, path)
     if not fs.exists(p):
         return []
     return sorted(s.getPath().getName() for s in fs.listStatus(p))
@@ -50,11 +50,11 @@ def input_fingerprint(spark: SparkSession, df: DataFrame, *parameters: str) -> s
         folders.setdefault(f.rsplit("/", 1)[0], []).append(f)
     parts = [str(FORMAT_VERSION), *parameters]
     for folder, members in sorted(folders.items()):
-        fs, p = _fs(spark, folder)
+        fs, p = file_system(spark, folder)
         status = {st.getPath().toString(): (st.getLen(), st.getModificationTime())
                   for st in fs.listStatus(p)}
         for f in members:
-            size, mtime = status[fs.makeQualified(_fs(spark, f)[1]).toString()]
+            size, mtime = status[fs.makeQualified(file_system(spark, f)[1]).toString()]
             parts.append(f"{f}|{size}|{mtime}")
     return hashlib.sha1("\n".join(parts).encode()).hexdigest()[:16]
 
@@ -67,7 +67,7 @@ class CommittedTable:
         self.root = root.rstrip("/")
 
     def committed(self) -> str | None:
-        marks = [n for n in _list(self.spark, self.root) if n.startswith(_MARK)]
+        marks = [n for n in file_names(self.spark, self.root) if n.startswith(_MARK)]
         return f"{self.root}/{marks[0][len(_MARK):]}" if marks else None
 
     def write(self, df: DataFrame, partition_by: list[str] | None = None) -> str:
@@ -79,7 +79,7 @@ class CommittedTable:
         if partition_by:
             writer = writer.partitionBy(*partition_by)
         writer.parquet(f"{self.root}/{attempt}")
-        fs, p = _fs(self.spark, f"{self.root}/{_MARK}{attempt}")
+        fs, p = file_system(self.spark, f"{self.root}/{_MARK}{attempt}")
         fs.create(p, False).close()
         return self.committed()
 
@@ -103,51 +103,38 @@ class VersionedTable:
     def version(self, n: int) -> CommittedTable:
         return CommittedTable(self.spark, f"{self.root}/v={n:012d}")
 
+    def _written(self) -> list[int]:
+        return [int(name[2:]) for name in file_names(self.spark, self.root) if name.startswith("v=")]
+
     def versions(self) -> list[int]:
-        out = []
-        for name in _list(self.spark, self.root):
-            if name.startswith("v=") and self.version(int(name[2:])).committed():
-                out.append(int(name[2:]))
-        return out
+        return [n for n in self._written() if self.version(n).committed()]
 
-    def latest_before(self, n: int) -> int | None:
-        earlier = [v for v in self.versions() if v < n]
-        return max(earlier) if earlier else None
+    def latest_before(self, n: int | None) -> int | None:
+        """The last committed version before ``n``; as the latest are tried first, few are looked at."""
+        earlier = (v for v in reversed(self._written()) if n is None or v < n)
+        return next((v for v in earlier if self.version(v).committed()), None)
 
     def latest(self) -> int | None:
-        vs = self.versions()
-        return max(vs) if vs else None
+        return self.latest_before(None)
+
+
+def published(feed: str) -> str:
+    """The path under which a streaming query finds what ``publish_once`` puts into ``feed``."""
+    return f"{feed.rstrip('/')}/batch-*"
 
 
 def publish_once(spark: SparkSession, df: DataFrame, feed: str, version: int) -> None:
-    """Add the rows of ``version`` to a feed folder read by a file stream, exactly once.
-
-    The rows are written to a staging attempt below ``feed/_staging``; each
-    finished part file is then moved into ``feed`` under a name fixed by the
-    version and the part file's own name, and a marker records the version
-    as published.  A retry after a crash reuses the first finished attempt
-    and only moves what is still missing, so no row is added twice.
-    Folders starting with ``_`` are ignored by Spark's file sources.
+    """Add the rows of ``version`` to a feed, all at once and exactly once.
+
+    The rows are written to a folder of their own, which is then renamed to its place in the
+    feed.  Readers of ``published(feed)`` see all its files or none; a version that is there
+    already is left alone.
     """
     feed = feed.rstrip("/")
-    marker = f"{feed}/_published/v={version:012d}"
-    fs, marker_path = _fs(spark, marker)
-    if fs.exists(marker_path):
+    fs, place = file_system(spark, f"{feed}/batch-{version:012d}")
+    if fs.exists(place):
         return
-    stage_root = f"{feed}/_staging/v={version:012d}"
-    done = [a for a in _list(spark, stage_root)
-            if a.startswith("attempt-") and _fs(spark, f"{stage_root}/{a}/_SUCCESS")[0]
-            .exists(_fs(spark, f"{stage_root}/{a}/_SUCCESS")[1])]
-    if done:
-        attempt = f"{stage_root}/{done[0]}"
-    else:
-        attempt = f"{stage_root}/attempt-{uuid.uuid4().hex}"
-        df.write.mode("errorifexists").parquet(attempt)
-    for name in _list(spark, attempt):
-        if not name.endswith(".parquet"):
-            continue
-        src_fs, src = _fs(spark, f"{attempt}/{name}")
-        _, dst = _fs(spark, f"{feed}/v{version:012d}-{name}")
-        if not src_fs.exists(dst):
-            src_fs.rename(src, dst)
-    fs.create(marker_path, False).close()
+    attempt = f"{feed}/_attempts/{uuid.uuid4().hex}"
+    df.write.parquet(attempt)
+    if not fs.rename(file_system(spark, attempt)[1], place):
+        raise OSError(f"could not publish version {version} in {feed}")

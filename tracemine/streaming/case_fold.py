@@ -26,9 +26,32 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 ORDER = ["event_time", "source_partition", "source_offset", "rel_pos"]
 STATE_DDL = "s_n long, s_last string, s_prev string, s_time_us long, s_batch long"
 ADDED_DDL = ("step_no long, prev_activity string, prev2_activity string, gap_us long")
+ADDED = [field.split()[0] for field in ADDED_DDL.split(", ")]
 LOG_COLUMNS = ["object_view", "case_id", "event_id", "activity", "event_time", "device"]
 
 
+def continue_case(rows: pd.DataFrame, known: tuple | None, order: list[str]) -> tuple[pd.DataFrame, tuple]:
+    """New rows of a case with their steps, and what is then known of it: rows, last two activities, last time."""
+    n0, last, prev, t0 = known or (0, None, None, None)
+    rows = rows.sort_values(order, kind="mergesort").reset_index(drop=True)
+    k = len(rows)
+    acts = rows["activity"].astype(object)
+    p1 = acts.shift(1)
+    p1.iloc[0] = last
+    p2 = acts.shift(2)
+    p2.iloc[0] = prev
+    if k > 1:
+        p2.iloc[1] = last
+    t_us = rows["event_time"].astype("datetime64[us]").astype("int64")
+    pt = pd.Series(t_us).shift(1).astype("Int64")
+    pt.iloc[0] = pd.NA if t0 is None else t0
+    steps = rows.assign(step_no=np.arange(n0 + 1, n0 + k + 1, dtype="int64"),
+                        prev_activity=p1.where(p1.notna(), None),
+                        prev2_activity=p2.where(p2.notna(), None),
+                        gap_us=pd.Series(t_us, dtype="Int64") - pt)
+    return steps, (int(n0 + k), acts.iloc[-1], acts.iloc[-2] if k > 1 else last, int(t_us.iloc[-1]))
+
+
 def _make_fold(order: list[str], columns: list[str], batch_col: str | None = None):
     """The per-case fold for rows sorted by ``order``, emitting ``columns`` plus the steps.
 
@@ -36,35 +59,16 @@ def _make_fold(order: list[str], columns: list[str], batch_col: str | None = Non
     case has already applied are skipped, so a batch delivered again adds
     nothing.
     """
-    out_cols = columns + ["step_no", "prev_activity", "prev2_activity", "gap_us"]
-
     def fold(key, pdfs: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
         pdf = pd.concat(list(pdfs), ignore_index=True)
-        n0, last, prev, t0, seen = state.get if state.exists else (0, None, None, None, None)
+        *known, seen = state.get if state.exists else (None, None)
         if batch_col is not None and seen is not None:
             pdf = pdf[pdf[batch_col] > seen]
         if pdf.empty:
             return
-        pdf = pdf.sort_values(order, kind="mergesort").reset_index(drop=True)
-        k = len(pdf)
-        acts = pdf["activity"].astype(object)
-        p1 = acts.shift(1)
-        p1.iloc[0] = last
-        p2 = acts.shift(2)
-        p2.iloc[0] = prev
-        if k > 1:
-            p2.iloc[1] = last
-        t_us = pdf["event_time"].astype("datetime64[us]").astype("int64")
-        pt = pd.Series(t_us).shift(1).astype("Int64")
-        pt.iloc[0] = pd.NA if t0 is None else t0
-        out = pdf.assign(step_no=np.arange(n0 + 1, n0 + k + 1, dtype="int64"),
-                         prev_activity=p1.where(p1.notna(), None),
-                         prev2_activity=p2.where(p2.notna(), None),
-                         gap_us=pd.Series(t_us, dtype="Int64") - pt)
-        batch = int(pdf[batch_col].max()) if batch_col is not None else None
-        state.update((int(n0 + k), acts.iloc[-1],
-                      acts.iloc[-2] if k > 1 else last, int(t_us.iloc[-1]), batch))
-        yield out[out_cols]
+        steps, known = continue_case(pdf, known if state.exists else None, order)
+        state.update((*known, int(pdf[batch_col].max()) if batch_col is not None else None))
+        yield steps[columns + ADDED]
 
     return fold
 

@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tracemine.operators import dfg as D
 from tracemine.operators import heuristics as H
-from tracemine.sinks.tables import VersionedTable
+from tracemine.sinks.tables import VersionedTable, published
 from tracemine.streaming.case_fold import ORDER, fold_cases
 from tracemine.streaming.stored_counts import merge_step_counts
 
@@ -61,7 +61,7 @@ def start_from_released(spark: SparkSession, feed: str, schema, root: str, check
                         model: ModelFn = dfg_model, on_update=None,
                         available_now: bool = True):
     """Fold a feed of released log rows into cases (state store) and keep models up to date."""
-    steps = fold_cases(spark.readStream.schema(schema).parquet(feed))
+    steps = fold_cases(spark.readStream.schema(schema).parquet(published(feed)))
 
     def body(batch: DataFrame, batch_id: int) -> None:
         update_models_from_steps(spark, root, batch, batch_id, ORDER, model, on_update)
@@ -95,7 +95,7 @@ def start_on_log(stream: DataFrame, to_log: Callable[[DataFrame], DataFrame], ro
 def start_case_steps(spark: SparkSession, feed: str, schema, out: str, checkpoint: str,
                      available_now: bool = True):
     """Fold a feed of released log rows into streamed case steps, written to ``out``."""
-    steps = fold_cases(spark.readStream.schema(schema).parquet(feed))
+    steps = fold_cases(spark.readStream.schema(schema).parquet(published(feed)))
     writer = (steps.writeStream.outputMode("append").format("parquet").option("path", out)
               .option("checkpointLocation", checkpoint))
     writer = writer.trigger(availableNow=True) if available_now else writer

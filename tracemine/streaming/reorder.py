@@ -15,7 +15,8 @@ Two release policies buffer the kept log rows:
   watermark); a window is released, sorted, once the watermark passes its
   end.
 * ``timer``: a row is late when its event time is before the watermark;
-  rows are released in event-time order once the watermark passes them.
+  the others are published for ``timed_release``, whose event-time timers
+  release them in order.
 
 Every output of micro-batch N is a version of a table committed once, so a
 replayed batch or a restart from the checkpoint writes nothing twice.  The
@@ -31,18 +32,22 @@ from pyspark.sql import functions as F
 
 from tracemine.operators.log import flatten_events
 from tracemine.operators.ordered import previous_max
-from tracemine.sinks.tables import VersionedTable
+from tracemine.sinks.tables import VersionedTable, publish_once
 
 ARRIVAL = ["ingestionTime", "source_partition", "source_offset"]
 ORDER = ["event_time", "source_partition", "source_offset", "rel_pos"]
 DELAY_US = 5 * 1_000_000
 WINDOW_US = 40 * 60 * 1_000_000
-KEPT_COLUMNS = ["object_view", "case_id", "event_id", "activity", "event_time", "device",
-                "source_partition", "source_offset", "rel_pos", "window_start", "window_end"]
+KEPT_DDL = ("object_view string, case_id string, event_id string, activity string, event_time timestamp, "
+            "device string, source_partition int, source_offset long, rel_pos int, "
+            "window_start timestamp, window_end timestamp")
+KEPT_COLUMNS = [field.split()[0] for field in KEPT_DDL.split(", ")]
+#: Rows released from a window, with their rank in it.
+RELEASED_DDL = f"{KEPT_DDL}, pos long"
 
 
 def _tables(spark: SparkSession, root: str) -> dict[str, VersionedTable]:
-    names = ["state", "kept", "buffer", "late", "on_time", "released", "released_counts"]
+    names = ["state", "kept", "buffer", "late", "on_time", "released"]
     return {n: VersionedTable(spark, f"{root}/{n}") for n in names}
 
 
@@ -100,10 +105,13 @@ def reorder_batch(spark: SparkSession, root: str, batch: DataFrame, batch_id: in
         is_late = F.col("event_time") < F.col("watermark")
     kept = log.where(~F.coalesce(is_late, F.lit(False))).select(*KEPT_COLUMNS)
     t["kept"].version(batch_id).write(kept)
+    if policy == "timer":
+        publish_once(spark, t["kept"].version(batch_id).read(), f"{root}/waiting", batch_id)
 
     batch_max = rows.agg(F.max("event_time").alias("m")).first()["m"]
     new_max = max([m for m in (prev_max, batch_max) if m is not None], default=None)
-    _release(spark, t, batch_id, prev_max, new_max, policy, delay_us)
+    if policy == "window":
+        _release(spark, t, batch_id, prev_max, new_max, delay_us)
     if on_release is not None and t["released"].version(batch_id).committed():
         on_release(t["released"].version(batch_id).read(), batch_id)
     t["state"].version(batch_id).write(
@@ -125,56 +133,30 @@ def _buffer(t: dict[str, VersionedTable], version: int) -> DataFrame | None:
 
 
 def _release(spark: SparkSession, t: dict[str, VersionedTable], version: int, prev_max, new_max,
-             policy: str, delay_us: int, final: bool = False) -> None:
+             delay_us: int, final: bool = False) -> None:
     buf = _buffer(t, version)
     if buf is None or (t["released"].version(version).committed()
                        and t["buffer"].version(version).committed()):
         return
     lo = _wm(prev_max, delay_us)
     hi = _wm(new_max, delay_us)
-    if policy == "window":
-        cond = F.lit(True) if final else (F.col("window_end") <= hi if hi is not None
-                                         else F.lit(False))
-        if lo is not None:
-            cond = cond & (F.col("window_end") > lo)
-        out = buf.where(cond).withColumn("pos", F.row_number().over(
-            Window.partitionBy("object_view", "window_start").orderBy(*ORDER)).cast("long"))
-        t["released"].version(version).write(out)
-        t["buffer"].version(version).write(buf.where(~cond))
-        return
-    cond = F.lit(True) if final else (F.col("event_time") < hi if hi is not None
-                                     else F.lit(False))
+    cond = F.lit(True) if final else (F.col("window_end") <= hi if hi is not None else F.lit(False))
     if lo is not None:
-        cond = cond & (F.col("event_time") >= lo)
-    batch = buf.where(cond)
-    t["buffer"].version(version).write(buf.where(~cond))
-    prev_counts_v = t["released_counts"].latest_before(version)
-    ranked = batch.withColumn("_r", F.row_number().over(
-        Window.partitionBy("object_view").orderBy(*ORDER)))
-    if prev_counts_v is not None:
-        prev_counts = t["released_counts"].version(prev_counts_v).read()
-        ranked = ranked.join(F.broadcast(prev_counts), "object_view", "left")
-    else:
-        ranked = ranked.withColumn("_done", F.lit(0).cast("long"))
-    out = ranked.withColumn("pos", (F.col("_r") + F.coalesce("_done", F.lit(0))).cast("long"))
-    out = out.drop("_r", "_done")
+        cond = cond & (F.col("window_end") > lo)
+    out = buf.where(cond).withColumn("pos", F.row_number().over(
+        Window.partitionBy("object_view", "window_start").orderBy(*ORDER)).cast("long"))
     t["released"].version(version).write(out)
-    counts = out.groupBy("object_view").agg(F.max("pos").alias("_done"))
-    if prev_counts_v is not None:
-        counts = (counts.unionByName(t["released_counts"].version(prev_counts_v).read())
-                  .groupBy("object_view").agg(F.max("_done").alias("_done")))
-    t["released_counts"].version(version).write(counts)
+    t["buffer"].version(version).write(buf.where(~cond))
 
 
-def finish(spark: SparkSession, root: str, policy: str = "window",
-           delay_us: int = DELAY_US, on_release=None) -> None:
-    """Release every row still buffered once the input has ended."""
+def finish(spark: SparkSession, root: str, delay_us: int = DELAY_US, on_release=None) -> None:
+    """Release every row still in a window once the input has ended."""
     t = _tables(spark, root)
     last = t["state"].latest()
     if last is None:
         return
     max_time = t["state"].version(last).read().first()["max_time"]
-    _release(spark, t, last + 1, max_time, None, policy, delay_us, final=True)
+    _release(spark, t, last + 1, max_time, None, delay_us, final=True)
     if on_release is not None and t["released"].version(last + 1).committed():
         on_release(t["released"].version(last + 1).read(), last + 1)
 
