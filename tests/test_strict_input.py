@@ -2,12 +2,14 @@
 
 import datetime as dt
 
+import pytest
 from pyspark.sql import functions as F
 
 from tracemine.sinks.export import model_record_value
 from tracemine.sinks.store import STORE_COLUMNS, upsert_latest_models
 from tracemine.session import new_work_dir
-from tracemine.sources.events_json import explode_event_batches, parse_strict, read_event_topic
+from tracemine.sources import events_json
+from tracemine.sources.events_json import decode_event_files, explode_event_batches, parse_strict, read_event_topic
 from tracemine.streaming.sources import folder_stream, start_setting_aside
 
 EVENT = '{"id":"e1","type":"pack","time":"2026-03-02T00:00:00.000000Z","attributes":[],"relationships":[]}'
@@ -22,8 +24,31 @@ def test_event_arrays(spark):
     assert dict(map(tuple, got)) == {1: 1, 2: 2, 8: 1}
 
 
+@pytest.mark.parametrize("whole_bytes", [10, events_json.WHOLE_BYTES])
+def test_arrays_cut_into_events_give_the_same_rows(spark, monkeypatch, whole_bytes):
+    monkeypatch.setattr(events_json, "WHOLE_BYTES", whole_bytes)
+    text = EVENT.replace('"attributes":[]', '"attributes":[{"name":"kg, \\"net\\" [","value":1.50}]')
+    lines = [f" [ {text} ,{text.replace('e1', 'e2')}, null, 7 ]\n", "[ ]", "[1,]", f"[{text} {text}]", f"[{text}", f"[{text}]]", "[NaN]", text, None]
+    batches = spark.createDataFrame([(i, "gw", None, p) for i, p in enumerate(lines)],
+                                    "batch_id long, device string, received_at timestamp, payload string")
+    rows = explode_event_batches(batches).orderBy("batch_id", "pos").collect()
+    assert [(r.batch_id, r.pos, r.id) for r in rows] == [(0, 0, "e1"), (0, 1, "e2"), (0, 2, None), (0, 3, None)]
+    assert [tuple(a) for a in rows[1].attributes] == [('kg, "net" [', "1.50")]
+    assert explode_event_batches(batches, exact_attributes=False).count() == 4
+    with pytest.raises(Exception, match="not a JSON array of events: 3"):
+        decode_event_files(batches.selectExpr("string(batch_id) file_name", "payload content").where("file_name = '3'"), "gw").collect()
+
+
+def test_an_array_too_long_to_parse_whole(spark):
+    n = 1_400_000
+    long = F.concat(F.lit("["), F.repeat(F.lit(EVENT + ","), n - 1), F.lit(EVENT + "]"))  # 150 MB
+    batches = spark.range(1).select(F.col("id").alias("batch_id"), F.lit("gw").alias("device"), F.current_timestamp().alias("received_at"),
+                                    long.alias("payload"))
+    assert explode_event_batches(batches).agg(F.count("id"), F.max("pos")).first() == (n, n - 1)
+
+
 def test_strict_values(spark):
-    texts = ["1", " {} ", "{}x", "", None, '"#end#"', '1,"#end#"', "nul"]
+    texts = ["1", " {} ", "{}x", "", None, '"#end#"', '{},"#end#"] junk', "nul"]
     df = spark.createDataFrame([(t,) for t in texts], "t string")
     assert [r[0] for r in df.select(parse_strict("t").isNotNull()).collect()] == [True, True, False, False, False, True, False, False]
 
