@@ -6,6 +6,8 @@ import pytest
 
 from tests.compare import assert_same, duck, spark_rows
 from tracemine.operators.alarms import alarm_correlation
+from tracemine.operators.linked import linked_objects
+from tracemine.operators.redelivery import drop_redeliveries
 from tracemine.operators.variants import trace_variants
 from tracemine.plans import analysis, analysis_sql, ingest, mining, mining_sql
 
@@ -92,9 +94,40 @@ def test_events_at_both_ends_of_the_interval_count(spark):
 
 @pytest.mark.parametrize("folder", FOLDERS)
 def test_dropping_redeliveries_twice_changes_nothing(spark, data_root, folder):
-    from tracemine.operators.redelivery import drop_redeliveries
     once = analysis.drop_redeliveries(spark, f"{data_root}/{folder}")
     rows = spark_rows(once)[1]
     assert sorted(map(repr, spark_rows(drop_redeliveries(once))[1])) == sorted(map(repr, rows))
     ids = [dict(r[2])["id"] for r in rows if r[2] and dict(r[2])["id"] is not None]
     assert len(ids) == len(set(ids)) == mining.read_envelopes(spark, f"{data_root}/{folder}").select("document.id").dropna().distinct().count()
+
+
+def _groups(rows) -> set[tuple]:
+    """Rows as expected of linked_objects, from (view, case, partition, offset), by merging groups."""
+    group, envelopes = {}, {}
+    for view, case, *place in rows:
+        if view in ("order", "item", "parcel"):
+            group.setdefault((view, case), {(view, case)})
+            envelopes.setdefault(tuple(place), []).append((view, case))
+    for first, *others in envelopes.values():
+        for other in others:
+            if group[other] is not group[first]:
+                merged = group[first] | group[other]
+                group.update(dict.fromkeys(merged, merged))
+    return {(*thing, *min(members), len(members)) for thing, members in group.items()}
+
+
+@pytest.mark.parametrize("folder", FOLDERS)
+def test_linked_objects_equal_merged_groups(spark, data_root, folder):
+    tables = f"{data_root}/{folder}"
+    log = mining.event_log(spark, tables).select("object_view", "case_id", "source_partition", "source_offset").collect()
+    found = list(map(tuple, analysis.linked_objects(spark, tables).collect()))
+    assert len(found) == len(set(found)) and set(found) == _groups(log)
+
+
+def test_long_chains_and_stars_are_one_group(spark):
+    chain = [("order" if n % 2 else "item", f"{n * 37 % 101:03d}", 0, place) for place in range(100) for n in (place, place + 1)]
+    star = [("parcel", name, 1, i) for i in range(60) for name in ("hub", f"p{i}")]
+    rows = chain + star + [("machine", "m", 0, 5), ("machine", "m", 1, 5), ("order", "alone", 2, 0)]
+    log = spark.createDataFrame(rows, "object_view string, case_id string, source_partition int, source_offset long")
+    found = set(map(tuple, linked_objects(log).collect()))
+    assert found == _groups(rows) and sorted({r[4] for r in found}) == [1, 61, 101]
