@@ -4,11 +4,10 @@ A miner is a function from a DataFrame of case steps (one row per log row
 with ``prev_activity``, ``prev2_activity``, ``gap_us`` and ``step_no``) to a
 DataFrame with an ``object_view`` column.  Each of its rows gets the header
 of its view; views for which the miner returns nothing are left out.  Miners
-are DataFrame functions, so they scale with the steps; per-case Python code
-would put a whole (possibly huge) case into one call and is not offered.  On
-a stream, any function of the step counts can be passed as the ``model`` of
-``tracemine.streaming.models.update_models``; it is then rerun, per
-micro-batch, for the views the batch touched.
+are DataFrame functions, so they scale with the steps.  On a stream, any
+function of the step counts can be passed as the ``model`` of
+``tracemine.streaming.models``; ``tracemine.streaming.live_miner`` runs code
+that looks at the events of a case one by one.
 """
 
 from __future__ import annotations
