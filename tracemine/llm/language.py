@@ -16,6 +16,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.functions import arrow_udf
 
+from tracemine.llm.tables import smallest_hashes
+
 WINDOW, WIDTHS, FILTERS, DEPTH = 256, (2, 3, 4), 16, 8
 #: Labelled documents that the network is trained on, at most (those with the smallest hashes),
 #: and windows taken from each, evenly spread over its text.
@@ -131,7 +133,7 @@ def _softmax(x: np.ndarray) -> np.ndarray:
 def train(docs: DataFrame, rows: int = TRAINING_ROWS) -> ByteNetwork:
     """Train on the texts and non-null ``lang`` of ``docs``.
 
-    Blank texts take no part.  Without any labelled text the network knows no language and
+    Blank texts take no part, and copies count once.  Without any labelled text the network knows no language and
     answers ``und``.
     """
     def spread(texts: pa.Array) -> pa.Array:
@@ -141,10 +143,9 @@ def train(docs: DataFrame, rows: int = TRAINING_ROWS) -> ByteNetwork:
             out.append([cut[i].tobytes() for i in sorted({len(cut) * k // TRAINING_WINDOWS for k in range(TRAINING_WINDOWS)})])
         return pa.array(out, pa.list_(pa.binary()))
 
-    chosen = (docs.where("lang is not null and trim(text) <> ''")
-              .select("lang", arrow_udf(spread, "array<binary>")("text").alias("cut"),
-                      F.xxhash64("text", "lang").alias("order"))
-              .orderBy("order", "lang").limit(rows).toPandas())
+    labelled = docs.select("text", "lang").where("lang is not null and trim(text) <> ''")
+    chosen = (smallest_hashes(labelled, ["text", "lang"], rows)
+              .select("lang", arrow_udf(spread, "array<binary>")("text").alias("cut")).orderBy("lang", "cut").toPandas())
     languages = sorted(chosen["lang"].unique())
     network = ByteNetwork(languages)
     if languages:

@@ -35,3 +35,17 @@ def stored(df: DataFrame) -> DataFrame:
     """Cut the lineage with a reliable checkpoint in the shared checkpoint folder."""
     checkpoint_root(df.sparkSession)
     return df.checkpoint()
+
+
+def smallest_hashes(df: DataFrame, columns: list[str], most: int) -> DataFrame:
+    """Distinct rows with the smallest hashes of ``columns``, at most ``most``: a stable sample.
+
+    The number of distinct hashes is estimated first, and only rows below a cutoff that leaves
+    about a quarter more than needed are sorted.  What is gathered thus doesn't grow with the
+    table, its partitions or its copies.
+    """
+    order = F.xxhash64(*columns)
+    distinct = df.agg(F.approx_count_distinct(order, 0.02)).first()[0]
+    share = min(1.0, 1.25 * most / max(1, distinct) + 100 / max(1, distinct))
+    below = df.withColumn("_order", order).where(F.col("_order") <= int((share - 0.5) * (2**64 - 2**12)))
+    return below.dropDuplicates(["_order"]).orderBy("_order").limit(most).drop("_order")
