@@ -16,7 +16,10 @@ FOLDERS = ["sf0.01", "odd"]
 
 @pytest.mark.parametrize("folder", FOLDERS)
 @pytest.mark.parametrize("name,sql", [("trace_variants", analysis_sql.TRACE_VARIANTS_SQL),
-                                      ("drop_redeliveries", analysis_sql.DROP_REDELIVERIES_SQL)])
+                                      ("drop_redeliveries", analysis_sql.DROP_REDELIVERIES_SQL),
+                                      ("delay_factors", analysis_sql.DELAY_FACTORS_SQL),
+                                      ("waiting_by_hour", analysis_sql.WAITING_BY_HOUR_SQL),
+                                      ("machine_handovers", analysis_sql.MACHINE_HANDOVERS_SQL)])
 def test_job_matches_sql(spark, data_root, folder, name, sql):
     tables = f"{data_root}/{folder}"
     assert_same(getattr(analysis, name)(spark, tables), duck(tables, ["ocel_envelopes"]), sql)
