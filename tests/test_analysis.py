@@ -6,6 +6,7 @@ import pytest
 
 from tests.compare import assert_same, duck, spark_rows
 from tracemine.operators.alarms import alarm_correlation
+from tracemine.operators.forecast import forecast, next_activities
 from tracemine.operators.linked import linked_objects
 from tracemine.operators.redelivery import drop_redeliveries
 from tracemine.operators.variants import trace_variants
@@ -134,3 +135,37 @@ def test_long_chains_and_stars_are_one_group(spark):
     log = spark.createDataFrame(rows, "object_view string, case_id string, source_partition int, source_offset long")
     found = set(map(tuple, linked_objects(log).collect()))
     assert found == _groups(rows) and sorted({r[4] for r in found}) == [1, 61, 101]
+
+
+@pytest.mark.parametrize("folder", FOLDERS)
+def test_forecasts_beat_the_usual_successor(spark, data_root, folder):
+    tables = f"{data_root}/{folder}"
+    con = duck(tables, ["ocel_envelopes"])
+    found = analysis.next_activity(spark, tables).toPandas()
+    con.register("found", found)
+    new = f"event_time >= TIMESTAMPTZ '{analysis.CHECKED_FROM}'"
+    rows, views, checked, right, usual, chance = con.execute(mining_sql._LOG + f""",
+        followed AS (SELECT *, lead(activity) OVER (PARTITION BY object_view, case_id ORDER BY step_no) AS next FROM steps),
+        past AS (SELECT object_view, source AS activity, target AS usual FROM (
+                   SELECT object_view, prev_activity AS source, activity AS target, count(*) AS n FROM steps
+                   WHERE NOT {new} AND prev_activity IS NOT NULL GROUP BY ALL)
+                 QUALIFY row_number() OVER (PARTITION BY object_view, source ORDER BY n DESC, target) = 1)
+        SELECT count(*), count(*) FILTER ((next_activity IS NULL) <> (object_view NOT IN (SELECT object_view FROM log WHERE NOT {new}))),
+               count(next) FILTER (next_activity IS NOT NULL), count(*) FILTER (next = next_activity), count(*) FILTER (next = usual),
+               avg(probability) FILTER (next IS NOT NULL)
+        FROM followed JOIN found USING (object_view, case_id, step_no, activity)
+        LEFT JOIN past USING (object_view, activity) WHERE {new}""").fetchone()
+    assert rows == len(found) == con.execute(mining_sql._LOG + f"SELECT count(*) FROM steps WHERE {new}").fetchone()[0] and views == 0
+    assert right >= usual and abs(chance - right / checked) < 0.1
+
+
+def test_forecasts_go_by_the_path(spark):
+    # made-up cases: what follows b depends on what came before it
+    counts = spark.createDataFrame([("v", None, None, "a", 50), ("v", None, None, "c", 60), ("v", None, "a", "b", 50), ("v", None, "c", "b", 60),
+                                    ("v", "a", "b", "x", 50), ("v", "c", "b", "y", 60)],
+                                   "object_view string, prev2_activity string, prev_activity string, activity string, n long")
+    steps = spark.createDataFrame([("v", "a", "b"), ("v", "c", "b"), ("v", "new", "b"), ("v", None, "a"), ("v", "b", "x"), ("w", None, "a")],
+                                  "object_view string, prev_activity string, activity string")
+    got = {tuple(r)[:3]: r.next_activity for r in forecast(steps, next_activities(counts)).collect()}
+    assert got == {("v", "a", "b"): "x", ("v", "c", "b"): "y", ("v", "new", "b"): "y", ("v", None, "a"): "b", ("v", "b", "x"): "b",
+                   ("w", None, "a"): None}
