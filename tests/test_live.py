@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from tracemine.session import new_work_dir
 from tracemine.sinks.feed import add_files, write_in_order
 from tracemine.sinks.tables import publish_once, published
-from tracemine.streaming import event_store, live_miner, models, reorder, timed_release
+from tracemine.streaming import event_store, live_miner, models, reorder, stalled, timed_release
 from tracemine.streaming.sources import folder_stream
 
 START = dt.datetime(2024, 5, 6)
@@ -141,3 +141,25 @@ def test_a_version_is_published_once(spark):
         publish_once(spark, spark.range(n).repartition(3), feed, 0)
     publish_once(spark, spark.range(2), feed, 1)
     assert spark.read.parquet(published(feed)).count() == 7
+
+
+def test_alerts_come_while_an_order_is_stalled(spark):
+    work, hour, place = new_work_dir(spark, "test-stalled"), 3600, itertools.count()
+
+    def alerts_after(version: int, *events) -> set[tuple]:
+        """Publish made-up released rows of (view, order, activity, hour), run the query again and read its alerts."""
+        rows = [(view, case, None, activity, at(h * hour), "d", 0, next(place), 0, at(h * hour), at(h * hour + 2400), 1)
+                for view, case, activity, h in events]
+        publish_once(spark, spark.createDataFrame(rows, reorder.RELEASED_DDL), f"{work}/released", version)
+        stalled.start(spark, f"{work}/released", f"{work}/out", f"{work}/checkpoint").awaitTermination()
+        found = stalled.alerts(spark, f"{work}/out").collect()
+        assert len(found) == len({(r.case_id, r.stalled_since) for r in found})
+        return {(r.case_id, (r.stalled_since - START).total_seconds() / hour, r.activity,
+                 r.resumed_at and (r.resumed_at - START).total_seconds() / hour) for r in found}
+
+    assert alerts_after(0, ("order", "a", "packed", 0), ("Order", "b", " Delivered ", 0), ("order", "c", "packed", 0), ("order", "c", "packed", 0),
+                        ("item", "i", "packed", 0)) == set()
+    assert alerts_after(1, ("order", "c", "sent", 8), ("machine", "m", "started", 9)) == {("a", 0, "packed", None)}
+    assert alerts_after(2, ("order", "a", "sent", 12), ("order", "b", "returned", 12), ("machine", "m", "started", 16)) == {("a", 0, "packed", 12)}
+    assert alerts_after(3, ("order", "a", "delivered", 30), ("machine", "m", "started", 60)) == {
+        ("a", 0, "packed", 12), ("a", 12, "sent", 30), ("c", 8, "sent", None)}
