@@ -19,6 +19,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StatefulProcessor
 
+from tracemine.session import state_store
 from tracemine.sinks.tables import VersionedTable, publish_once, published
 from tracemine.streaming.reorder import DELAY_US, KEPT_DDL, ORDER
 
@@ -97,10 +98,11 @@ def start(spark: SparkSession, root: str, checkpoint: str, delay_us: int = DELAY
     ``reorder.read_output(spark, root, "released")`` has them, with ``pos``, their rank in the view.
     """
     kept = spark.readStream.schema(KEPT_DDL).parquet(published(f"{root}/waiting"))
-    out, totals = VersionedTable(spark, f"{root}/released"), VersionedTable(spark, f"{root}/released_totals")
+    due, out, totals = (VersionedTable(spark, f"{root}/{name}") for name in ("due", "released", "released_totals"))
 
     def body(batch: DataFrame, version: int) -> None:
-        out.version(version).write(_numbered(spark, batch, totals, version, slice_us))
+        due.version(version).write(batch)  # stored first: each further look at the micro-batch would run its timers again
+        out.version(version).write(_numbered(spark, due.version(version).read(), totals, version, slice_us))
         counts = out.version(version).read().groupBy("object_view").agg(F.max("pos").alias("done"))
         last = totals.latest_before(version)
         if last is not None:
@@ -109,7 +111,8 @@ def start(spark: SparkSession, root: str, checkpoint: str, delay_us: int = DELAY
 
     writer = (timed_release(kept, delay_us, slice_us).writeStream.outputMode("append").foreachBatch(body)
               .option("checkpointLocation", checkpoint))
-    return (writer.trigger(availableNow=True) if available_now else writer).start()
+    with state_store(spark):
+        return (writer.trigger(availableNow=True) if available_now else writer).start()
 
 
 def close(spark: SparkSession, root: str) -> None:
