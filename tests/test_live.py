@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from tracemine.session import new_work_dir
 from tracemine.sinks.feed import add_files, write_in_order
 from tracemine.sinks.tables import publish_once, published
-from tracemine.streaming import event_store, live_miner, models, reorder, stalled, timed_release
+from tracemine.streaming import event_store, live_miner, models, reorder, stalled, stored_counts, timed_release
 from tracemine.streaming.sources import folder_stream
 
 START = dt.datetime(2024, 5, 6)
@@ -163,3 +163,29 @@ def test_alerts_come_while_an_order_is_stalled(spark):
     assert alerts_after(2, ("order", "a", "sent", 12), ("order", "b", "returned", 12), ("machine", "m", "started", 16)) == {("a", 0, "packed", 12)}
     assert alerts_after(3, ("order", "a", "delivered", 30), ("machine", "m", "started", 60)) == {
         ("a", 0, "packed", 12), ("a", 12, "sent", 30), ("c", 8, "sent", None)}
+
+
+def test_timers_run_whatever_state_store_the_session_uses(spark):
+    key, work = "spark.sql.streaming.stateStore.providerClass", new_work_dir(spark, "test-state-store")
+    before, other = spark.conf.get(key), "org.apache.spark.sql.execution.streaming.state.HDFSBackedStateStoreProvider"
+    row = ("order", "a", "e", "packed", at(0), "d", 0, 0, 0, at(0), at(2400), 1)
+    publish_once(spark, spark.createDataFrame([row], reorder.RELEASED_DDL), f"{work}/released", 0)
+    spark.conf.set(key, other)
+    try:
+        stalled.start(spark, f"{work}/released", f"{work}/out", f"{work}/checkpoint").awaitTermination()
+        assert spark.conf.get(key) == other
+    finally:
+        spark.conf.set(key, before)
+
+
+def test_cases_take_the_source_batches_of_a_micro_batch_in_turn(spark):
+    """Time runs backwards from one source batch to the next; the first comes again at the end."""
+    work = new_work_dir(spark, "test-source-batches")
+    first, second, third = ([(4096 * b + i, 0, (f"e{b}{i}", a, at(100 - 10 * b + i), None, [("o", "order")]), "d", at(0))
+                             for i, a in enumerate(activities)] for b, activities in enumerate(("ab", "cd", "e")))
+    for rows in (first + second, third + first):
+        df = spark.createDataFrame(rows, ENVELOPE_DDL).coalesce(1)
+        df.write.mode("append").parquet(f"{work}/feed")
+        stored_counts.start_offset_batches(folder_stream(spark, f"{work}/feed", df.schema), f"{work}/out", f"{work}/c").awaitTermination()
+    got = stored_counts.latest_step_counts(spark, f"{work}/out").select("prev2_activity", "prev_activity", "activity", "n").collect()
+    assert {tuple(r) for r in got} == {(None, None, "a", 1), (None, "a", "b", 1), ("a", "b", "c", 1), ("b", "c", "d", 1), ("c", "d", "e", 1)}

@@ -1,91 +1,107 @@
-"""Per-case predecessor state in Spark's state store.
-
-``fold_cases`` groups a stream of released log rows by case and, with
-``applyInPandasWithState``, gives each row its step number, two predecessors
-and gap, continuing from the case's state (step count, last two activities,
-last time).  The state lives in the streaming state store (RocksDB when
-configured), keyed by case, so a micro-batch touches only the cases it
-carries; cases never expire.  Within a micro-batch a case's rows are sorted
-by case order before folding; across micro-batches they arrive in release
-order, which is case order.
+"""Cases continued from micro-batch to micro-batch.
+
+``continue_cases`` gives the log rows of a micro-batch their step numbers, predecessors and gaps,
+as ``operators.counts.case_steps`` does, going on from what earlier micro-batches left of each
+case: its number of rows, last two activities and last time.  Cases never expire.  All of it is
+joins and windows, so a micro-batch costs what its rows cost, however many cases they belong to,
+and a very long case is split.
+
+What is known of the cases is a table with a version per micro-batch, so a micro-batch that is run
+again starts from the same knowledge.  A version holds the cases that changed; now and then one
+with all cases is written, and earlier versions are no longer read.
 """
 
 from __future__ import annotations
 
-import sys
-from collections.abc import Iterator
+from collections.abc import Sequence
 
-import numpy as np
-import pandas as pd
-from pyspark import cloudpickle
-from pyspark.sql import DataFrame
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
+from tracemine.operators import counts as C
+from tracemine.sinks.tables import VersionedTable
 
 ORDER = ["event_time", "source_partition", "source_offset", "rel_pos"]
-STATE_DDL = "s_n long, s_last string, s_prev string, s_time_us long, s_batch long"
-ADDED_DDL = ("step_no long, prev_activity string, prev2_activity string, gap_us long")
-ADDED = [field.split()[0] for field in ADDED_DDL.split(", ")]
 LOG_COLUMNS = ["object_view", "case_id", "event_id", "activity", "event_time", "device"]
+KNOWN_DDL = ("object_view string, case_id string, k_n long, k_last string, k_prev string, "
+             "k_time_us long, k_batch long")
+KNOWN = [field.split()[0] for field in KNOWN_DDL.split(", ")]
+#: So many versions with changed cases are read at most.
+CHANGES = 16
+
+
+def _newest(cases: DataFrame) -> DataFrame:
+    """The newest entry of each case: the one with most rows."""
+    return cases.groupBy(*C.CASE).agg(F.max(F.struct(*KNOWN[2:])).alias("k")).select(*C.CASE, "k.*")
+
+
+class KnownCases:
+    """What is known of all cases, below ``root``."""
+
+    def __init__(self, spark: SparkSession, root: str):
+        self.spark = spark
+        self.all, self.changed = VersionedTable(spark, f"{root}/cases/all"), VersionedTable(spark, f"{root}/cases/changed")
 
+    def before(self, version: int) -> DataFrame | None:
+        """One row per case, as it stood before micro-batch ``version``; none before the first."""
+        whole = self.all.latest_before(version)
+        parts = [] if whole is None else [self.all.version(whole).read()]
+        parts += [self.changed.version(v).read() for v in self.changed.versions(-1 if whole is None else whole, version)]
+        if not parts:
+            return None
+        known = parts[0]
+        for part in parts[1:]:
+            known = known.unionByName(part)
+        return _newest(known) if len(parts) > 1 else known
 
-def continue_case(rows: pd.DataFrame, known: tuple | None, order: list[str]) -> tuple[pd.DataFrame, tuple]:
-    """New rows of a case with their steps, and what is then known of it: rows, last two activities, last time."""
-    n0, last, prev, t0 = known or (0, None, None, None)
-    rows = rows.sort_values(order, kind="mergesort").reset_index(drop=True)
-    k = len(rows)
-    acts = rows["activity"].astype(object)
-    p1 = acts.shift(1)
-    p1.iloc[0] = last
-    p2 = acts.shift(2)
-    p2.iloc[0] = prev
-    if k > 1:
-        p2.iloc[1] = last
-    t_us = rows["event_time"].astype("datetime64[us]").astype("int64")
-    pt = pd.Series(t_us).shift(1).astype("Int64")
-    pt.iloc[0] = pd.NA if t0 is None else t0
-    steps = rows.assign(step_no=np.arange(n0 + 1, n0 + k + 1, dtype="int64"),
-                        prev_activity=p1.where(p1.notna(), None),
-                        prev2_activity=p2.where(p2.notna(), None),
-                        gap_us=pd.Series(t_us, dtype="Int64") - pt)
-    return steps, (int(n0 + k), acts.iloc[-1], acts.iloc[-2] if k > 1 else last, int(t_us.iloc[-1]))
-
-
-def _make_fold(order: list[str], columns: list[str], batch_col: str | None = None):
-    """The per-case fold for rows sorted by ``order``, emitting ``columns`` plus the steps.
-
-    With ``batch_col`` (a source batch number), rows of a source batch the
-    case has already applied are skipped, so a batch delivered again adds
-    nothing.
+    def add(self, steps: DataFrame, version: int, batch_col: str | None = None) -> None:
+        """Note the cases of the continued ``steps`` of micro-batch ``version``."""
+        last = F.struct("step_no", "activity", "prev_activity", F.unix_micros("event_time"),
+                        (F.col(batch_col) if batch_col else F.lit(None)).cast("long"))
+        changed = steps.groupBy(*C.CASE).agg(F.max(last).alias("k")).select(*C.CASE, "k.*").toDF(*KNOWN)
+        self.changed.version(version).write(changed)
+        whole = self.all.latest_before(version)
+        if len(self.changed.versions(-1 if whole is None else whole, version + 1)) >= CHANGES:
+            self.all.version(version).write(self.before(version + 1))
+
+
+def continue_cases(log: DataFrame, known: DataFrame | None, order: Sequence[str] = ORDER,
+                   batch_col: str | None = None) -> DataFrame:
+    """The log rows with ``step_no``, ``prev_activity``, ``prev2_activity`` and ``gap_us``.
+
+    ``batch_col`` names a source batch number: a case takes its rows by source batch first, and
+    rows of a source batch that it has already applied are skipped.
     """
-    def fold(key, pdfs: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-        pdf = pd.concat(list(pdfs), ignore_index=True)
-        *known, seen = state.get if state.exists else (None, None)
-        if batch_col is not None and seen is not None:
-            pdf = pdf[pdf[batch_col] > seen]
-        if pdf.empty:
-            return
-        steps, known = continue_case(pdf, known if state.exists else None, order)
-        state.update((*known, int(pdf[batch_col].max()) if batch_col is not None else None))
-        yield steps[columns + ADDED]
-
-    return fold
-
-
-def fold_cases(log: DataFrame, order: list[str] | None = None,
-               batch_col: str | None = None) -> DataFrame:
-    """Streamed steps of a stream of log rows, each case continued from its state.
-
-    ``order`` (default: time, then source position) sorts a case's rows within
-    a micro-batch; its columns are carried to the output with the log columns.
-    ``batch_col`` names a source batch number; each source batch must arrive
-    within one micro-batch, and one delivered again is skipped.
+    if known is not None:
+        known = known.join(log.select(*C.CASE).distinct(), C.CASE, "left_semi")
+        if batch_col:
+            log = (log.join(known.select(*C.CASE, "k_batch"), C.CASE, "left")
+                   .where(F.col("k_batch").isNull() | (F.col(batch_col) > F.col("k_batch"))).drop("k_batch"))
+    steps = C.case_steps(log, order=[*([batch_col] if batch_col else []), *order])
+    if known is None:
+        return steps
+    first, second = F.col("step_no") == 1, F.col("step_no") == 2
+    return steps.join(known.drop("k_batch"), C.CASE, "left").select(
+        *log.columns,
+        (F.col("step_no") + F.coalesce("k_n", F.lit(0))).alias("step_no"),
+        F.when(first, F.col("k_last")).otherwise(F.col("prev_activity")).alias("prev_activity"),
+        F.when(first, F.col("k_prev")).when(second, F.col("k_last")).otherwise(F.col("prev2_activity")).alias("prev2_activity"),
+        F.when(first, F.unix_micros("event_time") - F.col("k_time_us")).otherwise(F.col("gap_us")).alias("gap_us"))
+
+
+def follow_cases(spark: SparkSession, root: str, log: DataFrame, version: int, order: Sequence[str] = ORDER,
+                 batch_col: str | None = None) -> DataFrame:
+    """The continued steps of micro-batch ``version``, stored below ``root``; its cases are noted.
+
+    The rows are stored before they are looked at more than once: a micro-batch would be read and
+    decoded anew each time.
     """
-    order = list(order or ORDER)
-    columns = list(dict.fromkeys(LOG_COLUMNS + order + ([batch_col] if batch_col else [])))
-    rows = log.select(*columns)
-    ddl = ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in rows.schema.fields)
-    return rows.groupBy("object_view", "case_id").applyInPandasWithState(
-        _make_fold(order, columns, batch_col), f"{ddl}, {ADDED_DDL}", STATE_DDL, "append",
-        GroupStateTimeout.NoTimeout)
+    steps = VersionedTable(spark, f"{root}/steps").version(version)
+    cases = KnownCases(spark, root)
+    if not steps.committed():
+        columns = list(dict.fromkeys([*LOG_COLUMNS, *order, *([batch_col] if batch_col else [])]))
+        rows = VersionedTable(spark, f"{root}/rows").version(version)
+        rows.write(log.select(*columns))
+        steps.write(continue_cases(rows.read(), cases.before(version), order, batch_col))
+    cases.add(steps.read(), version, batch_col)
+    return steps.read()

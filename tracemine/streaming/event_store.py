@@ -1,58 +1,26 @@
 """Mining an event store that is already in use: its stored documents first, then its changes.
 
-The stored documents are read once, as a batch: their cases are mined like any log, and the last
-steps of each case become the initial state of the stream that follows the changes.  What was
-taken from the store is written before the stream starts, so a restart doesn't read it again,
-and the stream's checkpoint tells which changes are done.
+The stored documents are read once, as a batch: their cases are mined like any log, and the stream
+that follows the changes continues them.  What was taken from the store is written before the
+stream starts, so a restart doesn't read it again, and the stream's checkpoint tells which changes
+are done.
 
 Cases are in order of arrival: stored documents by event time, then changes as they come.
 """
 
 from __future__ import annotations
 
-import sys
-
-import pandas as pd
-from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import StatefulProcessor
 
-from tracemine.operators import counts as C
 from tracemine.operators.log import flatten_events
-from tracemine.sinks.tables import CommittedTable
+from tracemine.sinks.tables import VersionedTable
 from tracemine.sources import changes as CH
-from tracemine.streaming.case_fold import ADDED, ADDED_DDL, LOG_COLUMNS, continue_case
 from tracemine.streaming.changes import log_of_changes
-from tracemine.streaming.models import ModelFn, dfg_model, update_models_from_steps
-
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
+from tracemine.streaming.models import ModelFn, dfg_model, update_models
 
 #: Order of arrival: stored documents (0) by time, collection and id, changes (1) by time and token.
 ARRIVAL = ["part", "at", "place", "entry", "rel_pos"]
-ARRIVAL_DDL = "part int, at timestamp, place string, entry string, rel_pos int"
-CASE_DDL = "n_events long, last_activity string, prev_activity string, last_us long"
-LOG_DDL = "object_view string, case_id string, event_id string, activity string, event_time timestamp, device string"
-
-
-class _KnownCases(StatefulProcessor):
-    """Continues cases, those of the stored documents included."""
-
-    def init(self, handle) -> None:
-        self.case = handle.getValueState("case", CASE_DDL)
-
-    def handleInitialState(self, key, initialState, timerValues) -> None:
-        self.case.update(next(initialState[["n_events", "last_activity", "prev_activity", "last_us"]]
-                              .itertuples(index=False, name=None)))
-
-    def handleInputRows(self, key, rows, timerValues):
-        known = tuple(self.case.get()) if self.case.exists() else None
-        steps, known = continue_case(pd.concat(list(rows), ignore_index=True), known, ARRIVAL)
-        self.case.update(known)
-        yield steps[LOG_COLUMNS + ARRIVAL + ADDED]
-
-    def close(self) -> None:
-        pass
 
 
 def log_of_documents(documents: DataFrame) -> DataFrame:
@@ -73,20 +41,13 @@ def start(documents: DataFrame, changes: DataFrame, root: str, checkpoint: str,
     it is only read if it hasn't been before.  ``models.latest_models(spark, root)`` has the models.
     """
     spark = changes.sparkSession
-    steps, cases = CommittedTable(spark, f"{root}/stored_steps"), CommittedTable(spark, f"{root}/stored_cases")
-    if not steps.committed():
-        steps.write(C.case_steps(log_of_documents(documents), order=ARRIVAL))
-    update_models_from_steps(spark, root, steps.read(), 0, ARRIVAL, model, on_update)
-    cases.write(C.case_summary(steps.read()).withColumn("last_us", F.unix_micros("last_time")))
+    if not VersionedTable(spark, f"{root}/models").version(0).committed():
+        update_models(spark, root, log_of_documents(documents), 0, ARRIVAL, model, on_update)
     rows = (log_of_changes(changes).withColumnsRenamed({"clusterTime": "at", "_id": "place"})
-            .withColumns({"part": F.lit(1), "entry": F.lit("")}).select(*LOG_COLUMNS, *ARRIVAL))
-    known = cases.read().select("object_view", "case_id", "n_events", "last_activity", "prev_activity", "last_us")
-    followed = rows.groupBy("object_view", "case_id").transformWithStateInPandas(
-        _KnownCases(), f"{LOG_DDL}, {ARRIVAL_DDL}, {ADDED_DDL}", "append", "none",
-        initialState=known.groupBy("object_view", "case_id"))
+            .withColumns({"part": F.lit(1), "entry": F.lit("")}))
 
     def body(batch: DataFrame, batch_id: int) -> None:
-        update_models_from_steps(spark, root, batch, batch_id + 1, ARRIVAL, model, on_update)
+        update_models(spark, root, batch, batch_id + 1, ARRIVAL, model, on_update)
 
-    writer = followed.writeStream.outputMode("append").foreachBatch(body).option("checkpointLocation", checkpoint)
+    writer = rows.writeStream.outputMode("append").foreachBatch(body).option("checkpointLocation", checkpoint)
     return (writer.trigger(availableNow=True) if available_now else writer).start()

@@ -1,6 +1,6 @@
 """Models kept up to date from micro-batches of log rows.
 
-Cases are continued in Spark's state store (``case_fold.fold_cases``); each
+Cases are continued from micro-batch to micro-batch (``case_fold``); each
 micro-batch of steps is merged into the stored step counts and replaces the
 whole model of every view it touched: edges and end activities can disappear as data arrives, so
 a view's model is never patched edge by edge.  All writes are versions
@@ -13,11 +13,11 @@ from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
-
 from tracemine.operators import dfg as D
 from tracemine.operators import heuristics as H
+from tracemine.operators.sequence import small_checkpoint
 from tracemine.sinks.tables import VersionedTable, published
-from tracemine.streaming.case_fold import ORDER, fold_cases
+from tracemine.streaming.case_fold import ORDER, follow_cases
 from tracemine.streaming.stored_counts import merge_step_counts
 
 ModelFn = Callable[[DataFrame], DataFrame]
@@ -31,20 +31,21 @@ def net_model(counts: DataFrame) -> DataFrame:
     return H.heuristic_net(counts)
 
 
-def update_models_from_steps(spark: SparkSession, root: str, steps: DataFrame, version: int,
-                             order: Sequence[str], model: ModelFn = dfg_model,
-                             on_update: Callable[[DataFrame, int], None] | None = None) -> None:
-    """Merge one batch of already continued steps and replace touched views' models."""
+def update_models(spark: SparkSession, root: str, log: DataFrame, version: int, order: Sequence[str] = ORDER,
+                  model: ModelFn = dfg_model, on_update: Callable[[DataFrame, int], None] | None = None) -> None:
+    """Continue the cases of one batch of log rows and replace touched views' models."""
     models_t = VersionedTable(spark, f"{root}/models")
     if models_t.version(version).committed():
         return
+    steps = follow_cases(spark, root, log, version, order)
     counts = merge_step_counts(spark, root, steps, version, order)
     _replace_models(spark, models_t, steps, counts, version, model, on_update)
 
 
 def _replace_models(spark, models_t, steps, counts, version, model, on_update) -> None:
-    touched = steps.select("object_view").distinct()
-    new = model(counts.join(touched, "object_view", "left_semi"))
+    # both are small, and read many times: a net is made of some thirty joins of its counts
+    counts = small_checkpoint(counts.join(steps.select("object_view").distinct(), "object_view", "left_semi"))
+    new = small_checkpoint(model(counts))
     prev = models_t.latest_before(version)
     if prev is not None:
         kept = models_t.version(prev).read().join(new.select("objectView"), "objectView",
@@ -60,48 +61,48 @@ def _replace_models(spark, models_t, steps, counts, version, model, on_update) -
 def start_from_released(spark: SparkSession, feed: str, schema, root: str, checkpoint: str,
                         model: ModelFn = dfg_model, on_update=None,
                         available_now: bool = True):
-    """Fold a feed of released log rows into cases (state store) and keep models up to date."""
-    steps = fold_cases(spark.readStream.schema(schema).parquet(published(feed)))
-
-    def body(batch: DataFrame, batch_id: int) -> None:
-        update_models_from_steps(spark, root, batch, batch_id, ORDER, model, on_update)
-
-    writer = (steps.writeStream.outputMode("append").foreachBatch(body)
-              .option("checkpointLocation", checkpoint))
-    writer = writer.trigger(availableNow=True) if available_now else writer
-    return writer.start()
+    """Continue cases with a feed of released log rows and keep models up to date."""
+    released = spark.readStream.schema(schema).parquet(published(feed))
+    return start_on_log(released, lambda rows: rows, root, checkpoint, ORDER, model, on_update, available_now)
 
 
 def start_on_log(stream: DataFrame, to_log: Callable[[DataFrame], DataFrame], root: str,
                  checkpoint: str, order: Sequence[str], model: ModelFn = dfg_model,
                  on_update=None, available_now: bool = True):
-    """Keep per-view models of a stream up to date, cases folded in the state store.
+    """Keep per-view models of a stream up to date.
 
     ``to_log`` turns the stream's rows into log rows (stateless); cases are
     taken in ``order`` with no reordering.
     """
     spark = stream.sparkSession
-    steps = fold_cases(to_log(stream), list(order))
 
     def body(batch: DataFrame, batch_id: int) -> None:
-        update_models_from_steps(spark, root, batch, batch_id, order, model, on_update)
+        update_models(spark, root, batch, batch_id, order, model, on_update)
 
-    writer = (steps.writeStream.outputMode("append").foreachBatch(body)
+    writer = (to_log(stream).writeStream.outputMode("append").foreachBatch(body)
               .option("checkpointLocation", checkpoint))
     writer = writer.trigger(availableNow=True) if available_now else writer
     return writer.start()
 
 
-def start_case_steps(spark: SparkSession, feed: str, schema, out: str, checkpoint: str,
+def start_case_steps(spark: SparkSession, feed: str, schema, root: str, checkpoint: str,
                      available_now: bool = True):
-    """Fold a feed of released log rows into streamed case steps, written to ``out``."""
-    steps = fold_cases(spark.readStream.schema(schema).parquet(published(feed)))
-    writer = (steps.writeStream.outputMode("append").format("parquet").option("path", out)
-              .option("checkpointLocation", checkpoint))
+    """Continue cases with a feed of released log rows; ``case_steps`` has the steps."""
+    released = spark.readStream.schema(schema).parquet(published(feed))
+
+    def body(batch: DataFrame, batch_id: int) -> None:
+        follow_cases(spark, root, batch, batch_id)
+
+    writer = released.writeStream.foreachBatch(body).option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if available_now else writer
     return writer.start()
 
 
+def case_steps(spark: SparkSession, root: str) -> DataFrame:
+    """All steps that ``start_case_steps`` has stored below ``root``."""
+    return VersionedTable(spark, f"{root}/steps").read()
+
+
 def latest_models(spark: SparkSession, root: str) -> DataFrame:
     models_t = VersionedTable(spark, f"{root}/models")
     return models_t.version(models_t.latest()).read()

@@ -47,7 +47,7 @@ RELEASED_DDL = f"{KEPT_DDL}, pos long"
 
 
 def _tables(spark: SparkSession, root: str) -> dict[str, VersionedTable]:
-    names = ["state", "kept", "buffer", "late", "on_time", "released"]
+    names = ["state", "marked", "kept", "buffer", "late", "on_time", "released"]
     return {n: VersionedTable(spark, f"{root}/{n}") for n in names}
 
 
@@ -75,6 +75,8 @@ def reorder_batch(spark: SparkSession, root: str, batch: DataFrame, batch_id: in
     t = _tables(spark, root)
     if t["state"].version(batch_id).committed():
         return
+    # streams run without adaptive execution: each of the many small shuffles below would have all its partitions
+    batch.sparkSession.conf.set("spark.sql.adaptive.enabled", "true")
     prev_max, _ = _max_state(spark, t, batch_id)
     rows = (batch.where(F.col("ingestionTime").isNotNull())
             .withColumn("event_time", F.col("document.time")))
@@ -84,7 +86,9 @@ def reorder_batch(spark: SparkSession, root: str, batch: DataFrame, batch_id: in
             F.col("_before"), F.lit(prev_max).cast("timestamp")))
     marked = marked.withColumn("watermark", F.timestamp_micros(
         F.unix_micros("_before") - F.lit(delay_us))).drop("_before")
-    marked = marked.persist()
+    # stored, not cached: a cached table keeps all shuffle partitions, and each output below would have as many files
+    t["marked"].version(batch_id).write(marked)
+    marked = t["marked"].version(batch_id).read()
 
     late_env = marked.where(F.col("event_time") < F.col("watermark"))
     t["late"].version(batch_id).write(late_env.select(
@@ -108,15 +112,14 @@ def reorder_batch(spark: SparkSession, root: str, batch: DataFrame, batch_id: in
     if policy == "timer":
         publish_once(spark, t["kept"].version(batch_id).read(), f"{root}/waiting", batch_id)
 
-    batch_max = rows.agg(F.max("event_time").alias("m")).first()["m"]
+    batch_max = marked.agg(F.max("event_time").alias("m")).first()["m"]
     new_max = max([m for m in (prev_max, batch_max) if m is not None], default=None)
     if policy == "window":
         _release(spark, t, batch_id, prev_max, new_max, delay_us)
     if on_release is not None and t["released"].version(batch_id).committed():
         on_release(t["released"].version(batch_id).read(), batch_id)
     t["state"].version(batch_id).write(
-        spark.createDataFrame([(new_max,)], "max_time timestamp"))
-    marked.unpersist()
+        spark.createDataFrame([(new_max,)], "max_time timestamp").coalesce(1))
 
 
 def _buffer(t: dict[str, VersionedTable], version: int) -> DataFrame | None:

@@ -3,8 +3,7 @@
 The stored ``step_counts`` is a versioned table: version N is the previous
 version plus the steps of micro-batch N, written once, so a replayed
 micro-batch changes nothing and a restart continues from the last committed
-version.  Cases themselves are continued in Spark's state store
-(``case_fold.fold_cases``).
+version.  Cases themselves are continued by ``case_fold``.
 """
 
 from __future__ import annotations
@@ -18,7 +17,8 @@ from tracemine.operators import counts as C
 from tracemine.operators.log import flatten_events
 from tracemine.schemas import CASE_ORDER
 from tracemine.sinks.tables import VersionedTable
-from tracemine.streaming.case_fold import fold_cases
+from tracemine.streaming.case_fold import follow_cases
+
 
 def merge_step_counts(spark: SparkSession, root: str, steps: DataFrame, version: int,
                       order: Sequence[str], fresh: bool = True) -> DataFrame:
@@ -46,21 +46,21 @@ def start_offset_batches(envelopes: DataFrame, root: str, checkpoint: str,
     """Fold a stream of envelope source batches into stored step counts.
 
     Source batch b holds the envelopes with floor(source_offset /
-    rows_per_batch) = b and must arrive within one micro-batch.  Cases are
-    continued in Spark's state store; a source batch delivered again is
-    recognised per case and adds nothing.  Step counts are versioned by
-    micro-batch id, so a replayed micro-batch changes nothing either.
+    rows_per_batch) = b and must arrive within one micro-batch, which may
+    hold several: each case takes them one after the other.  A source batch
+    delivered again is recognised per case and adds nothing.  Step counts are
+    versioned by micro-batch id, so a replayed micro-batch changes nothing either.
     """
     spark = envelopes.sparkSession
     log = (flatten_events(envelopes, with_attributes=False)
            .withColumn("_source_batch",
                        F.floor(F.col("source_offset") / F.lit(rows_per_batch)).cast("long")))
-    steps = fold_cases(log, CASE_ORDER, batch_col="_source_batch")
 
     def body(batch: DataFrame, batch_id: int) -> None:
-        merge_step_counts(spark, root, batch, batch_id, CASE_ORDER)
+        steps = follow_cases(spark, root, batch, batch_id, CASE_ORDER, "_source_batch")
+        merge_step_counts(spark, root, steps, batch_id, CASE_ORDER)
 
-    writer = (steps.writeStream.outputMode("append").foreachBatch(body)
+    writer = (log.writeStream.outputMode("append").foreachBatch(body)
               .option("checkpointLocation", checkpoint))
     writer = writer.trigger(availableNow=True) if available_now else writer
     return writer.start()
