@@ -31,12 +31,13 @@ CHANGES = 16
 
 
 def _newest(cases: DataFrame) -> DataFrame:
-    """The newest entry of each case: the one with most rows."""
-    return cases.groupBy(*C.CASE).agg(F.max(F.struct(*KNOWN[2:])).alias("k")).select(*C.CASE, "k.*")
+    """The newest entry of each case: the one with the largest number in its first column."""
+    entry = F.struct(*[c for c in cases.columns if c not in C.CASE])
+    return cases.groupBy(*C.CASE).agg(F.max(entry).alias("k")).select(*C.CASE, "k.*")
 
 
 class KnownCases:
-    """What is known of all cases, below ``root``."""
+    """What is known of all cases, below ``root``: after the case, a number that grows comes first."""
 
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
@@ -59,6 +60,10 @@ class KnownCases:
         last = F.struct("step_no", "activity", "prev_activity", F.unix_micros("event_time"),
                         (F.col(batch_col) if batch_col else F.lit(None)).cast("long"))
         changed = steps.groupBy(*C.CASE).agg(F.max(last).alias("k")).select(*C.CASE, "k.*").toDF(*KNOWN)
+        self.note(changed, version)
+
+    def note(self, changed: DataFrame, version: int) -> None:
+        """Note what micro-batch ``version`` has changed, one row per case."""
         self.changed.version(version).write(changed)
         whole = self.all.latest_before(version)
         if len(self.changed.versions(-1 if whole is None else whole, version + 1)) >= CHANGES:
