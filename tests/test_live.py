@@ -165,6 +165,15 @@ def test_alerts_come_while_an_order_is_stalled(spark):
         ("a", 0, "packed", 12), ("a", 12, "sent", 30), ("c", 8, "sent", None)}
 
 
+def test_an_order_is_stalled_from_the_first_microsecond_on(spark):
+    work = new_work_dir(spark, "test-stalled-exact")
+    for version, (view, seconds) in enumerate((("order", 0), ("machine", 8 * 3600 + 5), ("machine", 8 * 3600 + 5 + 1e-6))):
+        row = (view, "a", None, "packed", at(0), "d", 0, version, 0, at(seconds), at(seconds + 2400), 1)
+        publish_once(spark, spark.createDataFrame([row], reorder.RELEASED_DDL), f"{work}/released", version)
+        stalled.start(spark, f"{work}/released", f"{work}/out", f"{work}/checkpoint").awaitTermination()
+        assert stalled.alerts(spark, f"{work}/out").count() == (version == 2)
+
+
 def test_timers_run_whatever_state_store_the_session_uses(spark):
     key, work = "spark.sql.streaming.stateStore.providerClass", new_work_dir(spark, "test-state-store")
     before, other = spark.conf.get(key), "org.apache.spark.sql.execution.streaming.state.HDFSBackedStateStoreProvider"
