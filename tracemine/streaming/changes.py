@@ -2,15 +2,18 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tracemine.functions.times import instant
 from tracemine.operators.log import flatten_events
+from tracemine.sinks.tables import file_system
 from tracemine.sources import changes as CH
 from tracemine.streaming.sources import CHANGE_TIME_DELAY
 
 ARRIVAL = ["clusterTime", "_id", "rel_pos"]
+LOG_DDL = ("object_view string, case_id string, event_id string, activity string, event_time timestamp, "
+           "device string, clusterTime timestamp, _id string, rel_pos int")
 
 
 def change_messages(stream: DataFrame) -> DataFrame:
@@ -32,6 +35,24 @@ def log_of_changes(messages: DataFrame) -> DataFrame:
                           position=("clusterTime", "_id"), with_attributes=False)
 
 
+def start_log(messages: DataFrame, out: str, checkpoint: str, available_now: bool = True):
+    """Append the log rows of the message stream to a Parquet folder, each exactly once.
+
+    However few messages a micro-batch may have, it costs little: what mines the log follows
+    the folder (``read_log``) and takes the rows of many of them at once.
+    """
+    writer = (log_of_changes(messages).writeStream.format("parquet")
+              .option("path", out).option("checkpointLocation", checkpoint))
+    return (writer.trigger(availableNow=True) if available_now else writer).start()
+
+
+def read_log(spark: SparkSession, out: str) -> DataFrame:
+    """The stream of log rows that ``start_log`` writes to ``out``."""
+    fs, folder = file_system(spark, out)
+    fs.mkdirs(folder)
+    return spark.readStream.schema(LOG_DDL).parquet(out)
+
+
 def start_copy(messages: DataFrame, out: str, checkpoint: str, available_now: bool = True):
     """Append the message stream to a Parquet folder, exactly once per delivered message."""
     writer = (messages.drop("_event_time").writeStream.format("parquet")

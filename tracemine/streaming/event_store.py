@@ -3,7 +3,7 @@
 The stored documents are read once, as a batch: their cases are mined like any log, and the stream
 that follows the changes continues them.  What was taken from the store is written before the
 stream starts, so a restart doesn't read it again, and the stream's checkpoint tells which changes
-are done.
+are done.  Changes are turned into log rows by a stream of their own, which may take few at a time.
 
 Cases are in order of arrival: stored documents by event time, then changes as they come.
 """
@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from tracemine.operators.log import flatten_events
 from tracemine.sinks.tables import VersionedTable
 from tracemine.sources import changes as CH
-from tracemine.streaming.changes import log_of_changes
+from tracemine.streaming.changes import read_log, start_log
 from tracemine.streaming.models import ModelFn, dfg_model, update_models
 
 #: Order of arrival: stored documents (0) by time, collection and id, changes (1) by time and token.
@@ -43,11 +43,14 @@ def start(documents: DataFrame, changes: DataFrame, root: str, checkpoint: str,
     spark = changes.sparkSession
     if not VersionedTable(spark, f"{root}/models").version(0).committed():
         update_models(spark, root, log_of_documents(documents), 0, ARRIVAL, model, on_update)
-    rows = (log_of_changes(changes).withColumnsRenamed({"clusterTime": "at", "_id": "place"})
+    log = start_log(changes, f"{root}/log", f"{checkpoint}/log", available_now)
+    if available_now:
+        log.awaitTermination()
+    rows = (read_log(spark, f"{root}/log").withColumnsRenamed({"clusterTime": "at", "_id": "place"})
             .withColumns({"part": F.lit(1), "entry": F.lit("")}))
 
     def body(batch: DataFrame, batch_id: int) -> None:
         update_models(spark, root, batch, batch_id + 1, ARRIVAL, model, on_update)
 
-    writer = rows.writeStream.outputMode("append").foreachBatch(body).option("checkpointLocation", checkpoint)
+    writer = rows.writeStream.outputMode("append").foreachBatch(body).option("checkpointLocation", f"{checkpoint}/models")
     return (writer.trigger(availableNow=True) if available_now else writer).start()
