@@ -69,6 +69,7 @@ def reorder_batch(spark: SparkSession, root: str, batch: DataFrame, batch_id: in
                   window_us: int = WINDOW_US, on_release=None) -> None:
     """Process one micro-batch of envelopes (a ``foreachBatch`` body).
 
+    The micro-batch is read several times: cache it if its rows are costly to make.
     ``on_release(rows, version)`` receives the rows released by this batch,
     in release order, e.g. to continue cases and update models.
     """
@@ -177,12 +178,22 @@ def read_output(spark: SparkSession, root: str, name: str) -> DataFrame | None:
 
 
 def start(stream: DataFrame, root: str, checkpoint: str, policy: str = "window",
-          available_now: bool = True, on_release=None):
-    """Start the reordering query over a stream of envelope rows."""
+          available_now: bool = True, on_release=None, decoded: bool = False):
+    """Start the reordering query over a stream of envelope rows.
+
+    ``decoded`` tells that the rows are decoded from records as they are read: each micro-batch
+    is then cached, so that no record is decoded twice.
+    """
     spark = stream.sparkSession
 
     def body(batch: DataFrame, batch_id: int) -> None:
-        reorder_batch(spark, root, batch, batch_id, policy, on_release=on_release)
+        if decoded:
+            batch = batch.persist()
+        try:
+            reorder_batch(spark, root, batch, batch_id, policy, on_release=on_release)
+        finally:
+            if decoded:
+                batch.unpersist()
 
     writer = (stream.writeStream.foreachBatch(body)
               .option("checkpointLocation", checkpoint))
