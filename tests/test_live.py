@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from tracemine.session import new_work_dir
 from tracemine.sinks.feed import add_files, write_in_order
-from tracemine.sinks.tables import publish_once, published
+from tracemine.sinks.tables import VersionedTable, publish_once, published
 from tracemine.streaming import event_store, live_miner, models, reorder, stalled, stored_counts, timed_release
 from tracemine.streaming.sources import folder_stream
 
@@ -135,6 +135,31 @@ def test_stored_documents_come_first_and_once(spark):
     assert (graph.processedEvents, graph.device) == (sum(map(len, trails.values())), "c2")
 
 
+def test_small_batches_of_changes_are_mined_at_once(spark):
+    work = new_work_dir(spark, "test-small-batches")
+    changes = [(f"m{i}", "insert", event(i, "ab"[i % 2], i, "o"), ("db", "c"), at(i)) for i in range(6)]
+    feed = spark.createDataFrame(changes, "_id string, operationType string, fullDocument string, ns struct<db:string,coll:string>, clusterTime timestamp")
+    add_files(spark, write_in_order(feed, f"{work}/files", ["clusterTime"], 2), f"{work}/feed")
+    documents = spark.createDataFrame([("c", event(9, "s", 0, "o"))], "coll string, fullDocument string")
+    event_store.start(documents, folder_stream(spark, f"{work}/feed", feed.schema, 1), f"{work}/out", f"{work}/c").awaitTermination()
+    assert VersionedTable(spark, f"{work}/out/models").versions() == [0, 1]
+    assert models.latest_models(spark, f"{work}/out").first().processedEvents == 7
+
+
+def test_decoded_rows_are_computed_once(spark, envelopes):
+    work, computed = new_work_dir(spark, "test-decoded"), spark.sparkContext.accumulator(0)
+    df = spark.createDataFrame(envelopes, ENVELOPE_DDL)
+    df.coalesce(1).write.parquet(f"{work}/feed")
+
+    def decode(time):
+        computed.add(1)
+        return time
+
+    decoded = folder_stream(spark, f"{work}/feed", df.schema).withColumn("ingestionTime", F.udf(decode, "timestamp")("ingestionTime"))
+    reorder.start(decoded, f"{work}/out", f"{work}/c", decoded=True).awaitTermination()
+    assert computed.value == len(envelopes)
+
+
 def test_a_version_is_published_once(spark):
     feed = f"{new_work_dir(spark, 'test-feed')}/feed"
     for n in (5, 7):
