@@ -64,6 +64,16 @@ def test_timers_release_kept_rows_in_time_order(spark, envelopes):
     assert len(got) == len(want) and {tuple(r) for r in got} == want
 
 
+def test_timers_keep_no_streaming_state(spark, envelopes):
+    """A state store and a Python worker per shuffle partition would cost more than all rows."""
+    work = new_work_dir(spark, "test-timer-tables")
+    spark.createDataFrame(envelopes, ENVELOPE_DDL).write.parquet(f"{work}/feed")
+    reorder.start(folder_stream(spark, f"{work}/feed", spark.read.parquet(f"{work}/feed").schema), f"{work}/out", f"{work}/c1", "timer").awaitTermination()
+    query = timed_release.start(spark, f"{work}/out", f"{work}/c2")
+    query.awaitTermination()
+    assert query.lastProgress["numInputRows"] > 0 and not query.lastProgress["stateOperators"]
+
+
 class Trails(live_miner.LiveMiner):
     """Counts returns to the first activity of a case, and remembers all activities in a list."""
 

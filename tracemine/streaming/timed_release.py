@@ -1,9 +1,10 @@
 """Log rows released in event-time order by timers.
 
-``reorder`` with the policy ``timer`` drops late rows and publishes the others.  Here they wait
-in Spark's state store, each in the time slice of its view, until a timer of the slice goes off:
-timers are set for the earliest waiting row and fire once the watermark has reached it.  State
-and work are split by view and slice, so a busy view is dealt out to many tasks.
+``reorder`` with the policy ``timer`` drops late rows and publishes the others.  Here they wait,
+and each view has a timer, set for its earliest waiting row.  Once the watermark has passed it, the
+timer goes off: the view's rows before the watermark are released in order, and the timer is set
+anew.  Timers and waiting rows are tables with a version per micro-batch, so a micro-batch that is
+run again releases the same rows, and a row costs no more than its share of a join and a sort.
 
 The watermark here is at most that of ``reorder``: it follows the rows that were kept.  A row
 that ``reorder`` keeps is never behind it.
@@ -11,68 +12,18 @@ that ``reorder`` keeps is never behind it.
 
 from __future__ import annotations
 
-import sys
-
-import pandas as pd
-from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import StatefulProcessor
 
-from tracemine.session import state_store
 from tracemine.sinks.tables import VersionedTable, publish_once, published
 from tracemine.streaming.reorder import DELAY_US, KEPT_DDL, ORDER
 
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
-
-#: Event time of a view that waits in one place.
+#: Event time of a view that one task puts in order.
 SLICE_US = 3600 * 1_000_000
-ROW_DDL = ("time_us long, source_partition int, source_offset long, rel_pos int, "
-           "case_id string, event_id string, activity string, device string")
-ROW = [field.split()[0] for field in ROW_DDL.split(", ")]
-
-
-class TimedRelease(StatefulProcessor):
-    """Keeps the rows of one view and time slice until the watermark has reached them."""
-
-    def init(self, handle) -> None:
-        self.handle, self.waiting = handle, handle.getListState("waiting", ROW_DDL)
-
-    def handleInputRows(self, key, rows, timerValues):
-        if key[0] is not None:  # the row that closes the feed has no view
-            for arrived in rows:
-                self.waiting.appendList(list(arrived[ROW].itertuples(index=False, name=None)))
-                self.handle.registerTimer(int(arrived["time_us"].min()) // 1000)
-        return iter(())
-
-    def handleExpiredTimer(self, key, timerValues, expiredTimerInfo):
-        rows = pd.DataFrame(self.waiting.get() if self.waiting.exists() else [], columns=ROW)
-        due = rows["time_us"] // 1000 <= timerValues.getCurrentWatermarkInMs()
-        if not due.any():  # an earlier timer took the rows along
-            return
-        later = rows[~due]
-        self.waiting.clear()
-        if len(later):
-            self.waiting.put(list(later.itertuples(index=False, name=None)))
-            self.handle.registerTimer(int(later["time_us"].min()) // 1000)
-        yield rows[due].assign(object_view=key[0])[["object_view", *ROW]]
-
-    def close(self) -> None:
-        pass
-
-
-def timed_release(kept: DataFrame, delay_us: int = DELAY_US, slice_us: int = SLICE_US) -> DataFrame:
-    """A stream of kept log rows, each passed on in the first micro-batch whose watermark has reached it."""
-    # one millisecond more: Spark counts a row at the watermark as late, the log doesn't
-    rows = (kept.withWatermark("event_time", f"{delay_us // 1000 + 1} milliseconds")
-            .withColumn("time_us", F.unix_micros("event_time"))
-            .withColumn("slice", F.floor(F.col("time_us") / slice_us)))
-    return (rows.select("object_view", "slice", "event_time", *ROW).groupBy("object_view", "slice")
-            .transformWithStateInPandas(TimedRelease(), f"object_view string, {ROW_DDL}", "append", "eventTime")
-            .withColumn("event_time", F.timestamp_micros("time_us")).drop("time_us"))
-
-
-def _numbered(spark: SparkSession, released: DataFrame, totals: VersionedTable, version: int, slice_us: int) -> DataFrame:
+ROW = ["object_view", *ORDER, "case_id", "event_id", "activity", "device"]
+
+
+def _numbered(released: DataFrame, totals: VersionedTable, version: int, slice_us: int) -> DataFrame:
     """Released rows with ``pos``, their rank in the view over all micro-batches.
 
     All earlier micro-batches hold earlier rows only, so their number is added; within the
@@ -83,12 +34,22 @@ def _numbered(spark: SparkSession, released: DataFrame, totals: VersionedTable,
     slices = (released.groupBy("object_view", "slice").agg(F.count(F.lit(1)).alias("n"))
               .select("object_view", "slice", F.coalesce(F.sum("n").over(before), F.lit(0)).alias("earlier")))
     last = totals.latest_before(version)
-    done = (totals.version(last).read() if last is not None
-            else spark.createDataFrame([], "object_view string, done long"))
+    if last is not None:
+        slices = (slices.join(totals.version(last).read(), "object_view", "left")
+                  .withColumn("earlier", F.col("earlier") + F.coalesce("done", F.lit(0))).drop("done"))
     rank = F.row_number().over(Window.partitionBy("object_view", "slice").orderBy(*ORDER))
-    return (released.withColumn("rank", rank).join(slices, ["object_view", "slice"]).join(done, "object_view", "left")
-            .withColumn("pos", F.col("rank") + F.col("earlier") + F.coalesce("done", F.lit(0)))
-            .drop("slice", "rank", "earlier", "done"))
+    return (released.withColumn("rank", rank).join(slices, ["object_view", "slice"])
+            .withColumn("pos", F.col("rank") + F.col("earlier")).drop("slice", "rank", "earlier"))
+
+
+def _set_timers(waiting: DataFrame, before: DataFrame | None) -> DataFrame:
+    """One row per view: ``at_us``, the time of its earliest waiting row, and ``latest_us``, that of the latest row so far."""
+    time = F.unix_micros("event_time")
+    timers = waiting.groupBy("object_view").agg(F.min(time).alias("at_us"), F.max(time).alias("latest_us"))
+    if before is not None:
+        timers = (timers.unionByName(before.withColumn("at_us", F.lit(None).cast("long")))
+                  .groupBy("object_view").agg(F.min("at_us").alias("at_us"), F.max("latest_us").alias("latest_us")))
+    return timers
 
 
 def start(spark: SparkSession, root: str, checkpoint: str, delay_us: int = DELAY_US, slice_us: int = SLICE_US,
@@ -98,21 +59,34 @@ def start(spark: SparkSession, root: str, checkpoint: str, delay_us: int = DELAY
     ``reorder.read_output(spark, root, "released")`` has them, with ``pos``, their rank in the view.
     """
     kept = spark.readStream.schema(KEPT_DDL).parquet(published(f"{root}/waiting"))
-    due, out, totals = (VersionedTable(spark, f"{root}/{name}") for name in ("due", "released", "released_totals"))
+    timers, held, out, totals = (VersionedTable(spark, f"{root}/{name}") for name in ("timers", "held", "released", "released_totals"))
 
     def body(batch: DataFrame, version: int) -> None:
-        due.version(version).write(batch)  # stored first: each further look at the micro-batch would run its timers again
-        out.version(version).write(_numbered(spark, due.version(version).read(), totals, version, slice_us))
+        # streams run without adaptive execution: each small shuffle below would have all its partitions
+        batch.sparkSession.conf.set("spark.sql.adaptive.enabled", "true")
+        waiting, last = batch.select(*ROW), held.latest_before(version)
+        if last is not None:
+            waiting = waiting.unionByName(held.version(last).read())
+        last = timers.latest_before(version)
+        timers.version(version).write(_set_timers(waiting, None if last is None else timers.version(last).read()))
+        timer = timers.version(version).read()
+        latest = timer.agg(F.max("latest_us")).first()[0]
+
+        # a row that is still to come may be as early as the watermark, so rows at the watermark wait for it
+        watermark = F.lit(latest).cast("long") - delay_us
+        expired = F.broadcast(timer.where(F.col("at_us") < watermark).select("object_view"))
+        due = waiting.join(expired, "object_view", "left_semi").where(F.unix_micros("event_time") < watermark)
+        out.version(version).write(_numbered(due, totals, version, slice_us))
+        # the row that closes the feed has no view
+        held.version(version).write(waiting.where(F.col("object_view").isNotNull() & (F.unix_micros("event_time") >= watermark)))
         counts = out.version(version).read().groupBy("object_view").agg(F.max("pos").alias("done"))
         last = totals.latest_before(version)
         if last is not None:
             counts = counts.unionByName(totals.version(last).read()).groupBy("object_view").agg(F.max("done").alias("done"))
         totals.version(version).write(counts)
 
-    writer = (timed_release(kept, delay_us, slice_us).writeStream.outputMode("append").foreachBatch(body)
-              .option("checkpointLocation", checkpoint))
-    with state_store(spark):
-        return (writer.trigger(availableNow=True) if available_now else writer).start()
+    writer = kept.writeStream.foreachBatch(body).option("checkpointLocation", checkpoint)
+    return (writer.trigger(availableNow=True) if available_now else writer).start()
 
 
 def close(spark: SparkSession, root: str) -> None:
