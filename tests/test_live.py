@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from tracemine.session import new_work_dir
 from tracemine.sinks.feed import add_files, write_in_order
 from tracemine.sinks.tables import VersionedTable, publish_once, published
-from tracemine.streaming import event_store, live_miner, models, reorder, stalled, stored_counts, timed_release
+from tracemine.streaming import case_fold, event_store, live_miner, models, reorder, stalled, stored_counts, timed_release
 from tracemine.streaming.sources import folder_stream
 
 START = dt.datetime(2024, 5, 6)
@@ -233,3 +233,24 @@ def test_cases_take_the_source_batches_of_a_micro_batch_in_turn(spark):
         stored_counts.start_offset_batches(folder_stream(spark, f"{work}/feed", df.schema), f"{work}/out", f"{work}/c").awaitTermination()
     got = stored_counts.latest_step_counts(spark, f"{work}/out").select("prev2_activity", "prev_activity", "activity", "n").collect()
     assert {tuple(r) for r in got} == {(None, None, "a", 1), (None, "a", "b", 1), ("a", "b", "c", 1), ("b", "c", "d", 1), ("c", "d", "e", 1)}
+
+
+def test_only_large_micro_batches_are_searched_for_long_cases(spark, monkeypatch):
+    work, searched = new_work_dir(spark, "test-long-cases"), []
+    rows = [("order", f"o{i % 3}", f"e{i}", "abc"[i % 3 - i % 2], at(i), "d", i, 0, 0) for i in range(60)]
+    log = spark.createDataFrame(rows, "object_view string, case_id string, event_id string, activity string, event_time timestamp, "
+                                      "device string, source_offset long, source_partition int, rel_pos int")
+    plain = case_fold.C.case_steps
+
+    def case_steps(*args, split_rows, **options):
+        searched.append(split_rows)
+        return plain(*args, split_rows=split_rows, **options)
+
+    monkeypatch.setattr(case_fold.C, "case_steps", case_steps)
+    found = []
+    for limit in (60, 8):
+        monkeypatch.setattr(case_fold, "SPLIT_ROWS", limit)
+        parts = [case_fold.follow_cases(spark, f"{work}/{limit}", log.where(some), version)
+                 for version, some in enumerate(("source_offset < 30", "source_offset >= 30"))]
+        found.append(sorted(map(tuple, parts[0].unionByName(parts[1]).collect()), key=repr))
+    assert searched == [None, None, 8, 8] and found[0] == found[1] and len(found[0]) == 60

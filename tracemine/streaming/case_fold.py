@@ -19,6 +19,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tracemine.operators import counts as C
+from tracemine.operators.sequence import SPLIT_ROWS
 from tracemine.sinks.tables import VersionedTable
 
 ORDER = ["event_time", "source_partition", "source_offset", "rel_pos"]
@@ -71,18 +72,19 @@ class KnownCases:
 
 
 def continue_cases(log: DataFrame, known: DataFrame | None, order: Sequence[str] = ORDER,
-                   batch_col: str | None = None) -> DataFrame:
+                   batch_col: str | None = None, split_rows: int | None = SPLIT_ROWS) -> DataFrame:
     """The log rows with ``step_no``, ``prev_activity``, ``prev2_activity`` and ``gap_us``.
 
     ``batch_col`` names a source batch number: a case takes its rows by source batch first, and
-    rows of a source batch that it has already applied are skipped.
+    rows of a source batch that it has already applied are skipped.  ``split_rows`` is as in
+    ``operators.sequence``.
     """
     if known is not None:
         known = known.join(log.select(*C.CASE).distinct(), C.CASE, "left_semi")
         if batch_col:
             log = (log.join(known.select(*C.CASE, "k_batch"), C.CASE, "left")
                    .where(F.col("k_batch").isNull() | (F.col(batch_col) > F.col("k_batch"))).drop("k_batch"))
-    steps = C.case_steps(log, order=[*([batch_col] if batch_col else []), *order])
+    steps = C.case_steps(log, order=[*([batch_col] if batch_col else []), *order], split_rows=split_rows)
     if known is None:
         return steps
     first, second = F.col("step_no") == 1, F.col("step_no") == 2
@@ -105,8 +107,11 @@ def follow_cases(spark: SparkSession, root: str, log: DataFrame, version: int, o
     cases = KnownCases(spark, root)
     if not steps.committed():
         columns = list(dict.fromkeys([*LOG_COLUMNS, *order, *([batch_col] if batch_col else [])]))
-        rows = VersionedTable(spark, f"{root}/rows").version(version)
-        rows.write(log.select(*columns))
-        steps.write(continue_cases(rows.read(), cases.before(version), order, batch_col))
+        copy = VersionedTable(spark, f"{root}/rows").version(version)
+        copy.write(log.select(*columns))
+        rows = copy.read()
+        # no case is longer than all rows together, and files know their number of rows
+        split_rows = SPLIT_ROWS if rows.count() > SPLIT_ROWS else None
+        steps.write(continue_cases(rows, cases.before(version), order, batch_col, split_rows))
     cases.add(steps.read(), version, batch_col)
     return steps.read()
