@@ -47,7 +47,7 @@ RELEASED_DDL = f"{KEPT_DDL}, pos long"
 
 
 def _tables(spark: SparkSession, root: str) -> dict[str, VersionedTable]:
-    names = ["state", "marked", "kept", "buffer", "late", "on_time", "released"]
+    names = ["state", "marked", "kept", "buffer", "late", "released"]
     return {n: VersionedTable(spark, f"{root}/{n}") for n in names}
 
 
@@ -96,9 +96,6 @@ def reorder_batch(spark: SparkSession, root: str, batch: DataFrame, batch_id: in
         "source_partition", "source_offset", F.col("document.id").alias("event_id"), "device",
         "event_time", "watermark",
         (F.unix_micros("watermark") - F.unix_micros("event_time")).alias("lateness_us")))
-    t["on_time"].version(batch_id).write(
-        marked.where(~F.coalesce(F.col("event_time") < F.col("watermark"), F.lit(False)))
-        .drop("event_time", "watermark"))
 
     log = flatten_events(marked.drop("event_time"), with_attributes=False, carry=["watermark"])
     start_us = F.floor(F.unix_micros("event_time") / F.lit(window_us)) * F.lit(window_us)
@@ -120,7 +117,7 @@ def reorder_batch(spark: SparkSession, root: str, batch: DataFrame, batch_id: in
     if on_release is not None and t["released"].version(batch_id).committed():
         on_release(t["released"].version(batch_id).read(), batch_id)
     t["state"].version(batch_id).write(
-        spark.createDataFrame([(new_max,)], "max_time timestamp").coalesce(1))
+        spark.range(0, 1, 1, 1).select(F.lit(new_max).cast("timestamp").alias("max_time")))
 
 
 def _buffer(t: dict[str, VersionedTable], version: int) -> DataFrame | None:
@@ -166,7 +163,15 @@ def finish(spark: SparkSession, root: str, delay_us: int = DELAY_US, on_release=
 
 
 def read_output(spark: SparkSession, root: str, name: str) -> DataFrame | None:
-    """All committed versions of one output (``released``, ``late``, ``on_time``, ``kept``)."""
+    """All committed versions of one output (``released``, ``late``, ``on_time``, ``kept``).
+
+    ``on_time`` has the envelopes that are not late, as they came.  They are stored once, with
+    their watermark.
+    """
+    if name == "on_time":
+        marked = read_output(spark, root, "marked")
+        late = F.coalesce(F.col("event_time") < F.col("watermark"), F.lit(False))
+        return None if marked is None else marked.where(~late).drop("event_time", "watermark")
     t = VersionedTable(spark, f"{root}/{name}")
     parts = [t.version(v).read() for v in t.versions()]
     if not parts:
