@@ -254,3 +254,17 @@ def test_only_large_micro_batches_are_searched_for_long_cases(spark, monkeypatch
                  for version, some in enumerate(("source_offset < 30", "source_offset >= 30"))]
         found.append(sorted(map(tuple, parts[0].unionByName(parts[1]).collect()), key=repr))
     assert searched == [None, None, 8, 8] and found[0] == found[1] and len(found[0]) == 60
+
+
+def test_log_rows_from_files_are_not_copied(spark, envelopes):
+    work = new_work_dir(spark, "test-copies")
+    spark.createDataFrame(envelopes, ENVELOPE_DDL).write.parquet(f"{work}/feed")
+    reorder.start(folder_stream(spark, f"{work}/feed", spark.read.parquet(f"{work}/feed").schema), f"{work}/out", f"{work}/c1",
+                  on_release=lambda rows, version: publish_once(spark, rows, f"{work}/released", version)).awaitTermination()
+    reorder.finish(spark, f"{work}/out", on_release=lambda rows, version: publish_once(spark, rows, f"{work}/released", version))
+    models.start_case_steps(spark, f"{work}/released", reorder.RELEASED_DDL, f"{work}/steps", f"{work}/c2").awaitTermination()
+    assert models.case_steps(spark, f"{work}/steps").count() == reorder.read_output(spark, f"{work}/out", "released").count()
+    assert not VersionedTable(spark, f"{work}/steps/rows").versions()
+    assert not VersionedTable(spark, f"{work}/out/on_time").versions()
+    late = reorder.read_output(spark, f"{work}/out", "late").count()
+    assert 0 < late == len(envelopes) - reorder.read_output(spark, f"{work}/out", "on_time").count()

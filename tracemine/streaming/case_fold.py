@@ -97,19 +97,24 @@ def continue_cases(log: DataFrame, known: DataFrame | None, order: Sequence[str]
 
 
 def follow_cases(spark: SparkSession, root: str, log: DataFrame, version: int, order: Sequence[str] = ORDER,
-                 batch_col: str | None = None) -> DataFrame:
+                 batch_col: str | None = None, stored: bool = False) -> DataFrame:
     """The continued steps of micro-batch ``version``, stored below ``root``; its cases are noted.
 
     The rows are stored before they are looked at more than once: a micro-batch would be read and
-    decoded anew each time.
+    decoded anew each time.  ``stored`` tells that they come from files of log rows as it is.
     """
     steps = VersionedTable(spark, f"{root}/steps").version(version)
     cases = KnownCases(spark, root)
     if not steps.committed():
         columns = list(dict.fromkeys([*LOG_COLUMNS, *order, *([batch_col] if batch_col else [])]))
-        copy = VersionedTable(spark, f"{root}/rows").version(version)
-        copy.write(log.select(*columns))
-        rows = copy.read()
+        rows = log.select(*columns)
+        if stored:
+            # streams run without adaptive execution: each small shuffle would have all its partitions
+            log.sparkSession.conf.set("spark.sql.adaptive.enabled", "true")
+        else:
+            copy = VersionedTable(spark, f"{root}/rows").version(version)
+            copy.write(rows)
+            rows = copy.read()
         # no case is longer than all rows together, and files know their number of rows
         split_rows = SPLIT_ROWS if rows.count() > SPLIT_ROWS else None
         steps.write(continue_cases(rows, cases.before(version), order, batch_col, split_rows))

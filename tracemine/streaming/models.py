@@ -32,12 +32,16 @@ def net_model(counts: DataFrame) -> DataFrame:
 
 
 def update_models(spark: SparkSession, root: str, log: DataFrame, version: int, order: Sequence[str] = ORDER,
-                  model: ModelFn = dfg_model, on_update: Callable[[DataFrame, int], None] | None = None) -> None:
-    """Continue the cases of one batch of log rows and replace touched views' models."""
+                  model: ModelFn = dfg_model, on_update: Callable[[DataFrame, int], None] | None = None,
+                  stored: bool = False) -> None:
+    """Continue the cases of one batch of log rows and replace touched views' models.
+
+    ``stored`` tells that the rows come from files of log rows.
+    """
     models_t = VersionedTable(spark, f"{root}/models")
     if models_t.version(version).committed():
         return
-    steps = follow_cases(spark, root, log, version, order)
+    steps = follow_cases(spark, root, log, version, order, stored=stored)
     counts = merge_step_counts(spark, root, steps, version, order)
     _replace_models(spark, models_t, steps, counts, version, model, on_update)
 
@@ -63,23 +67,24 @@ def start_from_released(spark: SparkSession, feed: str, schema, root: str, check
                         available_now: bool = True):
     """Continue cases with a feed of released log rows and keep models up to date."""
     released = spark.readStream.schema(schema).parquet(published(feed))
-    return start_on_log(released, lambda rows: rows, root, checkpoint, ORDER, model, on_update, available_now)
+    return start_on_log(released, None, root, checkpoint, ORDER, model, on_update, available_now)
 
 
-def start_on_log(stream: DataFrame, to_log: Callable[[DataFrame], DataFrame], root: str,
+def start_on_log(stream: DataFrame, to_log: Callable[[DataFrame], DataFrame] | None, root: str,
                  checkpoint: str, order: Sequence[str], model: ModelFn = dfg_model,
                  on_update=None, available_now: bool = True):
     """Keep per-view models of a stream up to date.
 
-    ``to_log`` turns the stream's rows into log rows (stateless); cases are
-    taken in ``order`` with no reordering.
+    ``to_log`` turns the stream's rows into log rows (stateless); without it
+    the stream reads files of log rows.  Cases are taken in ``order`` with no
+    reordering.
     """
     spark = stream.sparkSession
 
     def body(batch: DataFrame, batch_id: int) -> None:
-        update_models(spark, root, batch, batch_id, order, model, on_update)
+        update_models(spark, root, batch, batch_id, order, model, on_update, stored=to_log is None)
 
-    writer = (to_log(stream).writeStream.outputMode("append").foreachBatch(body)
+    writer = ((to_log(stream) if to_log else stream).writeStream.outputMode("append").foreachBatch(body)
               .option("checkpointLocation", checkpoint))
     writer = writer.trigger(availableNow=True) if available_now else writer
     return writer.start()
@@ -91,7 +96,7 @@ def start_case_steps(spark: SparkSession, feed: str, schema, root: str, checkpoi
     released = spark.readStream.schema(schema).parquet(published(feed))
 
     def body(batch: DataFrame, batch_id: int) -> None:
-        follow_cases(spark, root, batch, batch_id)
+        follow_cases(spark, root, batch, batch_id, stored=True)
 
     writer = released.writeStream.foreachBatch(body).option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if available_now else writer
