@@ -9,7 +9,9 @@ from tracemine.sinks.export import model_record_value
 from tracemine.sinks.store import STORE_COLUMNS, upsert_latest_models
 from tracemine.session import new_work_dir
 from tracemine.sources import events_json
+from tracemine.schemas import STAGE_TIMES
 from tracemine.sources.events_json import decode_event_files, explode_event_batches, parse_strict, read_event_topic
+from tracemine.streaming.latency import running_means
 from tracemine.streaming.sources import folder_stream, start_setting_aside
 
 EVENT = '{"id":"e1","type":"pack","time":"2026-03-02T00:00:00.000000Z","attributes":[],"relationships":[]}'
@@ -83,3 +85,13 @@ def test_undecodable_records_are_kept_across_a_restart(spark):
     aside = {(r.partition, r.offset) for r in spark.read.parquet(f"{root}/aside").collect()}
     decoded = {(r.partition, r.offset) for r in read_event_topic(spark.read.parquet(f"{root}/feed")).collect()}
     assert aside == {(0, 1), (0, 2), (0, 3), (1, 0), (1, 2)} and decoded == {(0, 0), (1, 1)}
+
+
+def test_records_are_parsed_once_however_many_fields_are_read(spark, tmp_path):
+    value = '{"device": "d", ' + ", ".join(f'"{name}": "2026-03-03T00:00:00Z"' for name in STAGE_TIMES) + "}"
+    row = "CAST(:v AS binary) AS value, 'ocel-events' AS topic, 0 AS partition, 1L AS offset, timestamp'2026-03-03' AS timestamp"
+    spark.sql(f"SELECT {row}", {"v": value}).write.parquet(f"{tmp_path}/records")
+    records = spark.read.parquet(f"{tmp_path}/records")
+    means = running_means(read_event_topic(records).withColumnsRenamed({"partition": "source_partition", "offset": "source_offset"}))
+    assert means.first().n_events == 1
+    assert means._jdf.queryExecution().optimizedPlan().toString().lower().count("parsejson") == 1

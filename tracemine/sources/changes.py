@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tracemine.functions import json_text
-from tracemine.sources.events_json import event_struct, is_json_object, parse_strict
+from tracemine.sources.events_json import event_struct, is_json_object, with_parsed
 
 NEW_EVENT_OPERATIONS = ("insert", "update")
 
@@ -30,8 +30,7 @@ def events_from_changes(kept: DataFrame, exact_attributes: bool = True) -> DataF
     The device is the collection name; envelope stage times do not exist
     on this path.
     """
-    v = parse_strict("fullDocument")
-    parsed = kept.select("_id", "clusterTime", "coll", "fullDocument", v.alias("_v"))
+    parsed = with_parsed(kept.select("_id", "clusterTime", "coll", "fullDocument"), "fullDocument")
     attrs = json_text.event_attributes(F.col("fullDocument")) if exact_attributes else None
     ev = event_struct(F.col("_v"), attrs)
     return (parsed.where(is_json_object(F.col("fullDocument"), F.col("_v")))
