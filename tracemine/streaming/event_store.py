@@ -50,7 +50,7 @@ def start(documents: DataFrame, changes: DataFrame, root: str, checkpoint: str,
             .withColumns({"part": F.lit(1), "entry": F.lit("")}))
 
     def body(batch: DataFrame, batch_id: int) -> None:
-        update_models(spark, root, batch, batch_id + 1, ARRIVAL, model, on_update)
+        update_models(spark, root, batch, batch_id + 1, ARRIVAL, model, on_update, stored=True)
 
     writer = rows.writeStream.outputMode("append").foreachBatch(body).option("checkpointLocation", f"{checkpoint}/models")
     return (writer.trigger(availableNow=True) if available_now else writer).start()
