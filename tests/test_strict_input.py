@@ -95,3 +95,11 @@ def test_records_are_parsed_once_however_many_fields_are_read(spark, tmp_path):
     means = running_means(read_event_topic(records).withColumnsRenamed({"partition": "source_partition", "offset": "source_offset"}))
     assert means.first().n_events == 1
     assert means._jdf.queryExecution().optimizedPlan().toString().lower().count("parsejson") == 1
+
+
+def test_a_document_is_taken_from_its_record_once(spark, tmp_path):
+    row = "CAST(:v AS binary) AS value, 'ocel-events' AS topic, 0 AS partition, 1L AS offset, timestamp'2026-03-03' AS timestamp"
+    spark.sql(f"SELECT {row}", {"v": f'{{"document": {EVENT}}}'}).write.parquet(f"{tmp_path}/records")
+    events = read_event_topic(spark.read.parquet(f"{tmp_path}/records"))
+    assert (events.first().document.id, events.first().document.type) == ("e1", "pack")
+    assert events._jdf.queryExecution().optimizedPlan().toString().count("$.document,") == 1

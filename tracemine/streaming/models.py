@@ -15,7 +15,6 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tracemine.operators import dfg as D
 from tracemine.operators import heuristics as H
-from tracemine.operators.sequence import small_checkpoint
 from tracemine.sinks.tables import VersionedTable, published
 from tracemine.streaming.case_fold import ORDER, follow_cases
 from tracemine.streaming.stored_counts import merge_step_counts
@@ -43,13 +42,18 @@ def update_models(spark: SparkSession, root: str, log: DataFrame, version: int,
         return
     steps = follow_cases(spark, root, log, version, order, stored=stored)
     counts = merge_step_counts(spark, root, steps, version, order)
-    _replace_models(spark, models_t, steps, counts, version, model, on_update)
+    _replace_models(spark, root, models_t, steps, counts, version, model, on_update)
 
 
-def _replace_models(spark, models_t, steps, counts, version, model, on_update) -> None:
+def _replace_models(spark, root, models_t, steps, counts, version, model, on_update) -> None:
+    def stored(name: str, rows: DataFrame) -> DataFrame:
+        table = VersionedTable(spark, f"{root}/{name}").version(version)
+        table.write(rows)
+        return table.read(rows.schema)
+
     # both are small, and read many times: a net is made of some thirty joins of its counts
-    counts = small_checkpoint(counts.join(steps.select("object_view").distinct(), "object_view", "left_semi"))
-    new = small_checkpoint(model(counts))
+    counts = stored("touched", counts.join(steps.select("object_view").distinct(), "object_view", "left_semi"))
+    new = stored("changed", model(counts))
     prev = models_t.latest_before(version)
     if prev is not None:
         kept = models_t.version(prev).read().join(new.select("objectView"), "objectView",

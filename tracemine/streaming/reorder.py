@@ -69,7 +69,7 @@ def reorder_batch(spark: SparkSession, root: str, batch: DataFrame, batch_id: in
                   window_us: int = WINDOW_US, on_release=None) -> None:
     """Process one micro-batch of envelopes (a ``foreachBatch`` body).
 
-    The micro-batch is read several times: cache it if its rows are costly to make.
+    The micro-batch is read several times: store it first if its rows are costly to make.
     ``on_release(rows, version)`` receives the rows released by this batch,
     in release order, e.g. to continue cases and update models.
     """
@@ -187,18 +187,17 @@ def start(stream: DataFrame, root: str, checkpoint: str, policy: str = "window",
     """Start the reordering query over a stream of envelope rows.
 
     ``decoded`` tells that the rows are decoded from records as they are read: each micro-batch
-    is then cached, so that no record is decoded twice.
+    is then stored before it is looked at more than once, so that no record is decoded twice.
     """
     spark = stream.sparkSession
 
     def body(batch: DataFrame, batch_id: int) -> None:
         if decoded:
-            batch = batch.persist()
-        try:
-            reorder_batch(spark, root, batch, batch_id, policy, on_release=on_release)
-        finally:
-            if decoded:
-                batch.unpersist()
+            # not cached: jobs that start together would each decode the rows that no executor has yet
+            copy = VersionedTable(spark, f"{root}/decoded").version(batch_id)
+            copy.write(batch)
+            batch = copy.read()
+        reorder_batch(spark, root, batch, batch_id, policy, on_release=on_release)
 
     writer = (stream.writeStream.foreachBatch(body)
               .option("checkpointLocation", checkpoint))
